@@ -14,7 +14,7 @@ from tripmart.jobs.sql import (
 from tripmart.operators.aggregation import trip_summary, zone_day_stats
 from tripmart.operators.cleaning import build_detail
 from tripmart.plans.warehouse import (
-    Warehouse, backfill_by_day, load_detail, load_zone_day, publish_summary,
+    Warehouse, backfill_by_day, load_detail, load_zone_day, publish_summary, refresh_days,
 )
 from tripmart.schemas import SUMMARY_SCHEMA, TRIP_COLUMNS
 from tripmart.sources.landing import parquet_to_csv, read_typed_csv
@@ -144,3 +144,16 @@ def month_backfill_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """From empty tables, refresh one pickup day at a time, oldest first; the summary."""
     wh = fresh_warehouse(spark)
     return backfill_by_day(spark, wh, trips(spark, folder))
+
+
+DAILY_REFRESH_SQL = SUMMARY_SQL
+
+
+def daily_refresh(spark: SparkSession, folder: str,
+                  days=(dt.date(2025, 1, 5), dt.date(2025, 1, 6), dt.date(2025, 2, 15))) -> DataFrame:
+    """Build the warehouse, then recompute the given days from the current raw rows.
+
+    A requested day without kept rows ends up empty; other days are untouched.
+    """
+    wh = built_warehouse(spark, folder)
+    return refresh_days(spark, wh, trips(spark, folder), days)
