@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.jobs.inputs import landing_lines, trips, zones
 from tripmart.jobs.layers import built_warehouse
-from tripmart.jobs.sql import BASIC_DETAIL_SQL, STRICT_DETAIL_SQL, ZONE_DAY_SQL
+from tripmart.jobs.sql import STRICT_DETAIL_SQL, ZONE_DAY_SQL, is_nan_sql, positive_sql
 from tripmart.operators import landing_checks, quality
 from tripmart.operators.cleaning import build_detail
 from tripmart.schemas import RAW_TYPES, TRIP_COLUMNS
@@ -15,7 +15,7 @@ from tripmart.workspace import new_run_folder
 
 
 def _strict(c):
-    return f"({c} > 0 AND NOT isnan({c}))"
+    return positive_sql(c)
 
 
 _STRICT_KEEP = " AND ".join([_strict(c) for c in ("passenger_count", "trip_distance", "fare_amount", "total_amount")]
@@ -51,7 +51,7 @@ CLEANING_REJECTS_BY_RULE_SQL = "\nUNION ALL\n".join(
 
 RAW_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_rows, "
-    + (f"CAST(count(*) FILTER (WHERE isnan({c})) AS BIGINT)" if RAW_TYPES[c] == "double" else "CAST(0 AS BIGINT)")
+    + (f"CAST(count(*) FILTER (WHERE {is_nan_sql(c)}) AS BIGINT)" if RAW_TYPES[c] == "double" else "CAST(0 AS BIGINT)")
     + f" AS nan_rows, CAST(count(*) AS BIGINT) AS total_rows FROM taxi_trips"
     for c in TRIP_COLUMNS)
 

@@ -59,7 +59,8 @@ FROM (SELECT pulocationid, CAST(sum(trip_count) AS BIGINT) AS trip_count FROM su
 ORDER BY rank LIMIT 10""")
 TOP_ZONES_NAMED_SQL = f"""
 SELECT t.rank, t.pulocationid, z.zone_name, z.borough, t.trip_count
-FROM ({TOP_ZONES_SQL}) t LEFT JOIN taxi_zones z ON z.location_id = t.pulocationid"""
+FROM ({TOP_ZONES_SQL}) t LEFT JOIN taxi_zones z ON z.location_id = t.pulocationid
+ORDER BY t.rank"""
 HIGH_VALUE_ZONES_SQL = over_summary(f"""
 SELECT CAST(row_number() OVER (ORDER BY avg_fare_amount + avg_tip_amount DESC, pulocationid) AS INTEGER) AS rank,
        pulocationid, trip_count, avg_fare_amount, avg_tip_amount,

@@ -5,6 +5,22 @@ landing_lines. Money and distance are summed as DECIMAL(18,2) and turned back
 into DOUBLE, as the Spark jobs do, so both give the same values.
 """
 
+
+
+def positive_sql(c: str) -> str:
+    """DuckDB test that a DOUBLE is > 0 and not NaN.
+
+    NaN is spelled as 'neither finite nor infinite', because DuckDB's isnan()
+    can answer false for NaN values read from Parquet.
+    """
+    return f"({c} > 0 AND (isfinite({c}) OR isinf({c})))"
+
+
+def is_nan_sql(c: str) -> str:
+    """DuckDB test that a DOUBLE is NaN."""
+    return f"(NOT isfinite({c}) AND NOT isinf({c}))"
+
+
 # Trips kept by the strict rule, narrowed, with named weekday: the detail layer.
 STRICT_DETAIL_SQL = """
 SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime,
@@ -17,10 +33,8 @@ SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime,
        dayname(tpep_pickup_datetime) AS pickup_weekday,
        CAST(tpep_pickup_datetime AS DATE) AS pickup_date
 FROM taxi_trips
-WHERE passenger_count > 0 AND NOT isnan(passenger_count)
-  AND trip_distance > 0 AND NOT isnan(trip_distance)
-  AND fare_amount > 0 AND NOT isnan(fare_amount)
-  AND total_amount > 0 AND NOT isnan(total_amount)
+WHERE """ + " AND ".join(positive_sql(c) for c in
+                           ("passenger_count", "trip_distance", "fare_amount", "total_amount")) + """
   AND tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
 """
 
@@ -36,8 +50,8 @@ SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pc AS passenger_co
        CAST(tpep_pickup_datetime AS DATE) AS pickup_date
 FROM (SELECT *, TRY_CAST(trunc(passenger_count) AS INTEGER) AS pc,
              TRY_CAST(trunc(ratecodeid) AS INTEGER) AS rc FROM taxi_trips) t
-WHERE pc > 0 AND trip_distance > 0 AND NOT isnan(trip_distance)
-  AND fare_amount > 0 AND NOT isnan(fare_amount) AND tpep_pickup_datetime IS NOT NULL
+WHERE pc > 0 AND """ + positive_sql("trip_distance") + " AND " + positive_sql("fare_amount") + """
+  AND tpep_pickup_datetime IS NOT NULL
 """
 
 

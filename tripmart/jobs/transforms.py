@@ -19,14 +19,7 @@ _NARROWED = _COLS.replace("passenger_count,", "TRY_CAST(trunc(passenger_count) A
     "ratecodeid,", "TRY_CAST(trunc(ratecodeid) AS INTEGER) AS ratecodeid,")
 
 NARROW_CODES_SQL = f"SELECT {_NARROWED} FROM taxi_trips"
-CLEAN_STRICT_SQL = f"""
-SELECT {_COLS} FROM taxi_trips
-WHERE passenger_count > 0 AND NOT isnan(passenger_count)
-  AND trip_distance > 0 AND NOT isnan(trip_distance)
-  AND fare_amount > 0 AND NOT isnan(fare_amount)
-  AND total_amount > 0 AND NOT isnan(total_amount)
-  AND tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
-"""
+CLEAN_STRICT_SQL = f"SELECT {_COLS} FROM ({STRICT_DETAIL_SQL.replace('TRY_CAST(trunc(passenger_count) AS INTEGER) AS passenger_count', 'passenger_count').replace('TRY_CAST(trunc(ratecodeid) AS INTEGER) AS ratecodeid', 'ratecodeid')}) d"
 CLEAN_BASIC_SQL = f"SELECT {_COLS} FROM ({BASIC_DETAIL_SQL}) d"
 TIME_DIMS_NAMED_SQL = f"""
 SELECT {_COLS}, CAST(tpep_pickup_datetime AS DATE) AS pickup_date,

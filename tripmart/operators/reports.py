@@ -112,7 +112,7 @@ def top_zones(summary: DataFrame, k: int = 10) -> DataFrame:
 
 def top_zones_named(summary: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
     named = with_zone_names(top_zones(summary, k), zones)
-    return named.select("rank", "pulocationid", "zone_name", "borough", "trip_count")
+    return named.select("rank", "pulocationid", "zone_name", "borough", "trip_count").orderBy("rank")
 
 
 def high_value_zones(summary: DataFrame, k: int = 10, min_trips: int = 1) -> DataFrame:

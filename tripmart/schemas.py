@@ -6,7 +6,13 @@ zone_day (DWS) one row per pickup zone and day, by pickup_date
 summary (ADS)  the zone-day rows, date first, without the mean distance
 """
 
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import (
+    DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+    TimestampNTZType,
+)
+
+_TYPES = {"int": IntegerType, "bigint": LongType, "double": DoubleType, "string": StringType,
+          "date": DateType, "timestamp_ntz": TimestampNTZType}
 
 # The 20 trip columns of a delivery file, in file order, in lower case.
 TRIP_COLUMNS = [
@@ -47,7 +53,8 @@ def ddl(types):
 
 
 def struct(types) -> StructType:
-    return _parse_datatype_string(ddl(types))
+    """A nullable StructType from an ordered name->type dict."""
+    return StructType([StructField(name, _TYPES[kind](), True) for name, kind in types.items()])
 
 
 RAW_TEXT_SCHEMA = struct({c: "string" for c in TRIP_COLUMNS})
