@@ -22,7 +22,7 @@ from tripmart.sources.tables import (
     create_text_table, export_csv, overwrite_partitions, overwrite_text_table,
     read_csv_export, read_partitions, row_count,
 )
-from tripmart.workspace import new_run_folder
+from tripmart.workspace import materialize, new_run_folder
 
 # Returned rows of the detail builds: the detail layer computed from taxi_trips.
 DETAIL_BUILD_STRICT_SQL = STRICT_DETAIL_SQL
@@ -132,7 +132,7 @@ def text_table_overwrite(spark: SparkSession, folder: str,
     """Write the summary to a Ctrl-A text table, then replace it with the days from `since`."""
     wh = fresh_warehouse(spark)
     summary = trip_summary(zone_day_stats(build_detail(trips(spark, folder), "strict")))
-    summary = summary.checkpoint(eager=True)
+    summary = materialize(summary)
     table = create_text_table(spark, f"{wh.database}.summary_copy", SUMMARY_SCHEMA,
                               location=f"{wh.location}/summary_copy")
     overwrite_text_table(summary, table)

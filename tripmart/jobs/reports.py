@@ -72,6 +72,16 @@ ORDER BY rank LIMIT 10""")
 SELECTED_ZONES_TREND_SQL = over_summary("""
 SELECT pickup_date, CAST(sum(trip_count) AS BIGINT) AS trip_count FROM summary
 WHERE pulocationid IN (132, 138, 161) GROUP BY 1 ORDER BY 1""")
+PAYMENT_MIX_BY_ZONE_SQL = f"""
+WITH t AS (
+  SELECT pulocationid, payment_type, count(*) AS trips,
+         sum(CAST(fare_amount AS DECIMAL(18,2))) AS fare, sum(CAST(tip_amount AS DECIMAL(18,2))) AS tip
+  FROM ({STRICT_DETAIL_SQL}) d GROUP BY 1, 2)
+SELECT pulocationid, payment_type, CAST(trips AS BIGINT) AS trips, CAST(fare AS DOUBLE) AS fare_total,
+       CAST(tip AS DOUBLE) AS tip_total,
+       trips / sum(trips) OVER (PARTITION BY pulocationid) AS trip_share,
+       CASE WHEN fare <> 0 THEN CAST(tip AS DOUBLE) / CAST(fare AS DOUBLE) END AS tip_to_fare
+FROM t"""
 WEEKDAY_HOUR_PROFILE_SQL = f"""
 SELECT pickup_weekday, pickup_hour, CAST(count(*) AS BIGINT) AS trips,
        CAST(sum(CAST(fare_amount AS DECIMAL(18,2))) AS DOUBLE) / count(fare_amount) AS avg_fare_amount
@@ -138,3 +148,7 @@ def selected_zones_trend(spark: SparkSession, folder: str, zone_ids=_FOCUS) -> D
 
 def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weekday_hour_profile(build_detail(trips(spark, folder), "strict"))
+
+
+def payment_mix_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.payment_mix_by_zone(build_detail(trips(spark, folder), "strict"))

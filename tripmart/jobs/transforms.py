@@ -37,6 +37,7 @@ ZONE_DAY_FROM_BASIC_SQL = zone_day_sql(BASIC_DETAIL_SQL)
 ZONE_DAY_PLAIN_SQL = zone_day_sql(STRICT_DETAIL_SQL, divisor="non_null")
 ZONE_DAY_SALTED_SQL = ZONE_DAY_SQL
 TRIP_SUMMARY_SQL = SUMMARY_SQL
+ZONE_DAY_HOT_SALTED_SQL = ZONE_DAY_SQL
 SALTED_PARTIALS_SQL = f"""
 WITH detail AS ({STRICT_DETAIL_SQL})
 SELECT pulocationid, pickup_date, CAST(dolocationid % 10 AS INTEGER) AS bucket,
@@ -127,3 +128,14 @@ def salt_key_roundtrip(spark: SparkSession, folder: str, buckets: int = 10) -> D
 def trip_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Zone-day rows projected into the summary layout."""
     return aggregation.trip_summary(zone_day_stats(strict_detail(spark, folder)))
+
+
+def zone_day_hot_salted(spark: SparkSession, folder: str, threshold: float = 0.05,
+                        buckets: int = 10) -> DataFrame:
+    """Zone-day aggregate spreading only the zones that hold at least `threshold`
+    of the trips; a first cheap pass finds them (at most 1/threshold zones)."""
+    from tripmart.operators.quality import hot_keys
+
+    detail = strict_detail(spark, folder)
+    hot = [r[0] for r in hot_keys(detail, "pulocationid", threshold).collect()]
+    return aggregation.zone_day_stats_hot_salted(detail, hot, buckets)

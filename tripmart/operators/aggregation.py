@@ -104,16 +104,38 @@ def _default_salt_by(df: DataFrame, measures) -> list[str]:
     return ([PICKUP_TS] if PICKUP_TS in df.columns else []) + cols
 
 
-def add_salt(df: DataFrame, buckets: int, by, name: str = "salt") -> DataFrame:
+def add_salt(df: DataFrame, buckets: int, by, name: str = "salt",
+             key: str | None = None, only=None) -> DataFrame:
     """Add an INT bucket 0..buckets-1 that varies within a key.
 
     The bucket is a hash of columns that differ between rows of one key, so it
     is deterministic: a retried task puts every row into the same bucket again.
+    With key and only, just the rows whose key is in `only` are spread; all
+    other rows get bucket 0.
     """
     if buckets < 1:
         raise ValueError("buckets must be at least 1")
     by = [by] if isinstance(by, str) else list(by)
-    return df.withColumn(name, F.pmod(F.xxhash64(*by), F.lit(buckets)).cast("int"))
+    bucket = F.pmod(F.xxhash64(*by), F.lit(buckets)).cast("int")
+    if only is not None:
+        bucket = F.when(F.col(key).isin(list(only)), bucket).otherwise(F.lit(0))
+    return df.withColumn(name, bucket)
+
+
+def zone_day_stats_hot_salted(detail: DataFrame, hot_zones, buckets: int = 10,
+                              keys=tuple(ZONE_DAY_KEYS), avg_over: str = "rows",
+                              scale: int | None = DEFAULT_SCALE) -> DataFrame:
+    """Two-stage zone-day aggregate that spreads only the given hot zones.
+
+    Rows of other zones keep one bucket, so the first stage already produces
+    their final groups; the result equals zone_day_stats.
+    """
+    measures = ZONE_DAY_MEASURES
+    keys = list(keys)
+    salted = add_salt(detail, buckets, _default_salt_by(detail, measures), key=keys[0],
+                      only=list(hot_zones))
+    partials = partial_aggregate(salted, keys, _measure_inputs(measures), "salt", scale)
+    return _zone_day_order(merge_partials(partials, keys, measures, avg_over), keys, measures)
 
 
 def partial_aggregate(df: DataFrame, keys, columns, salt_col: str,

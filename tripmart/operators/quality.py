@@ -19,6 +19,7 @@ from tripmart.operators.cleaning import (
 )
 from tripmart.operators.lookup import checked_lookup
 from tripmart.schemas import DROPOFF_TS, PICKUP_TS, TRIP_COLUMNS, ZONE_DAY_KEYS
+from tripmart.workspace import materialize
 
 
 def _count_if(cond) -> F.Column:
@@ -80,7 +81,7 @@ def key_skew(df: DataFrame, keys, hot_ratio: float = 5.0, count_name: str = "tri
     The mean key holds all rows / number of distinct keys (NULL counts as a key).
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)).checkpoint(eager=True)
+    counts = materialize(df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)))
     totals = counts.agg(F.sum(count_name).alias("rows"), F.count(F.lit(1)).alias("keys")).first()
     rows, n_keys = totals["rows"] or 0, totals["keys"]
     if not n_keys:
@@ -99,24 +100,27 @@ def anomaly_profile(raw: DataFrame, month_start=dt.date(2025, 1, 1),
     """Counts of anomalies no cleaning rule removes, always all six rows.
 
     repeated_row is rows minus distinct rows, NULL equal to NULL and NaN to NaN.
+    One scan and one shuffle: rows are grouped on all their columns (which
+    finds the repeats), and since every other anomaly is a property of the row
+    itself, it is counted per group as the group's size when the flag holds.
     """
     pickup, dropoff = F.col(PICKUP_TS), F.col(DROPOFF_TS)
     day = F.to_date(pickup)
-    flags = raw.agg(
-        _count_if(pickup.isNotNull() & ((day < F.lit(month_start)) | (day > F.lit(month_end))))
-        .alias("pickup_outside_month"),
-        _count_if(dropoff < pickup).alias("dropoff_before_pickup"),
-        _count_if(F.col("tip_amount") < 0).alias("negative_tip"),
-        _count_if(F.col("total_amount") < 0).alias("negative_total"),
-        _count_if(F.col("trip_distance") == 0).alias("zero_distance"),
-    )
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
-    repeats = copies.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeated_row"))
-    names = ["pickup_outside_month", "dropoff_before_pickup", "negative_tip",
-             "negative_total", "zero_distance"]
-    first = _unpivot(flags, [(n, [n]) for n in names], ["anomaly"], ["rows"])
-    second = _unpivot(repeats, [("repeated_row", ["repeated_row"])], ["anomaly"], ["rows"])
-    return first.unionByName(second)
+    flags = {
+        "pickup_outside_month": pickup.isNotNull() & ((day < F.lit(month_start)) | (day > F.lit(month_end))),
+        "dropoff_before_pickup": dropoff < pickup,
+        "negative_tip": F.col("tip_amount") < 0,
+        "negative_total": F.col("total_amount") < 0,
+        "zero_distance": F.col("trip_distance") == 0,
+    }
+    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    zero = F.lit(0).cast("bigint")
+    totals = groups.agg(
+        *[F.coalesce(F.sum(F.when(F.coalesce(flag, F.lit(False)), F.col("_n"))), zero).alias(name)
+          for name, flag in flags.items()],
+        F.coalesce(F.sum(F.col("_n") - 1), zero).alias("repeated_row"))
+    names = [*flags, "repeated_row"]
+    return _unpivot(totals, [(n, [n]) for n in names], ["anomaly"], ["rows"])
 
 
 def duplicate_records(raw: DataFrame, columns=None) -> DataFrame:
@@ -210,7 +214,7 @@ def hot_keys(df: DataFrame, key: str = "pulocationid", threshold: float = 0.05)
     Counts are exact: a grouped count aggregates partially before its shuffle,
     so it is as cheap as a sketch for a key with few distinct values.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    counts = materialize(df.groupBy(key).agg(F.count(F.lit(1)).alias("n")))
     total = counts.agg(F.sum("n").alias("t")).first()["t"] or 0
     if not total:
         return counts.select(key, F.lit(None).cast("double").alias("est_share")).limit(0)
@@ -223,7 +227,7 @@ def sampled_key_share(df: DataFrame, key: str = "pulocationid", fraction: float
                       seed: int | None = None) -> DataFrame:
     """Each key's share estimated from a Bernoulli sample of rows (NULL key included)."""
     sample = df.sample(withReplacement=False, fraction=fraction, seed=seed)
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("sampled_rows")).checkpoint(eager=True)
+    counts = materialize(sample.groupBy(key).agg(F.count(F.lit(1)).alias("sampled_rows")))
     size = counts.agg(F.sum("sampled_rows").alias("t")).first()["t"] or 0
     est = F.try_divide(F.col("sampled_rows").cast("double"), F.lit(float(size)))
     return counts.select(key, "sampled_rows", est.alias("est_share"))

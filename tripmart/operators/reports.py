@@ -142,3 +142,24 @@ def weekday_hour_profile(detail: DataFrame, scale: int | None = DEFAULT_SCALE) -
         F.count(F.lit(1)).alias("trips"),
         F.try_divide(F.sum(exact_value("fare_amount", scale)).cast("double"),
                      F.count("fare_amount")).alias("avg_fare_amount"))
+
+
+def payment_mix_by_zone(detail: DataFrame, scale: int | None = DEFAULT_SCALE) -> DataFrame:
+    """Per pickup zone and payment type: trips, fare and tip totals, the zone's
+    share of trips paid that way, and tips as a share of fares.
+
+    Cash tips are not recorded, so a zone paying mostly cash shows a low mean
+    tip; this report tells such zones apart from zones that tip little.
+    """
+    per_type = detail.groupBy("pulocationid", "payment_type").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(exact_value("fare_amount", scale)).alias("_fare"),
+        F.sum(exact_value("tip_amount", scale)).alias("_tip"))
+    # Each window partition holds one zone's few payment types.
+    zone_trips = F.sum("trips").over(Window.partitionBy("pulocationid")).alias("_zone_trips")
+    return per_type.select("*", zone_trips).select(
+        "pulocationid", "payment_type", "trips",
+        F.col("_fare").cast("double").alias("fare_total"),
+        F.col("_tip").cast("double").alias("tip_total"),
+        F.try_divide(F.col("trips").cast("double"), F.col("_zone_trips")).alias("trip_share"),
+        F.try_divide(F.col("_tip").cast("double"), F.col("_fare").cast("double")).alias("tip_to_fare"))

@@ -27,6 +27,7 @@ from tripmart.sources.tables import (
     clear_partitions, create_partitioned_table, create_text_table, overwrite_partitions,
     overwrite_text_table, row_count, use_database,
 )
+from tripmart.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -117,8 +118,12 @@ def _day_filter(days: list[dt.date]):
     lo = dt.datetime.combine(min(days), dt.time())
     hi = dt.datetime.combine(max(days) + dt.timedelta(days=1), dt.time())
     ts = F.col(PICKUP_TS)
-    return ((ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz"))
-            & F.to_date(ts).isin(days))
+    return ((ts >= wall_clock(lo)) & (ts < wall_clock(hi)) & F.to_date(ts).isin(days))
+
+
+def wall_clock(value: dt.datetime):
+    """A TIMESTAMP_NTZ literal; built from text so no time zone is involved."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
 def refresh_days(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame, days,
@@ -134,7 +139,7 @@ def refresh_days(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame, days,
         fresh = build_detail(raw_typed.where(_day_filter(days)), profile)
         # Materialise the new rows once: they feed the detail write, the list of
         # days that still have rows and the zone-day aggregate.
-        fresh = fresh.checkpoint(eager=True)
+        fresh = materialize(fresh)
         kept = {r[0] for r in fresh.select("pickup_date").distinct().collect()}
         emptied = [d for d in days if d not in kept]
         if kept:

@@ -24,6 +24,7 @@ from tripmart.operators.aggregation import zone_day_stats
 from tripmart.operators.cleaning import build_detail, cast_trips
 from tripmart.schemas import DETAIL_SCHEMA, RAW_TEXT_SCHEMA, TRIP_COLUMNS, ZONE_DAY_KEYS, ZONE_DAY_SCHEMA
 from tripmart.sources.landing import csv_options
+from tripmart.workspace import materialize
 
 
 def landing_stream(spark: SparkSession, landing_path: str,
@@ -79,7 +80,7 @@ def upsert_zone_days(path: str):
 
     def write(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        updates = updates.checkpoint(eager=True)
+        updates = materialize(updates)
         days = [r[0] for r in updates.select("pickup_date").distinct().collect()]
         if not days:
             return
@@ -89,7 +90,7 @@ def upsert_zone_days(path: str):
             old = existing.where(F.col("pickup_date").isin(days))
             cond = [old[k].eqNullSafe(updates[k]) for k in keys]
             kept = old.join(updates, cond, "left_anti")
-            merged = kept.unionByName(updates).checkpoint(eager=True)
+            merged = materialize(kept.unionByName(updates))
         (merged.select(*ZONE_DAY_SCHEMA.fieldNames()).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("pickup_date").orc(path))

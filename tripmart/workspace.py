@@ -34,3 +34,13 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 def new_database_name(label: str) -> str:
     """A database name no earlier run used, so concurrent runs never collide."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write df to the checkpoint folder and return a frame reading it back.
+
+    Cuts the lineage, so a lost executor never recomputes the input again, and
+    lets one result feed several later steps without a second computation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
