@@ -27,8 +27,9 @@ def trips(spark, small_dir):
 
 def test_plain_aggregate_shuffles_once_and_salted_twice(trips):
     detail = build_detail(trips)
-    assert plan(zone_day_stats(detail)).count("Exchange hashpartitioning") == 1
-    assert plan(zone_day_stats(detail, salt_buckets=10)).count("Exchange hashpartitioning") == 2
+    assert plan(zone_day_stats(detail), "simple").count("Exchange hashpartitioning") == 1
+    salted = plan(zone_day_stats(detail, salt_buckets=10), "simple")
+    assert salted.count("Exchange hashpartitioning") == 2
 
 
 def test_aggregate_aggregates_partially_before_the_shuffle(trips):
@@ -60,11 +61,14 @@ def test_no_python_evaluation_on_the_data_path(spark, small_dir):
                quality_jobs.cleaning_rejects_by_rule(spark, small_dir),
                quality_jobs.trip_anomaly_profile(spark, small_dir),
                quality_jobs.landing_file_days(spark, small_dir)):
-        text = plan(df)
+        df.collect()
+        text = plan(df, "simple")
+        assert "isFinalPlan=true" in text
         assert "PythonUDF" not in text and "EvalPython" not in text
-        assert "WholeStageCodegen" in text
+        # Operators compiled by whole-stage code generation are marked *(n).
+        assert "*(" in text
 
 
 def test_anomaly_profile_scans_the_table_once(spark, small_dir):
-    text = plan(quality_jobs.trip_anomaly_profile(spark, small_dir))
-    assert text.count("Scan parquet") == 1
+    text = plan(quality_jobs.trip_anomaly_profile(spark, small_dir), "simple")
+    assert text.count("FileScan parquet") == 1

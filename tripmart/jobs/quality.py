@@ -11,7 +11,8 @@ from tripmart.jobs.sql import STRICT_DETAIL_SQL, ZONE_DAY_SQL, is_nan_sql, posit
 from tripmart.operators import landing_checks, quality
 from tripmart.operators.cleaning import build_detail
 from tripmart.schemas import RAW_TYPES, TRIP_COLUMNS
-from tripmart.workspace import materialize, new_run_folder
+from tripmart.sources.tables import use_database
+from tripmart.workspace import materialize, new_database_name, new_run_folder, spread
 
 
 def _strict(c):
@@ -200,11 +201,13 @@ def sampled_zone_skew(spark: SparkSession, folder: str, fraction: float = 0.1) -
 def landing_line_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Status of every delivered data line; bad lines go to a quarantine table."""
     lines = landing_lines(spark, folder)
-    checked = materialize(landing_checks.line_status(lines))
-    path = new_run_folder(spark, "quarantine")
+    checked = materialize(landing_checks.line_status(spread(lines)))
+    location = new_run_folder(spark, "quality")
+    database = use_database(spark, new_database_name("quality"), f"{location}/_database")
     (checked.where(F.col("status") != "ok")
      .select("file_name", "line_no", "line", F.col("status").alias("reason"))
-     .write.mode("overwrite").parquet(path))
+     .write.mode("overwrite").format("parquet").option("path", f"{location}/quarantine")
+     .saveAsTable(f"{database}.landing_quarantine"))
     return checked.select("file_name", "line_no", "status")
 
 

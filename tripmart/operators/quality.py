@@ -18,7 +18,7 @@ from tripmart.operators.cleaning import (
     BASIC_RULES, PROFILES, STRICT_RULES, keep_rule, rule_checks,
 )
 from tripmart.operators.lookup import checked_lookup
-from tripmart.schemas import DROPOFF_TS, PICKUP_TS, TRIP_COLUMNS, ZONE_DAY_KEYS
+from tripmart.schemas import DROPOFF_TS, PICKUP_TS, ZONE_DAY_KEYS
 from tripmart.workspace import materialize
 
 

@@ -27,7 +27,7 @@ from tripmart.sources.tables import (
     clear_partitions, create_partitioned_table, create_text_table, overwrite_partitions,
     overwrite_text_table, row_count, use_database,
 )
-from tripmart.workspace import materialize
+from tripmart.workspace import materialize, spread
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,8 @@ def load_detail(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame,
                 profile: str = "strict") -> int:
     """Clean raw trips into the detail table (days present are replaced); returns
     the row count of the whole table after the write, the job's load check."""
-    overwrite_partitions(build_detail(raw_typed, profile), wh.detail)
+    detail = spread(build_detail(raw_typed, profile), "pickup_date", PICKUP_TS)
+    overwrite_partitions(detail, wh.detail)
     count = row_count(spark, wh.detail).first()["row_count"]
     log.info("detail table %s holds %d rows", wh.detail, count)
     return count

@@ -44,3 +44,27 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def under_parallel(df) -> bool:
+    """True when df would run in fewer tasks than the cluster has cores.
+
+    Happens with a small input stored as one file or row group; a large input
+    is split into many more tasks than cores and never takes this path.
+    """
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(df, *order):
+    """df spread over all cores when it is under-parallel, else unchanged.
+
+    With order columns the rows are range-partitioned on them (balanced tasks
+    holding contiguous ranges, so a date-partitioned write makes few files per
+    date even for a hot date); without, they are dealt round-robin.
+    """
+    if not under_parallel(df):
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if order:
+        return df.repartitionByRange(parallelism, *order)
+    return df.repartition(parallelism)
