@@ -22,9 +22,19 @@ def _col(c) -> Column:
 
 
 def finite_or_null(c) -> Column:
-    """A DOUBLE with NaN and the infinities turned into NULL."""
+    """A DOUBLE with NaN and the infinities turned into NULL.
+
+    NaN compares above every value in Spark, so one comparison rejects all three.
+    """
     c = _col(c)
-    return F.when(~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))), c)
+    return F.when(F.abs(c) < F.lit(float("inf")), c)
+
+
+def decimal_text_to_double(trimmed) -> Column:
+    """Already trimmed text written as a decimal number, as DOUBLE (may overflow to
+    infinity); anything else NULL."""
+    trimmed = _col(trimmed)
+    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
 
 
 def is_number_text(c) -> Column:

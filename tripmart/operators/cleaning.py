@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import (
-    parse_double, parse_int, parse_time, pickup_date, pickup_hour, truncate_to_int,
-    weekday_name, weekday_number,
+    parse_time, pickup_date, pickup_hour, truncate_to_int, weekday_name, weekday_number,
 )
+from tripmart.functions.parsing import decimal_text_to_double, finite_or_null
 from tripmart.schemas import (
     DETAIL_TYPES, DROPOFF_TS, NARROWED_COLUMNS, PICKUP_TS, RAW_TYPES, TRIP_COLUMNS,
 )
@@ -36,9 +36,13 @@ BASIC_RULES = ["passenger_count", "trip_distance", "fare_amount", "pickup_time"]
 
 
 def positive(c) -> Column:
-    """True only for a value > 0 that is not NaN; NULL for NULL."""
+    """True only for a value > 0 that is not NaN; NULL for NULL.
+
+    The value is referenced once (NaN is mapped to 0 first), which keeps the
+    test small when Catalyst inlines a parsing expression into it.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return (c > 0) & ~F.isnan(c)
+    return F.nanvl(c, F.lit(0.0)) > 0
 
 
 def cast_trips(raw_text: DataFrame) -> DataFrame:
@@ -47,20 +51,28 @@ def cast_trips(raw_text: DataFrame) -> DataFrame:
     INT columns take a decimal number truncated toward zero, DOUBLE columns a
     finite decimal number, both after trimming blanks; times must be exactly
     yyyy-MM-dd HH:mm:ss. Other columns of the input (such as source_file) stay.
+
+    The number fields go through three projections (trim, parse, range check)
+    so each field is trimmed and parsed once: Catalyst keeps projections apart
+    rather than repeat a non-trivial expression.
     """
+    numeric = [c for c in TRIP_COLUMNS if RAW_TYPES[c] in ("int", "double")]
+    others = [c for c in raw_text.columns if c not in numeric]
+    trimmed = raw_text.select(*others, *[F.trim(c).alias(c) for c in numeric])
+    parsed = trimmed.select(*others, *[decimal_text_to_double(c).alias(c) for c in numeric])
     typed = []
     for c in TRIP_COLUMNS:
         kind = RAW_TYPES[c]
         if kind == "int":
-            typed.append(parse_int(c).alias(c))
+            typed.append(finite_or_null(c).try_cast("int").alias(c))
         elif kind == "double":
-            typed.append(parse_double(c).alias(c))
+            typed.append(finite_or_null(c).alias(c))
         elif kind == "timestamp_ntz":
             typed.append(parse_time(c).alias(c))
         else:
             typed.append(F.col(c))
     extra = [c for c in raw_text.columns if c not in TRIP_COLUMNS]
-    return raw_text.select(*typed, *extra)
+    return parsed.select(*typed, *extra)
 
 
 def narrow_codes(df: DataFrame, columns=tuple(NARROWED_COLUMNS)) -> DataFrame:
