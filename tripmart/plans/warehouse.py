@@ -27,7 +27,7 @@ from tripmart.sources.tables import (
     clear_partitions, create_partitioned_table, create_text_table, overwrite_partitions,
     overwrite_text_table, row_count, use_database,
 )
-from tripmart.workspace import materialize, spread
+from tripmart.workspace import materialize, new_run_folder, spread
 
 log = logging.getLogger(__name__)
 
@@ -173,12 +173,20 @@ def backfill_by_day(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame,
     """Fill the warehouse one pickup day at a time, oldest first.
 
     Without a day list, every pickup day among the kept rows is backfilled,
-    stray dates included. Returns the summary after the last step.
+    stray dates included. The raw rows are first written once into a copy
+    partitioned by pickup day, so each daily step reads only its own day
+    instead of the whole input. Returns the summary after the last step.
     """
+    staged_path = new_run_folder(spark, "backfill_raw")
+    (raw_typed.withColumn("_pickup_day", F.to_date(PICKUP_TS))
+     .where(F.col("_pickup_day").isNotNull())
+     .write.mode("overwrite").partitionBy("_pickup_day").parquet(staged_path))
+    staged = spark.read.parquet(staged_path)
     if days is None:
-        kept_days = build_detail(raw_typed, profile).select("pickup_date").distinct()
+        kept_days = build_detail(staged.drop("_pickup_day"), profile).select("pickup_date").distinct()
         days = [r[0] for r in kept_days.collect()]
     summary = spark.table(wh.summary)
     for day in sorted(days):
-        summary = refresh_days(spark, wh, raw_typed, [day], profile)
+        one_day = staged.where(F.col("_pickup_day") == F.lit(day)).drop("_pickup_day")
+        summary = refresh_days(spark, wh, one_day, [day], profile)
     return summary
