@@ -123,6 +123,7 @@ FROM h
 
 
 def strict_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The strict detail rows of taxi_trips, computed in memory."""
     return build_detail(trips(spark, folder), "strict")
 
 

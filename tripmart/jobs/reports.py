@@ -94,61 +94,76 @@ def summary_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every summary row with its pickup zone's name and borough; unknown and NULL zones keep their row."""
     return reports.zone_lookup(summary_of(spark, folder), zones(spark, folder))
 
 
 def zone_drilldown(spark: SparkSession, folder: str, zone_ids=_FOCUS,
                    start: dt.date = dt.date(2025, 1, 6), end: dt.date = dt.date(2025, 1, 12)) -> DataFrame:
+    """Summary rows of the chosen zones within an inclusive date range (the dashboard's linked filter)."""
     return reports.slice_summary(summary_of(spark, folder), zone_ids, start, end)
 
 
 def zone_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per pickup zone over all days: the data behind the zone map."""
     return reports.zone_volume(summary_of(spark, folder))
 
 
 def zone_volume_named(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per pickup zone with zone name and borough, as exported for the map."""
     return reports.zone_volume_named(summary_of(spark, folder), zones(spark, folder))
 
 
 def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per pickup day in date order: the daily trend line."""
     return reports.daily_trend(summary_of(spark, folder))
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and total amount charged per pickup day."""
     return reports.daily_revenue(summary_of(spark, folder))
 
 
 def weekend_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekdays against weekends: days with trips, trips and mean trips per day."""
     return reports.weekend_split(summary_of(spark, folder))
 
 
 def zone_fare_tip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per zone: trips and trip-weighted mean fare and tip, the fare-against-tip scatter points."""
     return reports.zone_fare_tip(summary_of(spark, folder))
 
 
 def fare_tip_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation between zone mean fare and zone mean tip across the scatter points."""
     return reports.fare_tip_correlation(reports.zone_fare_tip(summary_of(spark, folder)))
 
 
 def top_zones(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The busiest pickup zones by trips, ranked (ties by lower zone id)."""
     return reports.top_zones(summary_of(spark, folder), k)
 
 
 def top_zones_named(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The busiest pickup zones with name and borough, as in the ranking bar chart."""
     return reports.top_zones_named(summary_of(spark, folder), zones(spark, folder), k)
 
 
 def high_value_zones(spark: SparkSession, folder: str, k: int = 10, min_trips: int = 1) -> DataFrame:
+    """Zones ranked by mean fare plus mean tip, the high-value zones of the scatter plot."""
     return reports.high_value_zones(summary_of(spark, folder), k, min_trips)
 
 
 def selected_zones_trend(spark: SparkSession, folder: str, zone_ids=_FOCUS) -> DataFrame:
+    """Daily trips summed over the chosen zones: the trend line after clicking zones."""
     return reports.selected_zones_trend(summary_of(spark, folder), zone_ids)
 
 
 def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean fare per weekday name and pickup hour, from the detail."""
     return reports.weekday_hour_profile(build_detail(trips(spark, folder), "strict"))
 
 
 def payment_mix_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Per zone and payment type: trips, fare and tip totals, trip share and tips as a share of fares."""
     return reports.payment_mix_by_zone(build_detail(trips(spark, folder), "strict"))

@@ -56,6 +56,7 @@ FROM ({STRICT_DETAIL_SQL}) d GROUP BY pulocationid
 
 
 def strict_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The strict detail rows of taxi_trips, computed in memory."""
     return build_detail(trips(spark, folder), "strict")
 
 
@@ -132,8 +133,11 @@ def trip_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_day_hot_salted(spark: SparkSession, folder: str, threshold: float = 0.05,
                         buckets: int = 10) -> DataFrame:
-    """Zone-day aggregate spreading only the zones that hold at least `threshold`
-    of the trips; a first cheap pass finds them (at most 1/threshold zones)."""
+    """Zone-day aggregate that salts only the hot zones; equal to the stored table.
+
+    A first cheap pass finds the zones holding at least `threshold` of the
+    trips (at most 1/threshold of them); only their rows are spread.
+    """
     from tripmart.operators.quality import hot_keys
 
     detail = strict_detail(spark, folder)
