@@ -87,7 +87,17 @@ def load_zone_day(spark: SparkSession, wh: Warehouse, detail: DataFrame | None =
                   salt_buckets: int | None = None) -> None:
     """Aggregate detail rows (the whole detail table by default) into zone-day days."""
     detail = spark.table(wh.detail) if detail is None else detail
-    overwrite_partitions(zone_day_stats(detail, salt_buckets=salt_buckets), wh.zone_day)
+    overwrite_partitions(one_file_per_day(zone_day_stats(detail, salt_buckets=salt_buckets)),
+                         wh.zone_day)
+
+
+def one_file_per_day(zone_day: DataFrame) -> DataFrame:
+    """Zone-day rows gathered by day before a write, so each day is one file.
+
+    The aggregate holds at most zones x days rows, so this shuffle is tiny,
+    and it keeps the table from collecting shuffle-partitions x days files.
+    """
+    return zone_day.repartition("pickup_date")
 
 
 def publish_summary(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -145,7 +155,8 @@ def refresh_days(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame, days,
         emptied = [d for d in days if d not in kept]
         if kept:
             overwrite_partitions(fresh, wh.detail)
-            overwrite_partitions(zone_day_stats(fresh, salt_buckets=salt_buckets), wh.zone_day)
+            overwrite_partitions(one_file_per_day(zone_day_stats(fresh, salt_buckets=salt_buckets)),
+                                 wh.zone_day)
         clear_partitions(spark, wh.detail, "pickup_date", emptied)
         clear_partitions(spark, wh.zone_day, "pickup_date", emptied)
     return publish_summary(spark, wh)

@@ -91,7 +91,8 @@ def upsert_zone_days(path: str):
             cond = [old[k].eqNullSafe(updates[k]) for k in keys]
             kept = old.join(updates, cond, "left_anti")
             merged = materialize(kept.unionByName(updates))
-        (merged.select(*ZONE_DAY_SCHEMA.fieldNames()).write.mode("overwrite")
+        (merged.select(*ZONE_DAY_SCHEMA.fieldNames()).repartition("pickup_date")
+         .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("pickup_date").orc(path))
 
@@ -99,9 +100,19 @@ def upsert_zone_days(path: str):
 
 
 def zone_day_stream(spark: SparkSession, landing_path: str, table_path: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None,
-                    available_now: bool = True) -> StreamingQuery:
-    """Start keeping the zone-day aggregate of arriving files current at table_path."""
+                    max_files_per_trigger: int | None = None, available_now: bool = True,
+                    state_partitions: int | None = None) -> StreamingQuery:
+    """Start keeping the zone-day aggregate of arriving files current at table_path.
+
+    state_partitions sets how many partitions hold the aggregation state on the
+    first start (later restarts keep what the checkpoint recorded). The state
+    has one row per zone-day, so it needs far fewer partitions than a shuffle
+    of trips; the query then runs in a child session so the caller's settings
+    stay untouched.
+    """
+    if state_partitions:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     detail = strict_detail_stream(spark, landing_path, max_files_per_trigger)
     writer = (zone_day_stats(detail).writeStream.outputMode("update")
               .foreachBatch(upsert_zone_days(table_path))
