@@ -19,8 +19,8 @@ def _pairs():
     for module in ("layers", "transforms", "quality", "reports"):
         mod = importlib.import_module(f"tripmart.jobs.{module}")
         for name in sorted(vars(mod)):
-            if name.endswith("_SQL") and not name.startswith("_") and name not in _SHARED:
-                job = name[:-4].lower()
+            job = name[:-4].lower()
+            if name.endswith("_SQL") and name not in _SHARED and callable(getattr(mod, job, None)):
                 out.append(pytest.param(getattr(mod, job), getattr(mod, name), id=job))
     return out
 

@@ -98,3 +98,14 @@ def test_profile_diff_is_symmetric_difference(spark, small_dir):
     only_strict = diff.where("kept_by = 'strict'").count()
     only_basic = diff.where("kept_by = 'basic'").count()
     assert strict - only_strict == basic - only_basic
+
+
+def test_partition_files_count_every_row(spark, tmp_path, small_dir):
+    trips = spark.read.parquet(f"{small_dir}/taxi_trips.parquet")
+    detail = build_detail(trips)
+    detail.write.partitionBy("pickup_date").parquet(str(tmp_path / "d"))
+    stored = spark.read.parquet(str(tmp_path / "d"))
+    files = quality.partition_files(stored).collect()
+    assert sum(r.rows for r in files) == detail.count()
+    assert len(files) == detail.select("pickup_date").distinct().count()
+    assert all(r.files >= 1 and r.bytes > 0 for r in files)

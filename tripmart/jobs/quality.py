@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.jobs.inputs import landing_lines, trips, zones
+from tripmart.jobs.landing_sql import FILE_DAYS_SQL, LINE_STATUS_SQL
 from tripmart.jobs.layers import built_warehouse
 from tripmart.jobs.sql import STRICT_DETAIL_SQL, ZONE_DAY_SQL, is_nan_sql, positive_sql
 from tripmart.operators import landing_checks, quality
@@ -113,6 +114,16 @@ SELECT {_ALL}, CASE WHEN s THEN 'strict' ELSE 'basic' END AS kept_by FROM (
   SELECT *, coalesce({_STRICT_KEEP}, false) AS s, coalesce({_BASIC_KEEP}, false) AS b FROM taxi_trips) t
 WHERE s <> b
 """
+LANDING_LINE_VALIDATION_SQL = LINE_STATUS_SQL
+LANDING_FILE_DAYS_SQL = FILE_DAYS_SQL
+LANDING_QUARANTINE_SUMMARY_SQL = f"""
+SELECT * FROM (
+  SELECT file_name, status AS reason, CAST(n AS BIGINT) AS bad_lines,
+         CAST(sum(n) OVER (PARTITION BY file_name) AS BIGINT) AS data_lines,
+         n / sum(n) OVER (PARTITION BY file_name) AS bad_share
+  FROM (SELECT file_name, status, count(*) AS n FROM ({LINE_STATUS_SQL}) s GROUP BY 1, 2) c) w
+WHERE reason <> 'ok'
+"""
 LANDING_HEADER_CHECK_SQL = """
 WITH h AS (SELECT file_name, regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{FEFF}', '') AS t
            FROM landing_lines WHERE line_no = 1)
@@ -220,3 +231,14 @@ def landing_header_check(spark: SparkSession, folder: str) -> DataFrame:
 def landing_file_days(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file: the pickup days its lines hold, landing time and line counts."""
     return landing_checks.file_days(landing_lines(spark, folder))
+
+
+def landing_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Bad delivered lines per file and reason, with their share of the file's data lines."""
+    return landing_checks.quarantine_summary(spread(landing_lines(spark, folder)))
+
+
+def detail_partition_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, bytes and rows per pickup-day partition of the stored strict detail."""
+    wh = built_warehouse(spark, folder)
+    return quality.partition_files(spark.table(wh.detail))

@@ -9,7 +9,7 @@ per-file aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import csv_fields, is_number_text, is_time_text, strip_line_end
@@ -93,3 +93,17 @@ def file_days(lines: DataFrame) -> DataFrame:
     day = F.when(is_time_text(pickup), F.to_date(pickup.try_cast("timestamp_ntz")))
     return (data_lines(lines).groupBy("file_name", day.alias("pickup_date"))
             .agg(F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("data_rows")))
+
+
+def quarantine_summary(lines: DataFrame) -> DataFrame:
+    """Per file and reason: bad lines, the file's data lines and the bad share.
+
+    Counts are taken per file and status first; each window partition then
+    holds one file's few status rows.
+    """
+    counts = line_status(lines).groupBy("file_name", "status").agg(F.count(F.lit(1)).alias("n"))
+    data_lines = F.sum("n").over(Window.partitionBy("file_name"))
+    return (counts.select("file_name", F.col("status").alias("reason"), F.col("n").alias("bad_lines"),
+                          data_lines.alias("data_lines"))
+            .where(F.col("reason") != "ok")
+            .withColumn("bad_share", F.col("bad_lines") / F.col("data_lines")))

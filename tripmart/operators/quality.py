@@ -231,3 +231,17 @@ def sampled_key_share(df: DataFrame, key: str = "pulocationid", fraction: float
     size = counts.agg(F.sum("sampled_rows").alias("t")).first()["t"] or 0
     est = F.try_divide(F.col("sampled_rows").cast("double"), F.lit(float(size)))
     return counts.select(key, "sampled_rows", est.alias("est_share"))
+
+
+def partition_files(table: DataFrame, partition: str = "pickup_date") -> DataFrame:
+    """Per partition of a file-based table: data files, bytes and rows.
+
+    Read from the scan's file metadata, so only the partition column and the
+    file of each row are produced; shows whether refreshes left many small files.
+    """
+    per_file = (table.select(partition, F.col("_metadata.file_path").alias("_file"),
+                             F.col("_metadata.file_size").alias("_size"))
+                .groupBy(partition, "_file")
+                .agg(F.count(F.lit(1)).alias("_rows"), F.max("_size").alias("_size")))
+    return per_file.groupBy(partition).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("_size").alias("bytes"), F.sum("_rows").alias("rows"))
