@@ -1,4 +1,6 @@
+import contextlib
 import datetime as dt
+import io
 import os
 
 import pytest
@@ -74,8 +76,11 @@ def test_partition_range_read_prunes(spark, db, detail):
     overwrite_partitions(detail, table)
     df = read_partitions(spark, table, "pickup_date", dt.date(2025, 1, 4), dt.date(2025, 1, 5))
     assert _days(df) == [dt.date(2025, 1, 4), dt.date(2025, 1, 5)]
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "pickup_date" in plan
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    plan = out.getvalue()
+    assert "PartitionFilters: [isnotnull(pickup_date" in plan
 
 
 def test_text_table_keeps_nulls_and_replaces_rows(spark, db, detail):
