@@ -103,3 +103,11 @@ def test_backfill_equals_full_build(spark, tmp_path, landing):
     summary = backfill_by_day(spark, wh, raw)
     expected = trip_summary(zone_day_stats(build_detail(raw)))
     assert _same(summary, expected)
+
+
+def test_backfill_of_chosen_days_empties_days_without_rows(spark, tmp_path, landing):
+    raw = cast_trips(read_raw_csv(spark, landing))
+    wh = open_warehouse(spark, new_database_name("t"), str(tmp_path / "wh"))
+    summary = backfill_by_day(spark, wh, raw, days=[dt.date(2025, 3, 1), dt.date(2025, 1, 5)])
+    assert [(r.pickup_date, r.trip_count) for r in summary.collect()] == [(dt.date(2025, 1, 5), 2)]
+    assert spark.table(wh.detail).count() == 2

@@ -145,23 +145,32 @@ def refresh_days(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame, days,
     touched. The summary is then rebuilt from the whole zone-day table.
     Running the same refresh twice changes nothing. Returns the summary.
     """
-    days = sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in days})
+    days = _as_dates(days)
     if days:
         fresh = build_detail(raw_typed.where(_day_filter(days)), profile)
         # Materialise the new rows once: they feed the detail write, the list of
         # days that still have rows and the zone-day aggregate.
         fresh = materialize(fresh)
         kept = {r[0] for r in fresh.select("pickup_date").distinct().collect()}
-        emptied = [d for d in days if d not in kept]
-        if kept:
-            overwrite_partitions(fresh, wh.detail)
-            overwrite_partitions(one_file_per_day(zone_day_stats(fresh, salt_buckets=salt_buckets)),
-                                 wh.zone_day)
-        clear_partitions(spark, wh.detail, "pickup_date", emptied)
-        clear_partitions(spark, wh.zone_day, "pickup_date", emptied)
+        replace_days(spark, wh, fresh, [d for d in days if d not in kept], salt_buckets)
     return publish_summary(spark, wh)
 
 
+def _as_dates(days) -> list[dt.date]:
+    return sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in days})
+
+
+def replace_days(spark: SparkSession, wh: Warehouse, fresh: DataFrame, emptied=(),
+                 salt_buckets: int | None = None) -> None:
+    """Write the days present in the new detail rows to detail and zone_day, and
+    empty the given days that no longer have rows."""
+    overwrite_partitions(fresh, wh.detail)
+    overwrite_partitions(one_file_per_day(zone_day_stats(fresh, salt_buckets=salt_buckets)),
+                         wh.zone_day)
+    clear_partitions(spark, wh.detail, "pickup_date", emptied)
+    clear_partitions(spark, wh.zone_day, "pickup_date", emptied)
+
+
 def late_delivery_refresh(spark: SparkSession, wh: Warehouse, landing_path: str,
                           landed_after: dt.datetime, profile: str = "strict") -> DataFrame:
     """Refresh the pickup days held by files that landed after the given time.
@@ -183,21 +192,31 @@ def backfill_by_day(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame,
                     days=None, profile: str = "strict") -> DataFrame:
     """Fill the warehouse one pickup day at a time, oldest first.
 
-    Without a day list, every pickup day among the kept rows is backfilled,
-    stray dates included. The raw rows are first written once into a copy
-    partitioned by pickup day, so each daily step reads only its own day
-    instead of the whole input. Returns the summary after the last step.
+    Each step is a daily refresh of one day: that day's detail and zone-day
+    rows are rewritten (or emptied when it has no kept rows) and the summary
+    is rebuilt. Without a day list, every pickup day among the kept rows is
+    backfilled, stray dates included.
+
+    The raw rows are first written once into a copy partitioned by pickup day,
+    so each step reads only its own day, and one pass over that copy lists the
+    days with kept rows, so no step has to find out again. Returns the summary
+    after the last step.
     """
     staged_path = new_run_folder(spark, "backfill_raw")
     (raw_typed.withColumn("_pickup_day", F.to_date(PICKUP_TS))
      .where(F.col("_pickup_day").isNotNull())
      .write.mode("overwrite").partitionBy("_pickup_day").parquet(staged_path))
     staged = spark.read.parquet(staged_path)
-    if days is None:
-        kept_days = build_detail(staged.drop("_pickup_day"), profile).select("pickup_date").distinct()
-        days = [r[0] for r in kept_days.collect()]
+    kept_rows = build_detail(staged.drop("_pickup_day"), profile)
+    if days is not None:
+        kept_rows = kept_rows.where(F.col("pickup_date").isin(_as_dates(days)))
+    kept = {r[0] for r in kept_rows.select("pickup_date").distinct().collect()}
     summary = spark.table(wh.summary)
-    for day in sorted(days):
-        one_day = staged.where(F.col("_pickup_day") == F.lit(day)).drop("_pickup_day")
-        summary = refresh_days(spark, wh, one_day, [day], profile)
+    for day in _as_dates(kept if days is None else days):
+        if day in kept:
+            one_day = staged.where(F.col("_pickup_day") == F.lit(day)).drop("_pickup_day")
+            replace_days(spark, wh, build_detail(one_day, profile))
+        else:
+            replace_days(spark, wh, spark.createDataFrame([], DETAIL_SCHEMA), [day])
+        summary = publish_summary(spark, wh)
     return summary
