@@ -66,7 +66,8 @@ def main(argv=None, spark: SparkSession | None = None) -> int:
     if args.command == "refresh":
         register_raw_table(spark, wh.raw, args.landing)
         days = [dt.date.fromisoformat(d.strip()) for d in args.days.split(",") if d.strip()]
-        refresh_days(spark, wh, cast_trips(read_raw_table(spark, wh.raw)), days, args.profile)
+        refresh_days(spark, wh, cast_trips(read_raw_table(spark, wh.raw, with_source_file=False)), days,
+                     args.profile)
     elif args.command == "late":
         register_raw_table(spark, wh.raw, args.landing)
         late_delivery_refresh(spark, wh, args.landing,

@@ -119,7 +119,8 @@ def build_warehouse(spark: SparkSession, landing_path: str, database: str, locat
     """All layers from a CSV landing folder, in order: raw, detail, zone_day, summary."""
     wh = open_warehouse(spark, database, location)
     register_raw_table(spark, wh.raw, landing_path)
-    build_from_raw(spark, wh, cast_trips(read_raw_table(spark, wh.raw)), profile, salt_buckets)
+    raw = cast_trips(read_raw_table(spark, wh.raw, with_source_file=False))
+    build_from_raw(spark, wh, raw, profile, salt_buckets)
     return wh
 
 
@@ -181,11 +182,12 @@ def late_delivery_refresh(spark: SparkSession, wh: Warehouse, landing_path: str,
     """
     spark.catalog.refreshTable(wh.raw)
     newer = read_raw_csv(spark, landing_path, timeZone="UTC",
-                         modifiedAfter=landed_after.strftime("%Y-%m-%dT%H:%M:%S"))
+                         modifiedAfter=landed_after.strftime("%Y-%m-%dT%H:%M:%S")).drop("source_file")
     touched = (build_detail(cast_trips(newer), profile).select("pickup_date").distinct())
     days = [r[0] for r in touched.collect()]
     log.info("late files touch %d pickup days", len(days))
-    return refresh_days(spark, wh, cast_trips(read_raw_table(spark, wh.raw)), days, profile)
+    raw = cast_trips(read_raw_table(spark, wh.raw, with_source_file=False))
+    return refresh_days(spark, wh, raw, days, profile)
 
 
 def backfill_by_day(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame,

@@ -54,11 +54,13 @@ def register_raw_table(spark: SparkSession, name: str, path: str, sep: str = ","
     return name
 
 
-def read_raw_table(spark: SparkSession, name: str) -> DataFrame:
-    """Scan the raw table, with the file each row came from."""
+def read_raw_table(spark: SparkSession, name: str, with_source_file: bool = True) -> DataFrame:
+    """Scan the raw table, by default with the file each row came from."""
     spark.catalog.refreshTable(name)
-    return spark.table(name).select(*TRIP_COLUMNS,
-                                    F.col("_metadata.file_name").alias("source_file"))
+    df = spark.table(name)
+    if not with_source_file:
+        return df.select(*TRIP_COLUMNS)
+    return df.select(*TRIP_COLUMNS, F.col("_metadata.file_name").alias("source_file"))
 
 
 def parquet_to_csv(spark: SparkSession, src, dst: str) -> str:
