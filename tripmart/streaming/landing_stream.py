@@ -2,7 +2,8 @@
 
 Files are picked up oldest first by modification time (their landing time).
 Progress lives in a checkpoint folder, so a stopped job resumes where it left
-off: every file is applied exactly once.
+off: every file is applied exactly once. A file must appear in the folder
+whole (written elsewhere, then moved in), as for any Spark file stream.
 
 ingest_detail   appends strict detail rows to an ORC folder partitioned by
                 pickup_date through Spark's file sink, whose commit log makes
