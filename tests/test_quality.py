@@ -109,3 +109,39 @@ def test_partition_files_count_every_row(spark, tmp_path, small_dir):
     assert sum(r.rows for r in files) == detail.count()
     assert len(files) == detail.select("pickup_date").distinct().count()
     assert all(r.files >= 1 and r.bytes > 0 for r in files)
+
+
+def test_refresh_audit_counts_added_removed_and_changed_zones(spark):
+    schema = ("pulocationid int, trip_count bigint, avg_fare_amount double, avg_tip_amount double, "
+              "avg_trip_distance double, total_amount_sum double, pickup_date date")
+    d1, d2, d3, d4 = (dt.date(2025, 1, d) for d in (5, 6, 7, 8))
+    nan = float("nan")
+    before = spark.createDataFrame([
+        (1, 3, 10.0, 1.0, 2.0, 40.0, d1),     # unchanged
+        (None, 2, 8.0, 0.0, 1.0, 20.0, d1),   # NULL zone, unchanged
+        (2, 1, nan, 0.5, 1.0, 9.0, d1),       # NaN mean, unchanged
+        (3, 4, 12.0, 2.0, 3.0, 60.0, d1),     # mean tip changes
+        (4, 2, 9.0, 1.0, 1.5, 22.0, d2),      # removed
+        (5, 7, 9.0, 1.0, 1.5, 80.0, d4),      # day not refreshed
+    ], schema)
+    after = spark.createDataFrame([
+        (1, 3, 10.0, 1.0, 2.0, 40.0, d1),
+        (None, 2, 8.0, 0.0, 1.0, 20.0, d1),
+        (2, 1, nan, 0.5, 1.0, 9.0, d1),
+        (3, 4, 12.0, 2.5, 3.0, 60.0, d1),
+        (None, 5, 7.0, 1.0, 1.0, 45.0, d2),   # added, NULL zone
+        (6, 1, 5.0, 0.0, 0.5, 7.0, d2),       # added
+        (5, 8, 9.0, 1.0, 1.5, 90.0, d4),
+    ], schema)
+    got = {r.pickup_date: r.asDict() for r in quality.refresh_audit(before, after, [d1, d2, d3]).collect()}
+    assert set(got) == {d1, d2, d3}
+    want = {
+        d1: dict(zones_before=4, zones_after=4, zones_added=0, zones_removed=0, zones_changed=1,
+                 trips_before=10, trips_after=10),
+        d2: dict(zones_before=1, zones_after=2, zones_added=2, zones_removed=1, zones_changed=0,
+                 trips_before=2, trips_after=6),
+        d3: dict(zones_before=0, zones_after=0, zones_added=0, zones_removed=0, zones_changed=0,
+                 trips_before=0, trips_after=0),
+    }
+    for day, counts in want.items():
+        assert {k: got[day][k] for k in counts} == counts, day

@@ -75,3 +75,7 @@ def _typed(c: str) -> str:
 
 # Typed raw rows of every data line: bad numbers and times become NULL.
 RAW_TYPED_SQL = "SELECT " + ", ".join(_typed(c) for c in TRIP_COLUMNS) + f" FROM ({RAW_TEXT_SQL}) r"
+
+# The typed raw rows with the file each came from.
+RAW_TYPED_WITH_FILE_SQL = ("SELECT " + ", ".join(_typed(c) for c in TRIP_COLUMNS)
+                           + f", source_file FROM ({RAW_TEXT_SQL}) r")

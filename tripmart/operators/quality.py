@@ -245,3 +245,49 @@ def partition_files(table: DataFrame, partition: str = "pickup_date") -> DataFra
                 .agg(F.count(F.lit(1)).alias("_rows"), F.max("_size").alias("_size")))
     return per_file.groupBy(partition).agg(
         F.count(F.lit(1)).alias("files"), F.sum("_size").alias("bytes"), F.sum("_rows").alias("rows"))
+
+
+ZONE_DAY_VALUES = ("trip_count", "avg_fare_amount", "avg_tip_amount", "avg_trip_distance",
+                   "total_amount_sum")
+
+
+def refresh_audit(before: DataFrame, after: DataFrame, days) -> DataFrame:
+    """Per refreshed pickup day: zone-day rows and trips before and after a refresh.
+
+    `before` and `after` are zone-day rows (at most one per zone and day). Both
+    sides are tagged and grouped by zone and day in one shuffle, so the NULL
+    zone pairs up like any other; a zone counts as changed when it is on both
+    sides with any differing value. Every day in `days` gets a row, with zeros
+    where neither side has rows.
+    """
+    keys = list(ZONE_DAY_KEYS)
+    day_list = sorted(set(days))
+    values = F.struct(*ZONE_DAY_VALUES)
+
+    def side(df: DataFrame, tag: int) -> DataFrame:
+        return (df.where(F.col("pickup_date").isin(day_list))
+                .select(*keys, F.lit(tag).alias("_side"), values.alias("_values")))
+
+    tagged = side(before, 1).unionByName(side(after, 2))
+    per_zone = tagged.groupBy(*keys).agg(
+        F.max(F.when(F.col("_side") == 1, F.col("_values"))).alias("_b"),
+        F.max(F.when(F.col("_side") == 2, F.col("_values"))).alias("_a"))
+    b, a = F.col("_b"), F.col("_a")
+    both = b.isNotNull() & a.isNotNull()
+    per_day = per_zone.groupBy("pickup_date").agg(
+        F.count_if(b.isNotNull()).alias("zones_before"),
+        F.count_if(a.isNotNull()).alias("zones_after"),
+        F.count_if(a.isNotNull() & b.isNull()).alias("zones_added"),
+        F.count_if(b.isNotNull() & a.isNull()).alias("zones_removed"),
+        F.count_if(both & ~b.eqNullSafe(a)).alias("zones_changed"),
+        F.sum(b["trip_count"]).alias("trips_before"),
+        F.sum(a["trip_count"]).alias("trips_after"))
+    # One row per requested day; per_day holds at most as many rows, so both are small.
+    spark = before.sparkSession
+    requested = spark.createDataFrame([(d,) for d in day_list], "pickup_date date")
+    counts = ["zones_before", "zones_after", "zones_added", "zones_removed", "zones_changed",
+              "trips_before", "trips_after"]
+    zero = F.lit(0).cast("bigint")
+    joined = requested.join(F.broadcast(per_day), "pickup_date", "left")
+    return joined.select("pickup_date",
+                         *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in counts])

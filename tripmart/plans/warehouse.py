@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.aggregation import trip_summary, zone_day_stats
 from tripmart.operators.cleaning import build_detail, cast_trips
+from tripmart.operators.quality import refresh_audit
 from tripmart.schemas import DETAIL_SCHEMA, PICKUP_TS, SUMMARY_SCHEMA, ZONE_DAY_SCHEMA
 from tripmart.sources.landing import read_raw_csv, read_raw_table, register_raw_table
 from tripmart.sources.tables import (
@@ -172,24 +173,53 @@ def replace_days(spark: SparkSession, wh: Warehouse, fresh: DataFrame, emptied=(
     clear_partitions(spark, wh.zone_day, "pickup_date", emptied)
 
 
-def late_delivery_refresh(spark: SparkSession, wh: Warehouse, landing_path: str,
-                          landed_after: dt.datetime, profile: str = "strict") -> DataFrame:
-    """Refresh the pickup days held by files that landed after the given time.
+def late_days(spark: SparkSession, landing_path: str, landed_after: dt.datetime,
+              profile: str = "strict") -> list[dt.date]:
+    """Pickup days of the kept rows in files that landed after the given time.
 
     A file's landing time is its modification time in the landing folder
-    (interpreted in UTC). The touched days are recomputed from all files, so
-    late and re-sent deliveries reach every layer. Returns the summary.
+    (interpreted in UTC); only those files are read.
     """
-    spark.catalog.refreshTable(wh.raw)
     newer = read_raw_csv(spark, landing_path, timeZone="UTC",
                          modifiedAfter=landed_after.strftime("%Y-%m-%dT%H:%M:%S")).drop("source_file")
-    touched = (build_detail(cast_trips(newer), profile).select("pickup_date").distinct())
-    days = [r[0] for r in touched.collect()]
+    touched = build_detail(cast_trips(newer), profile).select("pickup_date").distinct()
+    days = sorted(r[0] for r in touched.collect())
     log.info("late files touch %d pickup days", len(days))
+    return days
+
+
+def late_delivery_refresh(spark: SparkSession, wh: Warehouse, landing_path: str,
+                          landed_after: dt.datetime, profile: str = "strict") -> DataFrame:
+    """Refresh the pickup days held by files that landed after the given time.
+
+    The touched days are recomputed from all files, so late and re-sent
+    deliveries reach every layer. Returns the summary.
+    """
+    spark.catalog.refreshTable(wh.raw)
+    days = late_days(spark, landing_path, landed_after, profile)
     raw = cast_trips(read_raw_table(spark, wh.raw, with_source_file=False))
     return refresh_days(spark, wh, raw, days, profile)
 
 
+def audited_late_refresh(spark: SparkSession, wh: Warehouse, landing_path: str,
+                         landed_after: dt.datetime, profile: str = "strict") -> DataFrame:
+    """A late-delivery refresh that reports, per refreshed day, what it changed.
+
+    The touched days' zone-day rows are copied to the checkpoint folder before
+    the refresh rewrites their partitions, then compared with the rows after
+    it (see quality.refresh_audit).
+    """
+    spark.catalog.refreshTable(wh.raw)
+    days = late_days(spark, landing_path, landed_after, profile)
+    day = F.col("pickup_date")
+    before = materialize(spark.table(wh.zone_day).where(day.isin(days)))
+    raw = cast_trips(read_raw_table(spark, wh.raw, with_source_file=False))
+    refresh_days(spark, wh, raw, days, profile)
+    spark.catalog.refreshTable(wh.zone_day)
+    after = spark.table(wh.zone_day).where(day.isin(days))
+    return refresh_audit(before, after, days)
+
+
 def backfill_by_day(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame,
                     days=None, profile: str = "strict") -> DataFrame:
     """Fill the warehouse one pickup day at a time, oldest first.
