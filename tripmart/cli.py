@@ -2,7 +2,7 @@
 
     spark-submit tripmart/cli.py build   --landing hdfs:///landing/yellow --database taxi_dw --location hdfs:///warehouse/taxi_dw
     spark-submit tripmart/cli.py refresh --landing ... --database taxi_dw --location ... --days 2025-01-05,2025-01-06
-    spark-submit tripmart/cli.py late    --landing ... --database taxi_dw --location ... --landed-after 2025-01-20T00:00:00
+    spark-submit tripmart/cli.py late    --landing ... --database taxi_dw --location ... --landed-after 2025-01-20T00:00:00 [--audit-out hdfs:///audits/2025-01-20]
     spark-submit tripmart/cli.py export  --database taxi_dw --location ... --out hdfs:///exports/summary --single-file
 
 The session comes from the submitting environment (SparkSession.builder.getOrCreate()).
@@ -22,7 +22,8 @@ from pyspark.sql import SparkSession
 
 from tripmart.operators.cleaning import cast_trips
 from tripmart.plans.warehouse import (
-    build_warehouse, late_delivery_refresh, open_warehouse, read_raw_table, refresh_days,
+    audited_late_refresh, build_warehouse, late_delivery_refresh, open_warehouse, read_raw_table,
+    refresh_days,
 )
 from tripmart.sources.landing import register_raw_table
 from tripmart.sources.tables import export_csv
@@ -48,6 +49,8 @@ def _parser() -> argparse.ArgumentParser:
     late = sub.add_parser("late", help="refresh the days touched by files landed after a time")
     common(late)
     late.add_argument("--landed-after", required=True, help="yyyy-mm-ddThh:mm:ss, UTC")
+    late.add_argument("--audit-out", default=None,
+                      help="also write, per refreshed day, zone-day rows and trips before and after (CSV)")
     export = sub.add_parser("export", help="export the summary as CSV with a header")
     common(export, landing=False)
     export.add_argument("--out", required=True)
@@ -70,8 +73,12 @@ def main(argv=None, spark: SparkSession | None = None) -> int:
                      args.profile)
     elif args.command == "late":
         register_raw_table(spark, wh.raw, args.landing)
-        late_delivery_refresh(spark, wh, args.landing,
-                              dt.datetime.fromisoformat(args.landed_after), args.profile)
+        landed_after = dt.datetime.fromisoformat(args.landed_after)
+        if args.audit_out:
+            audit = audited_late_refresh(spark, wh, args.landing, landed_after, args.profile)
+            export_csv(audit, args.audit_out, single_file=True)
+        else:
+            late_delivery_refresh(spark, wh, args.landing, landed_after, args.profile)
     elif args.command == "export":
         export_csv(spark.table(wh.summary), args.out, args.single_file)
     return 0
