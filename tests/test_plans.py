@@ -28,6 +28,11 @@ def _snapshot(spark, wh):
             for t in (wh.detail, wh.zone_day, wh.summary)}
 
 
+def _layers(spark, wh):
+    """The rows of detail, zone_day and summary, whatever the database is called."""
+    return list(_snapshot(spark, wh).values())
+
+
 @pytest.fixture()
 def landing(tmp_path):
     folder = str(tmp_path / "landing")
@@ -111,3 +116,48 @@ def test_backfill_of_chosen_days_empties_days_without_rows(spark, tmp_path, land
     summary = backfill_by_day(spark, wh, raw, days=[dt.date(2025, 3, 1), dt.date(2025, 1, 5)])
     assert [(r.pickup_date, r.trip_count) for r in summary.collect()] == [(dt.date(2025, 1, 5), 2)]
     assert spark.table(wh.detail).count() == 2
+
+
+def test_build_through_the_raw_day_copy_equals_the_plain_build(spark, tmp_path, landing):
+    plain = build_warehouse(spark, landing, new_database_name("t"), str(tmp_path / "plain"))
+    by_day = build_warehouse(spark, landing, new_database_name("t"), str(tmp_path / "by_day"),
+                             raw_by_day=True)
+    assert _layers(spark, by_day) == _layers(spark, plain)
+    # Rows without a pickup day are not kept in the copy.
+    copy = spark.table(by_day.raw_days)
+    raw = cast_trips(read_raw_csv(spark, landing))
+    assert copy.count() == raw.where(F.col("tpep_pickup_datetime").isNotNull()).count()
+
+
+def test_late_refresh_through_the_raw_day_copy_equals_full_build(spark, tmp_path):
+    folder = str(tmp_path / "landing")
+    early = write_file(folder, "day1.csv", EDGE_ROWS[:6])
+    os.utime(early, (1_736_000_000, 1_736_000_000))
+    wh = build_warehouse(spark, folder, new_database_name("t"), str(tmp_path / "wh"), raw_by_day=True)
+    late = write_file(folder, "day1_late.csv", EDGE_ROWS[6:] + [EDGE_ROWS[0]])
+    os.utime(late, (1_737_000_000, 1_737_000_000))
+    cutoff = dt.datetime.fromtimestamp(1_736_500_000, dt.UTC).replace(tzinfo=None)
+    refreshed = late_delivery_refresh(spark, wh, folder, cutoff)
+    full = build_warehouse(spark, folder, new_database_name("t"), str(tmp_path / "full"))
+    assert _layers(spark, wh) == _layers(spark, full)
+    assert _same(refreshed, spark.table(full.summary))
+
+
+def test_a_resent_file_replaces_its_earlier_rows_in_every_day(spark, tmp_path):
+    folder = str(tmp_path / "landing")
+    # First delivery: trips of 01-04 and 01-05; a second file with 01-06 stays as it is.
+    first = write_file(folder, "batch.csv", EDGE_ROWS[:3])
+    other = write_file(folder, "other.csv", [EDGE_ROWS[11]])
+    for path in (first, other):
+        os.utime(path, (1_736_000_000, 1_736_000_000))
+    wh = build_warehouse(spark, folder, new_database_name("t"), str(tmp_path / "wh"), raw_by_day=True)
+    # Re-sent under the same name, it now holds only the 01-05 trips and one on 01-06.
+    resent = write_file(folder, "batch.csv", [EDGE_ROWS[2], EDGE_ROWS[5], EDGE_ROWS[2]
+                                              .replace("2025-01-05 00:00:00", "2025-01-06 00:00:00")])
+    os.utime(resent, (1_737_000_000, 1_737_000_000))
+    cutoff = dt.datetime.fromtimestamp(1_736_500_000, dt.UTC).replace(tzinfo=None)
+    late_delivery_refresh(spark, wh, folder, cutoff)
+    full = build_warehouse(spark, folder, new_database_name("t"), str(tmp_path / "full"))
+    assert _layers(spark, wh) == _layers(spark, full)
+    days = {r.pickup_date for r in spark.table(wh.detail).select("pickup_date").distinct().collect()}
+    assert days == {dt.date(2025, 1, 5), dt.date(2025, 1, 6)}

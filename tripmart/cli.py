@@ -1,6 +1,6 @@
 """Command line for scheduled runs, e.g. with spark-submit:
 
-    spark-submit tripmart/cli.py build   --landing hdfs:///landing/yellow --database taxi_dw --location hdfs:///warehouse/taxi_dw
+    spark-submit tripmart/cli.py build   --landing hdfs:///landing/yellow --database taxi_dw --location hdfs:///warehouse/taxi_dw [--raw-by-day]
     spark-submit tripmart/cli.py refresh --landing ... --database taxi_dw --location ... --days 2025-01-05,2025-01-06
     spark-submit tripmart/cli.py late    --landing ... --database taxi_dw --location ... --landed-after 2025-01-20T00:00:00 [--audit-out hdfs:///audits/2025-01-20]
     spark-submit tripmart/cli.py export  --database taxi_dw --location ... --out hdfs:///exports/summary --single-file
@@ -43,6 +43,8 @@ def _parser() -> argparse.ArgumentParser:
     build = sub.add_parser("build", help="build every layer from the landing folder")
     common(build)
     build.add_argument("--salt-buckets", type=int, default=None)
+    build.add_argument("--raw-by-day", action="store_true",
+                       help="keep typed raw rows by pickup day, so late refreshes read only their days")
     refresh = sub.add_parser("refresh", help="recompute chosen pickup days")
     common(refresh)
     refresh.add_argument("--days", required=True, help="comma-separated yyyy-mm-dd dates")
@@ -63,7 +65,7 @@ def main(argv=None, spark: SparkSession | None = None) -> int:
     spark = spark or SparkSession.builder.appName(f"tripmart-{args.command}").getOrCreate()
     if args.command == "build":
         build_warehouse(spark, args.landing, args.database, args.location, args.profile,
-                        args.salt_buckets)
+                        args.salt_buckets, args.raw_by_day)
         return 0
     wh = open_warehouse(spark, args.database, args.location)
     if args.command == "refresh":

@@ -1,6 +1,7 @@
 """Building and refreshing the layered warehouse.
 
     landing CSV folder -> raw (external text table)
+        [-> raw_days (typed raw rows with their file, Parquet by pickup_date)]
         -> detail (ORC, by pickup_date) -> zone_day (ORC, by pickup_date)
         -> summary (Ctrl-A text table, fully replaced)
 
@@ -8,6 +9,10 @@ Every write replaces whole pickup days, so re-running any step, also after a
 crash in the middle of it, leaves the same tables. A refresh recomputes chosen
 days from all their current raw rows; days it is not asked about are not
 rewritten.
+
+The optional raw_days copy parses the delivered text once and keeps every
+typed row under its pickup day. A late-delivery refresh then reads only the
+late files and the touched days of the copy, instead of every landing file.
 """
 
 from __future__ import annotations
@@ -22,7 +27,9 @@ from pyspark.sql import functions as F
 from tripmart.operators.aggregation import trip_summary, zone_day_stats
 from tripmart.operators.cleaning import build_detail, cast_trips
 from tripmart.operators.quality import refresh_audit
-from tripmart.schemas import DETAIL_SCHEMA, PICKUP_TS, SUMMARY_SCHEMA, ZONE_DAY_SCHEMA
+from tripmart.schemas import (
+    DETAIL_SCHEMA, PICKUP_TS, RAW_DAYS_SCHEMA, SUMMARY_SCHEMA, TRIP_COLUMNS, ZONE_DAY_SCHEMA,
+)
 from tripmart.sources.landing import read_raw_csv, read_raw_table, register_raw_table
 from tripmart.sources.tables import (
     clear_partitions, create_partitioned_table, create_text_table, overwrite_partitions,
@@ -47,6 +54,10 @@ class Warehouse:
     def raw(self) -> str:
         return self._name("ods_taxi_tripdata")
 
+    @property
+    def raw_days(self) -> str:
+        return self._name("ods_taxi_tripdata_by_day")
+
     @property
     def detail(self) -> str:
         return self._name("dwd_taxi_tripdata")
@@ -116,15 +127,39 @@ def build_from_raw(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame,
 
 
 def build_warehouse(spark: SparkSession, landing_path: str, database: str, location: str,
-                    profile: str = "strict", salt_buckets: int | None = None) -> Warehouse:
-    """All layers from a CSV landing folder, in order: raw, detail, zone_day, summary."""
+                    profile: str = "strict", salt_buckets: int | None = None,
+                    raw_by_day: bool = False) -> Warehouse:
+    """All layers from a CSV landing folder, in order: raw, detail, zone_day, summary.
+
+    With raw_by_day the typed raw rows are first written to the raw_days copy,
+    and the detail is built from that copy (the text is parsed once).
+    """
     wh = open_warehouse(spark, database, location)
     register_raw_table(spark, wh.raw, landing_path)
-    raw = cast_trips(read_raw_table(spark, wh.raw, with_source_file=False))
+    if raw_by_day:
+        create_partitioned_table(spark, wh.raw_days, RAW_DAYS_SCHEMA, fmt="parquet",
+                                 location=f"{wh.location}/raw_days",
+                                 comment="Typed raw trips with their delivered file, by pickup day")
+        store_raw_days(cast_trips(read_raw_table(spark, wh.raw)), wh)
+        raw = spark.table(wh.raw_days).select(*TRIP_COLUMNS)
+    else:
+        raw = cast_trips(read_raw_table(spark, wh.raw, with_source_file=False))
     build_from_raw(spark, wh, raw, profile, salt_buckets)
     return wh
 
 
+def with_pickup_day(raw_typed: DataFrame) -> DataFrame:
+    """Typed raw rows (with source_file) and their pickup day; rows without one are
+    left out, as no cleaning profile keeps them."""
+    day = F.to_date(PICKUP_TS)
+    return raw_typed.withColumn("pickup_date", day).where(F.col("pickup_date").isNotNull())
+
+
+def store_raw_days(raw_typed: DataFrame, wh: Warehouse) -> None:
+    """Replace the days present in the typed raw rows in the raw_days copy."""
+    overwrite_partitions(spread(with_pickup_day(raw_typed), "pickup_date", PICKUP_TS), wh.raw_days)
+
+
 def _day_filter(days: list[dt.date]):
     # A range on the raw timestamp reaches the scan as a pushed filter; the
     # exact day test then keeps only the requested days.
@@ -173,32 +208,18 @@ def replace_days(spark: SparkSession, wh: Warehouse, fresh: DataFrame, emptied=(
     clear_partitions(spark, wh.zone_day, "pickup_date", emptied)
 
 
-def late_days(spark: SparkSession, landing_path: str, landed_after: dt.datetime,
-              profile: str = "strict") -> list[dt.date]:
-    """Pickup days of the kept rows in files that landed after the given time.
-
-    A file's landing time is its modification time in the landing folder
-    (interpreted in UTC); only those files are read.
-    """
-    newer = read_raw_csv(spark, landing_path, timeZone="UTC",
-                         modifiedAfter=landed_after.strftime("%Y-%m-%dT%H:%M:%S")).drop("source_file")
-    touched = build_detail(cast_trips(newer), profile).select("pickup_date").distinct()
-    days = sorted(r[0] for r in touched.collect())
-    log.info("late files touch %d pickup days", len(days))
-    return days
-
-
 def late_delivery_refresh(spark: SparkSession, wh: Warehouse, landing_path: str,
                           landed_after: dt.datetime, profile: str = "strict") -> DataFrame:
     """Refresh the pickup days held by files that landed after the given time.
 
-    The touched days are recomputed from all files, so late and re-sent
-    deliveries reach every layer. Returns the summary.
+    The touched days are recomputed from all their raw rows, so late and
+    re-sent deliveries reach every layer. A warehouse built with a raw_days
+    copy goes through it (see late_rows_by_day); otherwise every landing file
+    is read again. Returns the summary.
     """
-    spark.catalog.refreshTable(wh.raw)
-    days = late_days(spark, landing_path, landed_after, profile)
-    raw = cast_trips(read_raw_table(spark, wh.raw, with_source_file=False))
-    return refresh_days(spark, wh, raw, days, profile)
+    _, apply = _prepare_late_refresh(spark, wh, landing_path, landed_after, profile)
+    apply()
+    return spark.table(wh.summary)
 
 
 def audited_late_refresh(spark: SparkSession, wh: Warehouse, landing_path: str,
@@ -209,17 +230,78 @@ def audited_late_refresh(spark: SparkSession, wh: Warehouse, landing_path: str,
     the refresh rewrites their partitions, then compared with the rows after
     it (see quality.refresh_audit).
     """
-    spark.catalog.refreshTable(wh.raw)
-    days = late_days(spark, landing_path, landed_after, profile)
+    days, apply = _prepare_late_refresh(spark, wh, landing_path, landed_after, profile)
     day = F.col("pickup_date")
     before = materialize(spark.table(wh.zone_day).where(day.isin(days)))
-    raw = cast_trips(read_raw_table(spark, wh.raw, with_source_file=False))
-    refresh_days(spark, wh, raw, days, profile)
+    apply()
     spark.catalog.refreshTable(wh.zone_day)
     after = spark.table(wh.zone_day).where(day.isin(days))
     return refresh_audit(before, after, days)
 
 
+def _prepare_late_refresh(spark: SparkSession, wh: Warehouse, landing_path: str,
+                          landed_after: dt.datetime, profile: str):
+    """The pickup days a late refresh touches, and a function that applies it."""
+    spark.catalog.refreshTable(wh.raw)
+    if spark.catalog.tableExists(wh.raw_days):
+        days, rows = late_rows_by_day(spark, wh, landing_path, landed_after)
+        return days, lambda: apply_late_rows(spark, wh, days, rows, profile)
+    days = late_days(spark, landing_path, landed_after, profile)
+    raw = cast_trips(read_raw_table(spark, wh.raw, with_source_file=False))
+    return days, lambda: refresh_days(spark, wh, raw, days, profile)
+
+
+def late_days(spark: SparkSession, landing_path: str, landed_after: dt.datetime,
+              profile: str = "strict") -> list[dt.date]:
+    """Pickup days of the kept rows in files that landed after the given time.
+
+    A file's landing time is its modification time in the landing folder
+    (interpreted in UTC); only those files are read.
+    """
+    touched = build_detail(cast_trips(_late_files(spark, landing_path, landed_after)), profile)
+    days = sorted(r[0] for r in touched.select("pickup_date").distinct().collect())
+    log.info("late files touch %d pickup days", len(days))
+    return days
+
+
+def _late_files(spark: SparkSession, landing_path: str, landed_after: dt.datetime) -> DataFrame:
+    return read_raw_csv(spark, landing_path, timeZone="UTC",
+                        modifiedAfter=landed_after.strftime("%Y-%m-%dT%H:%M:%S"))
+
+
+def late_rows_by_day(spark: SparkSession, wh: Warehouse, landing_path: str,
+                     landed_after: dt.datetime) -> tuple[list[dt.date], DataFrame]:
+    """The touched pickup days and their new raw rows, from the raw_days copy.
+
+    The files that landed after the given time are read once. In the touched
+    days, their rows replace every row that came from a file of the same name
+    (a re-sent file); the touched days are the days of the late rows plus the
+    days such a file held before. Besides the late files, only the file and
+    day columns of the copy and the touched days of it are read.
+    """
+    late = materialize(with_pickup_day(cast_trips(_late_files(spark, landing_path, landed_after))))
+    # One row per late file: as many as the files of a delivery.
+    late_files = late.select("source_file").distinct()
+    copy = spark.table(wh.raw_days)
+    resent = copy.join(F.broadcast(late_files), "source_file", "left_semi")
+    touched = late.select("pickup_date").union(resent.select("pickup_date")).distinct()
+    days = sorted(r[0] for r in touched.collect())
+    log.info("late files touch %d pickup days", len(days))
+    kept = copy.where(F.col("pickup_date").isin(days)).join(
+        F.broadcast(late_files), "source_file", "left_anti")
+    return days, materialize(kept.unionByName(late))
+
+
+def apply_late_rows(spark: SparkSession, wh: Warehouse, days, rows: DataFrame,
+                    profile: str = "strict") -> DataFrame:
+    """Write the touched days' raw rows to the copy, then refresh those days."""
+    if days:
+        overwrite_partitions(rows, wh.raw_days)
+        present = {r[0] for r in rows.select("pickup_date").distinct().collect()}
+        clear_partitions(spark, wh.raw_days, "pickup_date", [d for d in days if d not in present])
+    return refresh_days(spark, wh, rows.select(*TRIP_COLUMNS), days, profile)
+
+
 def backfill_by_day(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame,
                     days=None, profile: str = "strict") -> DataFrame:
     """Fill the warehouse one pickup day at a time, oldest first.

@@ -59,6 +59,9 @@ def struct(types) -> StructType:
 
 RAW_TEXT_SCHEMA = struct({c: "string" for c in TRIP_COLUMNS})
 RAW_SCHEMA = struct(RAW_TYPES)
+# Typed raw rows kept by pickup day, with the delivered file each came from.
+RAW_DAYS_TYPES = dict(RAW_TYPES, source_file="string", pickup_date="date")
+RAW_DAYS_SCHEMA = struct(RAW_DAYS_TYPES)
 DETAIL_SCHEMA = struct(DETAIL_TYPES)
 
 ZONE_DAY_TYPES = {
