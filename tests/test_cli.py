@@ -1,6 +1,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from tests.fixtures import EDGE_ROWS, write_file
 from tripmart.cli import main
 from tripmart.workspace import new_database_name
@@ -21,12 +23,21 @@ def test_build_refresh_and_export_from_the_command_line(spark, tmp_path):
     assert len(lines) == 1 + 3
 
 
-def test_late_refresh_writes_its_audit(spark, tmp_path):
+AUDIT_LINES = ["2024-12-31,0,1,1,0,0,0,1", "2025-01-04,1,1,0,0,1,2,3", "2025-01-06,0,1,1,0,0,0,1"]
+
+
+@pytest.mark.parametrize("build_flags, extra_lines", [
+    ([], []),
+    # Through the raw day copy every day holding a late row is refreshed; on 01-05
+    # the late rows are all rejected, so nothing changes there.
+    (["--raw-by-day"], ["2025-01-05,1,1,0,0,0,2,2"]),
+])
+def test_late_refresh_writes_its_audit(spark, tmp_path, build_flags, extra_lines):
     landing = str(tmp_path / "landing")
     early = write_file(landing, "day1.csv", EDGE_ROWS[:6])
     os.utime(early, (1_736_000_000, 1_736_000_000))
     common = ["--database", new_database_name("cli"), "--location", str(tmp_path / "wh")]
-    assert main(["build", "--landing", landing, *common], spark) == 0
+    assert main(["build", "--landing", landing, *common, *build_flags], spark) == 0
     # The late file repeats the first trip and adds the rest of the edge rows.
     late = write_file(landing, "day1_late.csv", EDGE_ROWS[6:] + [EDGE_ROWS[0]])
     os.utime(late, (1_737_000_000, 1_737_000_000))
@@ -39,6 +50,4 @@ def test_late_refresh_writes_its_audit(spark, tmp_path):
     assert lines[0] == ("pickup_date,zones_before,zones_after,zones_added,zones_removed,"
                         "zones_changed,trips_before,trips_after")
     # Kept late rows: a NULL-zone trip on 01-06, a stray 2024-12-31 trip and the repeat on 01-04.
-    assert sorted(lines[1:]) == ["2024-12-31,0,1,1,0,0,0,1",
-                                 "2025-01-04,1,1,0,0,1,2,3",
-                                 "2025-01-06,0,1,1,0,0,0,1"]
+    assert sorted(lines[1:]) == sorted(AUDIT_LINES + extra_lines)
