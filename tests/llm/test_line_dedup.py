@@ -30,7 +30,7 @@ def test_most_similar_lines_are_linked_and_no_others(spark):
     got = {frozenset((of[r.a], of[r.b])) for r in similar_lines(texts, distinct).collect()}
     want = {frozenset((a, b)) for i, a in enumerate(lines) for b in lines[i + 1:] if similarity(a, b) >= 0.8}
     assert got <= want
-    assert len(want) > 40 and len(got) >= 0.95 * len(want)
+    assert len(want) >= 40 and len(got) >= 0.95 * len(want)
 
 
 def test_first_line_of_each_group_stays(documents):

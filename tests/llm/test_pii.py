@@ -5,7 +5,7 @@ from tripmart.llm.pii import GIVEN_NAMES, Surrogates, _check_digit_fits, pseudon
 
 # All persons, addresses and numbers below are made up for the test.
 KEY = Surrogates(b"test")
-PRIVATE = re.compile(r"[\w.]+@mail\d\.example\.com|\+1 \(\d{3}\) \d{3}-\d{4}|\b4\d{15}\b|\b(?:\d{1,3}\.){3}\d{1,3}\b")
+PRIVATE = re.compile(r"[\w.]+@\w+\.example\.com|\+1 \(\d{3}\) \d{3}-\d{4}|\b4\d{15}\b|\b(?:\d{1,3}\.){3}\d{1,3}\b")
 
 
 def replaced(text):

@@ -141,8 +141,8 @@ def _digits_like(text: str, digits: str) -> str:
 
 
 def _cased_like(text: str, new: str) -> str:
-    if text.islower():
-        return new
+    if text.islower() or text.isupper():
+        return new.upper() if text.isupper() else new
     return "".join(n.upper() if i < len(text) and text[i].isupper() else n for i, n in enumerate(new))
 
 
