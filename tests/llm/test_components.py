@@ -9,7 +9,7 @@ def test_components_match_a_walk_over_all_links(spark):
     links = {(i, i + 1) for i in range(100, 160)} | {(500, i) for i in range(501, 560)}
     links |= {(rng.randint(1000, 1200), rng.randint(1000, 1200)) for _ in range(120)}
     df = spark.createDataFrame([*links, *links, (7, 7), (None, 3)], "a long, b long")
-    nodes = {n for pair in links for n in pair} | {7}
+    nodes = {n for a, b in links if a != b for n in (a, b)}
     want = groups(nodes, lambda a, b: (a, b) in links or (b, a) in links)
     assert {r.node: r.component for r in connected_components(df).collect()} == want
 

@@ -9,32 +9,29 @@ from tripmart.llm.tables import saved, spread_for_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Rows (node, component) for every node that a link (a, b) names.
+    """Rows (node, component) for every node linked to another one by links (a, b).
 
     component is the smallest node id reachable. Alternates two steps until
     nothing changes: every node hangs its larger neighbours on its smallest
     neighbour, then every node hangs itself and its smaller neighbours on the
     smallest of them. Links keep their number or fewer, and rounds grow with the
-    logarithm of the longest chain. Self-links are kept as single nodes; links
-    with a null end are ignored.
+    logarithm of the longest chain. Links with a null end or two equal ends are
+    ignored.
     """
-    links = links.select("a", "b").where("a is not null and b is not null")
-    nodes = saved(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "nodes")
-    pairs = saved(_downhill(links), "links")
+    pairs = saved(_downhill(links.select("a", "b")).distinct(), "links")
     state = _state(pairs)
-    while True:
-        pairs = saved(_small_star(_large_star(pairs)), "links")
+    while state[0]:
+        pairs = saved(_small_star(_large_star(pairs)).distinct(), "links")
         before, state = state, _state(pairs)
         if state == before:
             break
-    return (nodes.join(pairs, nodes.node == pairs.a, "left")
-            .select("node", F.coalesce("b", "node").alias("component")))
+    roots = pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
 def _downhill(links: DataFrame) -> DataFrame:
-    """Distinct links from the larger node a to the smaller node b."""
-    return (links.where("a != b")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    """Links from the larger node a to the smaller node b."""
+    return links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -121,22 +122,33 @@ def _compare(matches: DataFrame, max_bits: int) -> DataFrame:
     as_probe = (dealt.withColumn("row", F.explode(every))
                 .select("entry", "row", own.alias("column"), "print", F.lit(False).alias("held")))
 
-    def link(group: pd.DataFrame) -> pd.DataFrame:
-        held = group["print"][group["held"]].to_numpy()
-        probes = group["print"][~group["held"]].to_numpy()
-        return pd.DataFrame(spanning_links(held, probes, max_bits), columns=["a", "b"])
+    cell = ["entry", "row", "column"]
 
-    return (as_held.unionByName(as_probe).groupBy("entry", "row", "column")
-            .applyInPandas(link, "a long, b long").distinct())
+    def link(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None  # the rows of the last cell seen, which the next part may go on with
+        for part in itertools.chain(parts, [None]):
+            rows = part if rest is None else rest if part is None else pd.concat([rest, part])
+            if rows is None:
+                return
+            keys = rows[cell].to_numpy()
+            starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)]) if len(rows) else np.empty(0, int)
+            whole = len(rows) if part is None else starts[-1] if len(starts) else 0
+            prints, held = rows["print"].to_numpy(), rows["held"].to_numpy()
+            links = [np.empty((0, 2), dtype=np.int64)]
+            for a, b in itertools.pairwise([*starts[starts < whole], whole]):
+                links.append(spanning_links(prints[a:b][held[a:b]], prints[a:b][~held[a:b]], max_bits))
+            rest = rows.iloc[whole:]
+            yield pd.DataFrame(np.concatenate(links), columns=["a", "b"])
+
+    return (as_held.unionByName(as_probe).repartition(*cell).sortWithinPartitions(*cell)
+            .mapInPandas(link, "a long, b long"))
 
 
 def spanning_links(held: np.ndarray, probes: np.ndarray, max_bits: int) -> np.ndarray:
     """Pairs (print, smallest print of its group) over links between held and probes."""
     if not len(held) or not len(probes):
         return np.empty((0, 2), dtype=np.int64)
-    close = np.empty((len(held), len(probes)), dtype=bool)
-    for i, value in enumerate(held):
-        close[i] = np.bitwise_count((probes ^ value).view(np.uint64)) <= max_bits
+    close = np.bitwise_count((held[:, None] ^ probes[None, :]).view(np.uint64)) <= max_bits
     none = np.iinfo(np.int64).max
     of_held, of_probes = held.copy(), probes.copy()
     while True:
