@@ -1,18 +1,12 @@
 from pyspark.sql import functions as F
 
-from tripmart.workspace import checkpoint_root, materialize, spread, under_parallel
+from tripmart.workspace import by_day, checkpoint_root, materialize
 
 
-def test_spread_only_touches_under_parallel_frames(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(1000).coalesce(1)
-    assert under_parallel(narrow)
-    spread_out = spread(narrow, "id")
-    assert spread_out.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert not under_parallel(wide)
-    assert spread(wide, "id") is wide
+def test_a_write_by_day_leaves_one_file_for_a_small_day(spark, tmp_path):
+    rows = spark.range(0, 6000, numPartitions=24).select((F.col("id") % 30).alias("pickup_date"), "id")
+    by_day(rows).write.partitionBy("pickup_date").parquet(f"{tmp_path}/out")
+    assert len(list(tmp_path.glob("out/*/part-*"))) == 30
 
 
 def test_materialize_cuts_lineage_and_keeps_rows(spark):

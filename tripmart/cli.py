@@ -20,12 +20,11 @@ if __package__ in (None, ""):
 
 from pyspark.sql import SparkSession
 
-from tripmart.operators.cleaning import cast_trips
 from tripmart.plans.warehouse import (
-    audited_late_refresh, build_warehouse, late_delivery_refresh, open_warehouse, read_raw_table,
-    refresh_days,
+    audited_late_refresh, build_warehouse, late_delivery_refresh, open_warehouse,
+    refresh_days_from_landing,
 )
-from tripmart.sources.landing import register_raw_table
+from tripmart.sources.landing import parquet_to_csv, register_raw_table
 from tripmart.sources.tables import export_csv
 
 
@@ -53,6 +52,9 @@ def _parser() -> argparse.ArgumentParser:
     late.add_argument("--landed-after", required=True, help="yyyy-mm-ddThh:mm:ss, UTC")
     late.add_argument("--audit-out", default=None,
                       help="also write, per refreshed day, zone-day rows and trips before and after (CSV)")
+    convert = sub.add_parser("convert", help="convert published Parquet trips into a CSV landing folder")
+    convert.add_argument("--trips", required=True, help="Parquet file or folder")
+    convert.add_argument("--landing", required=True, help="folder to write; its files are replaced")
     export = sub.add_parser("export", help="export the summary as CSV with a header")
     common(export, landing=False)
     export.add_argument("--out", required=True)
@@ -67,12 +69,14 @@ def main(argv=None, spark: SparkSession | None = None) -> int:
         build_warehouse(spark, args.landing, args.database, args.location, args.profile,
                         args.salt_buckets, args.raw_by_day)
         return 0
+    if args.command == "convert":
+        parquet_to_csv(spark, args.trips, args.landing)
+        return 0
     wh = open_warehouse(spark, args.database, args.location)
     if args.command == "refresh":
         register_raw_table(spark, wh.raw, args.landing)
         days = [dt.date.fromisoformat(d.strip()) for d in args.days.split(",") if d.strip()]
-        refresh_days(spark, wh, cast_trips(read_raw_table(spark, wh.raw, with_source_file=False)), days,
-                     args.profile)
+        refresh_days_from_landing(spark, wh, days, args.profile)
     elif args.command == "late":
         register_raw_table(spark, wh.raw, args.landing)
         landed_after = dt.datetime.fromisoformat(args.landed_after)

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -23,7 +25,7 @@ def pickup_hour(ts) -> Column:
 
 def weekday_name(ts) -> Column:
     """'Sunday' .. 'Saturday'."""
-    return F.date_format(_col(ts), "EEEE")
+    return F.element_at(F.array(*map(F.lit, WEEKDAYS)), F.dayofweek(_col(ts)))
 
 
 def weekday_number(ts) -> Column:

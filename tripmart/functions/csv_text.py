@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: a quoted run (which may hold commas) or a run without commas or quotes,
-# each preceded by the start of the line or by the comma that ends the last field.
-_FIELD = r'(?:^|,)("[^"]*"|[^,"]*)'
+# A comma, then one field: a quoted run, in which a doubled quote stands for one
+# quote and commas don't split, or a run without commas. With a comma put before
+# the line, every field has its own and no match is empty.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def strip_line_end(line) -> Column:
@@ -22,5 +23,6 @@ def strip_line_end(line) -> Column:
 
 def csv_fields(line) -> Column:
     """ARRAY<STRING> of the line's fields, quotes removed; an empty field is ''."""
-    raw = F.regexp_extract_all(strip_line_end(line), F.lit(_FIELD), 1)
-    return F.transform(raw, lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), strip_line_end(line)), F.lit(_FIELD), 1)
+    return F.transform(raw, lambda f: F.when(f.rlike('(?s)^".*"$'), F.replace(
+        F.regexp_replace(f, '(?s)^"(.*)"$', "$1"), F.lit('""'), F.lit('"'))).otherwise(f))

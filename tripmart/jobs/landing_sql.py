@@ -15,7 +15,7 @@ TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # file_name, line_no and the list of fields of every data line.
 DATA_LINE_FIELDS_SQL = """
 SELECT file_name, line_no,
-       list_transform(regexp_extract_all(l, '(?:^|,)("[^"]*"|[^,"]*)', 1),
+       list_transform(regexp_extract_all(',' || l, ',("(?:[^"]|"")*"|[^,]*)', 1),
                       lambda x: regexp_replace(x, '^"(.*)"$', '\\1')) AS fs
 FROM (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS l FROM landing_lines) d
 WHERE line_no > 1 AND trim(l) <> ''

@@ -13,7 +13,7 @@ from tripmart.operators import landing_checks, quality
 from tripmart.operators.cleaning import build_detail
 from tripmart.schemas import RAW_TYPES, TRIP_COLUMNS
 from tripmart.sources.tables import use_database
-from tripmart.workspace import materialize, new_database_name, new_run_folder, spread
+from tripmart.workspace import materialize, new_database_name, new_run_folder
 
 
 def _strict(c):
@@ -213,7 +213,9 @@ def sampled_zone_skew(spark: SparkSession, folder: str, fraction: float = 0.1) -
 def landing_line_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Status of every delivered data line; bad lines go to a quarantine table."""
     lines = landing_lines(spark, folder)
-    checked = materialize(landing_checks.line_status(spread(lines)))
+    status = landing_checks.line_status(lines)
+    # Only bad lines are needed again as text.
+    checked = materialize(status.withColumn("line", F.when(F.col("status") != "ok", F.col("line"))))
     location = new_run_folder(spark, "quality")
     database = use_database(spark, new_database_name("quality"), f"{location}/_database")
     (checked.where(F.col("status") != "ok")
@@ -235,7 +237,7 @@ def landing_file_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Bad delivered lines per file and reason, with their share of the file's data lines."""
-    return landing_checks.quarantine_summary(spread(landing_lines(spark, folder)))
+    return landing_checks.quarantine_summary(landing_lines(spark, folder))
 
 
 def detail_partition_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tripmart.jobs.sql import (
     BASIC_DETAIL_SQL, STRICT_DETAIL_SQL, SUMMARY_SQL, ZONE_DAY_SQL, zone_day_sql,
 )
 from tripmart.operators import aggregation, cleaning
-from tripmart.operators.aggregation import partial_aggregate, zone_day_stats
+from tripmart.operators.aggregation import partial_aggregate, total, zone_day_stats
 from tripmart.operators.cleaning import add_time_dimensions, build_detail, clean_trips
 from tripmart.schemas import TRIP_COLUMNS
 
@@ -110,7 +110,7 @@ def salted_partials(spark: SparkSession, folder: str, buckets: int = 10) -> Data
              "total_amount": "total"}
     return parts.select(
         "pulocationid", "pickup_date", "bucket", "partial_count",
-        *[F.col(f"partial_{c}_sum").cast("double").alias(f"partial_{s}_sum") for c, s in short.items()],
+        *[total(F.col(f"partial_{c}_exact"), F.col(f"partial_{c}_rest")).alias(f"partial_{s}_sum") for c, s in short.items()],
         F.col("partial_tip_amount_count").alias("partial_tip_count"))
 
 

@@ -7,11 +7,11 @@ rows      sum of the non-NULL values / all rows of the group (the stored table);
           a NULL tip lowers the mean tip
 non_null  sum of the non-NULL values / number of non-NULL values (plain AVG)
 
-Either can be computed in one stage or in two stages over salted keys. Money and
-distance are summed exactly as DECIMAL(18, scale) and turned back into DOUBLE, so
-the result does not depend on the order in which rows meet in a shuffle: plain
-and salted runs, and re-runs, give identical values. With scale=None plain
-DOUBLE sums are used instead.
+Either can be computed in one stage or in two stages over salted keys. Values
+with up to eight decimals are summed exactly, so the result does not depend on
+the order in which rows meet in a shuffle: plain and salted runs, and re-runs,
+give identical values. Any other value (finer, larger, infinite or NaN) joins a
+DOUBLE sum beside the exact one, so that none is lost or rounded away.
 
 Spark already aggregates partially before the shuffle, which absorbs skew of a
 hot zone for counts and sums; salting is an opt-in second layer of spreading.
@@ -32,17 +32,27 @@ ZONE_DAY_MEASURES = {
     "total_amount_sum": ("total_amount", "sum"),
 }
 AVERAGING = ("rows", "non_null")
-DEFAULT_SCALE = 2
+EXACT = "decimal(28,8)"
 
 
-def exact_value(c, scale: int | None = DEFAULT_SCALE) -> Column:
-    """The value as DECIMAL(18, scale) for an order-independent sum (NULL if unreadable)."""
-    c = F.col(c) if isinstance(c, str) else c
-    return c if scale is None else c.try_cast(f"decimal(18,{scale})")
+def exact_parts(c) -> tuple[Column, Column]:
+    """Two aggregates: the exact sum of the values EXACT can hold, and the DOUBLE sum of the rest."""
+    value = (F.col(c) if isinstance(c, str) else c).cast("double")
+    exact = value.try_cast(EXACT)
+    # A product of doubles may be off its decimal value in the last digits.
+    fits = F.coalesce(F.abs(exact.cast("double") - value) <= F.abs(value) * 1e-12, F.lit(False))
+    return F.sum(F.when(fits, exact)), F.sum(F.when(~fits, value))
 
 
-def _as_double(c: Column) -> Column:
-    return c.cast("double")
+def total(exact: Column, rest: Column) -> Column:
+    """Both sums as one DOUBLE; NULL only if both are."""
+    exact = exact.cast("double")
+    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
+
+
+def exact_sum(c) -> Column:
+    """Sum of the non-NULL values as DOUBLE, whatever order they come in."""
+    return total(*exact_parts(c))
 
 
 def _measure_inputs(measures) -> list[str]:
@@ -56,18 +66,16 @@ def _measure_inputs(measures) -> list[str]:
 def _finish(sums: dict, counts: dict, rows: Column, measures, avg_over: str) -> list[Column]:
     out = []
     for name, (source, kind) in measures.items():
-        total = _as_double(sums[source])
         if kind == "sum":
-            out.append(total.alias(name))
+            out.append(sums[source].alias(name))
         else:
             divisor = rows if avg_over == "rows" else counts[source]
-            out.append(F.try_divide(total, divisor).alias(name))
+            out.append(F.try_divide(sums[source], divisor).alias(name))
     return out
 
 
 def zone_day_stats(detail: DataFrame, keys=tuple(ZONE_DAY_KEYS), measures=None,
-                   avg_over: str = "rows", salt_buckets: int | None = None,
-                   scale: int | None = DEFAULT_SCALE, salt_by=None) -> DataFrame:
+                   avg_over: str = "rows", salt_buckets: int | None = None, salt_by=None) -> DataFrame:
     """Aggregate per key: trip_count and the measures, columns in zone-day order.
 
     salt_buckets=None aggregates in one stage; an integer spreads every key over
@@ -80,12 +88,12 @@ def zone_day_stats(detail: DataFrame, keys=tuple(ZONE_DAY_KEYS), measures=None,
     keys = list(keys)
     if salt_buckets:
         salted = add_salt(detail, salt_buckets, by=salt_by or _default_salt_by(detail, measures))
-        partials = partial_aggregate(salted, keys, _measure_inputs(measures), "salt", scale)
+        partials = partial_aggregate(salted, keys, _measure_inputs(measures), "salt")
         result = merge_partials(partials, keys, measures, avg_over)
     else:
         inputs = _measure_inputs(measures)
         rows = F.count(F.lit(1))
-        sums = {c: F.sum(exact_value(c, scale)) for c in inputs}
+        sums = {c: exact_sum(c) for c in inputs}
         counts = {c: F.count(c) for c in inputs}
         result = detail.groupBy(*keys).agg(
             rows.alias("trip_count"), *_finish(sums, counts, rows, measures, avg_over))
@@ -123,8 +131,7 @@ def add_salt(df: DataFrame, buckets: int, by, name: str = "salt",
 
 
 def zone_day_stats_hot_salted(detail: DataFrame, hot_zones, buckets: int = 10,
-                              keys=tuple(ZONE_DAY_KEYS), avg_over: str = "rows",
-                              scale: int | None = DEFAULT_SCALE) -> DataFrame:
+                              keys=tuple(ZONE_DAY_KEYS), avg_over: str = "rows") -> DataFrame:
     """Two-stage zone-day aggregate that spreads only the given hot zones.
 
     Rows of other zones keep one bucket, so the first stage already produces
@@ -134,17 +141,17 @@ def zone_day_stats_hot_salted(detail: DataFrame, hot_zones, buckets: int = 10,
     keys = list(keys)
     salted = add_salt(detail, buckets, _default_salt_by(detail, measures), key=keys[0],
                       only=list(hot_zones))
-    partials = partial_aggregate(salted, keys, _measure_inputs(measures), "salt", scale)
+    partials = partial_aggregate(salted, keys, _measure_inputs(measures), "salt")
     return _zone_day_order(merge_partials(partials, keys, measures, avg_over), keys, measures)
 
 
-def partial_aggregate(df: DataFrame, keys, columns, salt_col: str,
-                      scale: int | None = DEFAULT_SCALE) -> DataFrame:
-    """First stage: per key and bucket, the row count and, per column, the exact
-    sum of non-NULL values (partial_<col>_sum) and their number (partial_<col>_count)."""
+def partial_aggregate(df: DataFrame, keys, columns, salt_col: str) -> DataFrame:
+    """First stage: per key and bucket, the row count and, per column, the sums of
+    non-NULL values (partial_<col>_exact and partial_<col>_rest, see exact_parts)
+    and their number (partial_<col>_count)."""
     aggs = [F.count(F.lit(1)).alias("partial_count")]
     for c in columns:
-        aggs.append(F.sum(exact_value(c, scale)).alias(f"partial_{c}_sum"))
+        aggs += [part.alias(f"partial_{c}_{name}") for name, part in zip(("exact", "rest"), exact_parts(c), strict=True)]
         aggs.append(F.count(c).alias(f"partial_{c}_count"))
     return df.groupBy(*keys, salt_col).agg(*aggs)
 
@@ -154,7 +161,7 @@ def merge_partials(partials: DataFrame, keys, measures=None, avg_over: str = "ro
     measures = measures or ZONE_DAY_MEASURES
     inputs = _measure_inputs(measures)
     rows = F.sum("partial_count")
-    sums = {c: F.sum(f"partial_{c}_sum") for c in inputs}
+    sums = {c: total(F.sum(f"partial_{c}_exact"), F.sum(f"partial_{c}_rest")) for c in inputs}
     counts = {c: F.sum(f"partial_{c}_count") for c in inputs}
     return partials.groupBy(*keys).agg(
         rows.alias("trip_count"), *_finish(sums, counts, rows, measures, avg_over))

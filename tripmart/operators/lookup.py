@@ -1,8 +1,7 @@
 """Joining small lookup tables (zone names) onto large frames.
 
-A lookup side is broadcast only after its size has been checked: its row count
-must stay under a bound, and its key must be unique so no row is multiplied.
-Above the bound Spark plans an ordinary shuffle join instead.
+The lookup's key must be unique, so that no row is multiplied. Spark broadcasts
+the lookup when its size in bytes allows it, and plans a shuffle join otherwise.
 """
 
 from __future__ import annotations
@@ -10,17 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
 
-
-def checked_lookup(lookup: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The lookup frame, hinted for broadcast when it is proven small; raises on repeated keys."""
-    stats = lookup.agg(F.count(F.lit(1)).alias("n"),
-                       F.count_distinct(key).alias("keys"),
-                       F.count(key).alias("non_null")).first()
+def checked_lookup(lookup: DataFrame, key: str) -> DataFrame:
+    """The lookup frame; raises on repeated keys."""
+    stats = lookup.agg(F.count_distinct(key).alias("keys"), F.count(key).alias("non_null")).first()
     if stats["keys"] != stats["non_null"]:
         raise ValueError(f"lookup key {key} is not unique")
-    return F.broadcast(lookup) if stats["n"] <= max_rows else lookup
+    return lookup
 
 
 def with_zone_names(df: DataFrame, zones: DataFrame, on: str = "pulocationid",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.aggregation import DEFAULT_SCALE, exact_value
+from tripmart.operators.aggregation import exact_sum
 from tripmart.operators.lookup import with_zone_names
 
 
@@ -47,11 +47,11 @@ def daily_trend(summary: DataFrame) -> DataFrame:
             .orderBy("pickup_date"))
 
 
-def daily_revenue(summary: DataFrame, scale: int | None = DEFAULT_SCALE) -> DataFrame:
+def daily_revenue(summary: DataFrame) -> DataFrame:
     """Trips and total amount charged per pickup day."""
     return summary.groupBy("pickup_date").agg(
         F.sum("trip_count").cast("bigint").alias("trip_count"),
-        F.sum(exact_value("total_amount_sum", scale)).cast("double").alias("total_amount_sum"))
+        exact_sum("total_amount_sum").alias("total_amount_sum"))
 
 
 def weekend_split(summary: DataFrame) -> DataFrame:
@@ -63,21 +63,21 @@ def weekend_split(summary: DataFrame) -> DataFrame:
             .withColumn("avg_daily_trips", F.try_divide(F.col("trips").cast("double"), F.col("days"))))
 
 
-def _weighted_mean(avg_col: str, scale: int | None) -> F.Column:
+def _weighted_mean(avg_col: str) -> F.Column:
     # Over days whose mean is known: sum(mean * trips) / sum(trips), with the
     # products turned back into exact amounts before they are added.
     known = F.col(avg_col).isNotNull()
-    weighted = F.sum(F.when(known, exact_value(F.col(avg_col) * F.col("trip_count"), scale)))
+    weighted = exact_sum(F.when(known, F.col(avg_col) * F.col("trip_count")))
     trips = F.sum(F.when(known, F.col("trip_count")))
-    return F.try_divide(weighted.cast("double"), trips)
+    return F.try_divide(weighted, trips)
 
 
-def zone_fare_tip(summary: DataFrame, scale: int | None = DEFAULT_SCALE) -> DataFrame:
+def zone_fare_tip(summary: DataFrame) -> DataFrame:
     """Per zone: trips and trip-weighted mean fare and tip (the scatter-plot points)."""
     return summary.groupBy("pulocationid").agg(
         F.sum("trip_count").cast("bigint").alias("trip_count"),
-        _weighted_mean("avg_fare_amount", scale).alias("avg_fare_amount"),
-        _weighted_mean("avg_tip_amount", scale).alias("avg_tip_amount"))
+        _weighted_mean("avg_fare_amount").alias("avg_fare_amount"),
+        _weighted_mean("avg_tip_amount").alias("avg_tip_amount"))
 
 
 def fare_tip_correlation(points: DataFrame, digits: int = 6) -> DataFrame:
@@ -136,15 +136,15 @@ def zone_lookup(summary: DataFrame, zones: DataFrame) -> DataFrame:
     return with_zone_names(summary, zones)
 
 
-def weekday_hour_profile(detail: DataFrame, scale: int | None = DEFAULT_SCALE) -> DataFrame:
+def weekday_hour_profile(detail: DataFrame) -> DataFrame:
     """Trips and mean fare per weekday and pickup hour."""
     return detail.groupBy("pickup_weekday", "pickup_hour").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.try_divide(F.sum(exact_value("fare_amount", scale)).cast("double"),
+        F.try_divide(exact_sum("fare_amount"),
                      F.count("fare_amount")).alias("avg_fare_amount"))
 
 
-def payment_mix_by_zone(detail: DataFrame, scale: int | None = DEFAULT_SCALE) -> DataFrame:
+def payment_mix_by_zone(detail: DataFrame) -> DataFrame:
     """Per pickup zone and payment type: trips, fare and tip totals, the zone's
     share of trips paid that way, and tips as a share of fares.
 
@@ -153,8 +153,8 @@ def payment_mix_by_zone(detail: DataFrame, scale: int | None = DEFAULT_SCALE) ->
     """
     per_type = detail.groupBy("pulocationid", "payment_type").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum(exact_value("fare_amount", scale)).alias("_fare"),
-        F.sum(exact_value("tip_amount", scale)).alias("_tip"))
+        exact_sum("fare_amount").alias("_fare"),
+        exact_sum("tip_amount").alias("_tip"))
     # Each window partition holds one zone's few payment types.
     zone_trips = F.sum("trips").over(Window.partitionBy("pulocationid")).alias("_zone_trips")
     return per_type.select("*", zone_trips).select(

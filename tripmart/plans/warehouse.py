@@ -33,9 +33,9 @@ from tripmart.schemas import (
 from tripmart.sources.landing import read_raw_csv, read_raw_table, register_raw_table
 from tripmart.sources.tables import (
     clear_partitions, create_partitioned_table, create_text_table, overwrite_partitions,
-    overwrite_text_table, row_count, use_database,
+    folder_exists, overwrite_text_table, row_count, use_database,
 )
-from tripmart.workspace import materialize, new_run_folder, spread
+from tripmart.workspace import by_day, materialize, new_run_folder
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +72,10 @@ class Warehouse:
 
 
 def open_warehouse(spark: SparkSession, database: str, location: str) -> Warehouse:
-    """Create the database and the detail, zone-day and summary tables if missing."""
+    """Create the database and the detail, zone-day and summary tables if missing.
+
+    A raw_days copy that an earlier process left at the location is used again.
+    """
     wh = Warehouse(database, location.rstrip("/"))
     use_database(spark, database, f"{wh.location}/_database")
     create_partitioned_table(spark, wh.detail, DETAIL_SCHEMA, location=f"{wh.location}/detail",
@@ -81,15 +84,22 @@ def open_warehouse(spark: SparkSession, database: str, location: str) -> Warehou
                              location=f"{wh.location}/zone_day",
                              comment="Trips, mean fare, tip and distance, and revenue per pickup zone and day")
     create_text_table(spark, wh.summary, SUMMARY_SCHEMA, location=f"{wh.location}/summary")
+    if folder_exists(spark, f"{wh.location}/raw_days"):
+        _register_raw_days(spark, wh)
     return wh
 
 
+def _register_raw_days(spark: SparkSession, wh: Warehouse) -> None:
+    create_partitioned_table(spark, wh.raw_days, RAW_DAYS_SCHEMA, fmt="parquet",
+                             location=f"{wh.location}/raw_days",
+                             comment="Typed raw trips with their delivered file, by pickup day")
+
+
 def load_detail(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame,
                 profile: str = "strict") -> int:
     """Clean raw trips into the detail table (days present are replaced); returns
     the row count of the whole table after the write, the job's load check."""
-    detail = spread(build_detail(raw_typed, profile), "pickup_date", PICKUP_TS)
-    overwrite_partitions(detail, wh.detail)
+    overwrite_partitions(by_day(build_detail(raw_typed, profile)), wh.detail)
     count = row_count(spark, wh.detail).first()["row_count"]
     log.info("detail table %s holds %d rows", wh.detail, count)
     return count
@@ -137,10 +147,8 @@ def build_warehouse(spark: SparkSession, landing_path: str, database: str, locat
     wh = open_warehouse(spark, database, location)
     register_raw_table(spark, wh.raw, landing_path)
     if raw_by_day:
-        create_partitioned_table(spark, wh.raw_days, RAW_DAYS_SCHEMA, fmt="parquet",
-                                 location=f"{wh.location}/raw_days",
-                                 comment="Typed raw trips with their delivered file, by pickup day")
-        store_raw_days(cast_trips(read_raw_table(spark, wh.raw)), wh)
+        _register_raw_days(spark, wh)
+        store_raw_days(cast_trips(read_raw_table(spark, wh.raw, source="file_path")), wh)
         raw = spark.table(wh.raw_days).select(*TRIP_COLUMNS)
     else:
         raw = cast_trips(read_raw_table(spark, wh.raw, with_source_file=False))
@@ -157,7 +165,7 @@ def with_pickup_day(raw_typed: DataFrame) -> DataFrame:
 
 def store_raw_days(raw_typed: DataFrame, wh: Warehouse) -> None:
     """Replace the days present in the typed raw rows in the raw_days copy."""
-    overwrite_partitions(spread(with_pickup_day(raw_typed), "pickup_date", PICKUP_TS), wh.raw_days)
+    overwrite_partitions(by_day(with_pickup_day(raw_typed)), wh.raw_days)
 
 
 def _day_filter(days: list[dt.date]):
@@ -193,6 +201,16 @@ def refresh_days(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame, days,
     return publish_summary(spark, wh)
 
 
+def refresh_days_from_landing(spark: SparkSession, wh: Warehouse, days, profile: str = "strict") -> DataFrame:
+    """Recompute the given pickup days from the landing files, and in the raw_days copy if there is one."""
+    days = _as_dates(days)
+    if not days or not spark.catalog.tableExists(wh.raw_days):
+        return refresh_days(spark, wh, cast_trips(read_raw_table(spark, wh.raw, with_source_file=False)), days, profile)
+    raw = cast_trips(read_raw_table(spark, wh.raw, source="file_path")).where(_day_filter(days))
+    apply_late_rows(spark, wh, days, materialize(with_pickup_day(raw)), profile)
+    return spark.table(wh.summary)
+
+
 def _as_dates(days) -> list[dt.date]:
     return sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in days})
 
@@ -201,7 +219,7 @@ def replace_days(spark: SparkSession, wh: Warehouse, fresh: DataFrame, emptied=(
                  salt_buckets: int | None = None) -> None:
     """Write the days present in the new detail rows to detail and zone_day, and
     empty the given days that no longer have rows."""
-    overwrite_partitions(fresh, wh.detail)
+    overwrite_partitions(by_day(fresh), wh.detail)
     overwrite_partitions(one_file_per_day(zone_day_stats(fresh, salt_buckets=salt_buckets)),
                          wh.zone_day)
     clear_partitions(spark, wh.detail, "pickup_date", emptied)
@@ -265,7 +283,7 @@ def late_days(spark: SparkSession, landing_path: str, landed_after: dt.datetime,
 
 
 def _late_files(spark: SparkSession, landing_path: str, landed_after: dt.datetime) -> DataFrame:
-    return read_raw_csv(spark, landing_path, timeZone="UTC",
+    return read_raw_csv(spark, landing_path, source="file_path", timeZone="UTC",
                         modifiedAfter=landed_after.strftime("%Y-%m-%dT%H:%M:%S"))
 
 
@@ -274,32 +292,37 @@ def late_rows_by_day(spark: SparkSession, wh: Warehouse, landing_path: str,
     """The touched pickup days and their new raw rows, from the raw_days copy.
 
     The files that landed after the given time are read once. In the touched
-    days, their rows replace every row that came from a file of the same name
+    days, their rows replace every row that came from a file of the same path
     (a re-sent file); the touched days are the days of the late rows plus the
     days such a file held before. Besides the late files, only the file and
     day columns of the copy and the touched days of it are read.
     """
-    late = materialize(with_pickup_day(cast_trips(_late_files(spark, landing_path, landed_after))))
-    # One row per late file: as many as the files of a delivery.
-    late_files = late.select("source_file").distinct()
+    delivered = materialize(cast_trips(_late_files(spark, landing_path, landed_after)))
+    late = with_pickup_day(delivered)
+    # A re-sent file without a readable pickup time still replaces its earlier rows.
+    late_files = delivered.select("source_file").distinct()
     copy = spark.table(wh.raw_days)
-    resent = copy.join(F.broadcast(late_files), "source_file", "left_semi")
+    resent = copy.join(late_files, "source_file", "left_semi")
     touched = late.select("pickup_date").union(resent.select("pickup_date")).distinct()
     days = sorted(r[0] for r in touched.collect())
     log.info("late files touch %d pickup days", len(days))
     kept = copy.where(F.col("pickup_date").isin(days)).join(
-        F.broadcast(late_files), "source_file", "left_anti")
+        late_files, "source_file", "left_anti")
     return days, materialize(kept.unionByName(late))
 
 
 def apply_late_rows(spark: SparkSession, wh: Warehouse, days, rows: DataFrame,
                     profile: str = "strict") -> DataFrame:
-    """Write the touched days' raw rows to the copy, then refresh those days."""
+    """Refresh the touched days from their raw rows, then write those to the copy.
+
+    The copy comes last: a run that stops before it finds the same days again.
+    """
+    summary = refresh_days(spark, wh, rows.select(*TRIP_COLUMNS), days, profile)
     if days:
-        overwrite_partitions(rows, wh.raw_days)
+        overwrite_partitions(by_day(rows), wh.raw_days)
         present = {r[0] for r in rows.select("pickup_date").distinct().collect()}
         clear_partitions(spark, wh.raw_days, "pickup_date", [d for d in days if d not in present])
-    return refresh_days(spark, wh, rows.select(*TRIP_COLUMNS), days, profile)
+    return summary
 
 
 def backfill_by_day(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame,
@@ -317,8 +340,8 @@ def backfill_by_day(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame,
     after the last step.
     """
     staged_path = new_run_folder(spark, "backfill_raw")
-    (raw_typed.withColumn("_pickup_day", F.to_date(PICKUP_TS))
-     .where(F.col("_pickup_day").isNotNull())
+    (by_day(raw_typed.withColumn("_pickup_day", F.to_date(PICKUP_TS))
+            .where(F.col("_pickup_day").isNotNull()), "_pickup_day")
      .write.mode("overwrite").partitionBy("_pickup_day").parquet(staged_path))
     staged = spark.read.parquet(staged_path)
     kept_rows = build_detail(staged.drop("_pickup_day"), profile)

@@ -20,26 +20,27 @@ from tripmart.schemas import RAW_SCHEMA, RAW_TEXT_SCHEMA, TRIP_COLUMNS
 from tripmart.sources.tables import _quote, _sql_text
 
 
-def csv_options(sep: str = ",", quote: str = '"', escape: str = "\\") -> dict:
+def csv_options(sep: str = ",", quote: str = '"', escape: str = '"') -> dict:
     return {"header": "true", "sep": sep, "quote": quote, "escape": escape,
             "mode": "PERMISSIVE", "multiLine": "false", "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false", "nullValue": "", "enforceSchema": "true"}
 
 
 def read_raw_csv(spark: SparkSession, path: str, sep: str = ",", quote: str = '"',
-                 escape: str = "\\", **reader_options) -> DataFrame:
-    """The 20 trip columns as text plus source_file, the file name without folder.
+                 escape: str = '"', source: str = "file_name", **reader_options) -> DataFrame:
+    """The 20 trip columns as text plus source_file: by default the file name
+    without folder, or with source="file_path" the whole path.
 
     Extra reader options (for instance modifiedAfter/modifiedBefore with
     timeZone) restrict which files are read.
     """
     options = dict(csv_options(sep, quote, escape), **reader_options)
     df = spark.read.schema(RAW_TEXT_SCHEMA).options(**options).csv(path)
-    return df.select(*TRIP_COLUMNS, F.col("_metadata.file_name").alias("source_file"))
+    return df.select(*TRIP_COLUMNS, F.col(f"_metadata.{source}").alias("source_file"))
 
 
 def register_raw_table(spark: SparkSession, name: str, path: str, sep: str = ",",
-                       quote: str = '"', escape: str = "\\",
+                       quote: str = '"', escape: str = '"',
                        comment: str = "Raw yellow-taxi trips as delivered, one row per CSV data line") -> str:
     """Register the landing folder as an external text table; idempotent.
 
@@ -54,33 +55,36 @@ def register_raw_table(spark: SparkSession, name: str, path: str, sep: str = ","
     return name
 
 
-def read_raw_table(spark: SparkSession, name: str, with_source_file: bool = True) -> DataFrame:
+def read_raw_table(spark: SparkSession, name: str, with_source_file: bool = True,
+                   source: str = "file_name") -> DataFrame:
     """Scan the raw table, by default with the file each row came from."""
     spark.catalog.refreshTable(name)
     df = spark.table(name)
     if not with_source_file:
         return df.select(*TRIP_COLUMNS)
-    return df.select(*TRIP_COLUMNS, F.col("_metadata.file_name").alias("source_file"))
+    return df.select(*TRIP_COLUMNS, F.col(f"_metadata.{source}").alias("source_file"))
+
+
+#: How empty text reads back, as opposed to NULL, before it becomes '' again.
+_EMPTY = "\x00"
+_EXACT_TEXT = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "nullValue": "", "escape": '"',
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def parquet_to_csv(spark: SparkSession, src, dst: str) -> str:
     """Write trip records (a Parquet path or a DataFrame) as a CSV landing folder.
 
-    Each file starts with a header line; NULL is an empty field; times are
-    yyyy-MM-dd HH:mm:ss without zone; numbers are written so they read back to
-    the same value (NaN as NaN).
+    Each file starts with a header line; NULL is an empty field and empty text a
+    pair of quotes; times are yyyy-MM-dd HH:mm:ss without zone; text keeps its
+    blanks, and numbers read back to the same value (NaN as NaN).
     """
     df = spark.read.parquet(src) if isinstance(src, str) else src
-    (df.select(*TRIP_COLUMNS).write.mode("overwrite")
-       .option("header", True)
-       .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-       .option("nullValue", "")
-       .csv(dst))
+    df.select(*TRIP_COLUMNS).write.mode("overwrite").options(**_EXACT_TEXT, emptyValue='""').csv(dst)
     return dst
 
 
 def read_typed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder written by parquet_to_csv back with the raw trip types."""
-    return (spark.read.schema(RAW_SCHEMA).option("header", True)
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-            .option("mode", "PERMISSIVE").csv(path))
+    df = spark.read.schema(RAW_SCHEMA).options(**_EXACT_TEXT, emptyValue=_EMPTY, mode="PERMISSIVE").csv(path)
+    return df.withColumns({name: F.when(F.col(name) == _EMPTY, "").otherwise(F.col(name))
+                           for name, kind in df.dtypes if kind == "string"})

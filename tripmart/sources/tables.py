@@ -65,6 +65,12 @@ def create_partitioned_table(spark: SparkSession, name: str, schema: StructType,
     return name
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """True if the folder exists in the file system its path names."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop)
+
+
 def _recover_partitions(spark: SparkSession, name: str) -> None:
     # Register partition folders an earlier run left at the location; a new
     # location has no folder yet, which is fine.

@@ -2,23 +2,22 @@
 
 Everything lives under the session's checkpoint folder (spark.checkpoint.dir),
 which a cluster points at shared storage. Only when the session has none, as in
-a local test session, a fresh local folder is made and set.
+a local test session, a new folder under the warehouse folder is set.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new local folder only if unset."""
+    """The session's checkpoint folder, set to a new one in the warehouse folder only if unset."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="run-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints-{uuid.uuid4().hex[:12]}"
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
     elif not sc.getCheckpointDir():
@@ -46,25 +45,10 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def under_parallel(df) -> bool:
-    """True when df would run in fewer tasks than the cluster has cores.
+def by_day(df, column: str = "pickup_date"):
+    """df gathered by day before a partitioned write.
 
-    Happens with a small input stored as one file or row group; a large input
-    is split into many more tasks than cores and never takes this path.
+    Small days end up in one file each, whatever the number of tasks; a large
+    day is split over several tasks.
     """
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(df, *order):
-    """df spread over all cores when it is under-parallel, else unchanged.
-
-    With order columns the rows are range-partitioned on them (balanced tasks
-    holding contiguous ranges, so a date-partitioned write makes few files per
-    date even for a hot date); without, they are dealt round-robin.
-    """
-    if not under_parallel(df):
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if order:
-        return df.repartitionByRange(parallelism, *order)
-    return df.repartition(parallelism)
+    return df.hint("rebalance", column)
