@@ -15,10 +15,10 @@ SPACE = "▁"
 #: Sharpens piece probabilities: at 0 all segmentations are alike, high values
 #: almost always give the likeliest one.
 ALPHA = 1.0
-#: Lattice edges that a task remembers before it starts over (about 100 MB).
-REMEMBERED_EDGES = 4_000_000
+#: Lattice edges that a task remembers before it starts over (some 150 MB).
+REMEMBERED_EDGES = 1_500_000
 #: Words sampled at a time.
-BATCH_WORDS = 500_000
+BATCH_WORDS = 100_000
 #: A text's own SPACE characters, which must not decode to blanks.
 LITERAL = SPACE + SPACE
 
@@ -49,7 +49,7 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids came from; the first blank is the model's own."""
-        return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.written.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 class Lattices(dict):
