@@ -15,6 +15,10 @@ SIMILARITY = 0.8
 #: BANDS bands of ROWS minima: two lines at the least similarity share a band
 #: with a probability of 0.997.
 BANDS, ROWS = 8, 3
+#: Each minimum orders the shingle hashes anew by flipping the bits of a mask.
+#: Multiples of the golden ratio keep the masks' leading bits far apart, so the
+#: minima fall on different shingles.
+MASKS = [(i * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for i in range(BANDS * ROWS)]
 #: A line of this many words or more is signed by the character runs that span
 #: two neighbouring words: a sixth as many as all its shingles, and rarely met by
 #: chance. Shorter lines, and text without spaces, are signed by all shingles.
@@ -67,7 +71,7 @@ def similar_lines(texts: DataFrame, distinct: DataFrame, similarity: float = SIM
     pairs = saved(candidate_pairs(signatures(texts), distinct), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     held = (texts.select(F.xxhash64("text").alias("line"), "text")
-            .join(wanted, "line", "left_semi").dropDuplicates(["line"])
+            .join(wanted, "line", "left_semi").distinct()
             .select("line", F.array_distinct(F.transform(_shingles(F.col("text"), SHINGLE), lambda s: F.xxhash64(s))).alias("held")))
     held = saved(held, "line-shingles")
     both = (pairs.join(held.withColumnsRenamed({"line": "a", "held": "of_a"}), "a")
@@ -83,15 +87,17 @@ def signatures(texts: DataFrame) -> DataFrame:
     on either side of the bound still meet.
     """
     words = F.size("words")
-    runs = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1)))
-    every = F.transform(_shingles(F.col("text"), SHINGLE), lambda s: F.xxhash64(s))
-    kinds = F.array(F.when(words <= LONG_WORDS * 5 // 4, F.struct(F.lit(0).alias("kind"), every.alias("held"))),
-                    F.when(words >= LONG_WORDS, F.struct(F.lit(1).alias("kind"), runs.alias("held"))))
+    runs = F.arrays_zip(F.col("words").alias("s"), F.slice("words", F.lit(2), words).alias("next"))
+    every = F.arrays_zip(_shingles(F.col("text"), SHINGLE).alias("s"), F.array().cast("array<string>").alias("next"))
+    held = "array<struct<s:string,next:string>>"
+    kinds = F.array(F.when(words <= LONG_WORDS * 5 // 4, F.struct(F.lit(0).alias("kind"), every.cast(held).alias("held"))),
+                    F.when(words >= LONG_WORDS, F.struct(F.lit(1).alias("kind"), runs.cast(held).alias("held"))))
     shingles = (texts.select("text", F.split("text", " ").alias("words"))
                 .select(F.xxhash64("text").alias("line"), F.explode(kinds).alias("k"))
-                .select("line", F.col("k.kind").alias("kind"), F.explode("k.held").alias("shingle")))
+                .select("line", F.col("k.kind").alias("kind"), F.inline("k.held").alias("s", "next"))
+                .select("line", "kind", F.xxhash64("s", "next").alias("shingle")))
     return shingles.groupBy("line", "kind").agg(
-        *(F.min(F.hash("shingle", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)))
+        *(F.min(F.col("shingle").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(MASKS)))
 
 
 def candidate_pairs(signed: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -104,10 +110,12 @@ def candidate_pairs(signed: DataFrame, distinct: DataFrame) -> DataFrame:
     bands = F.array(*(F.xxhash64("kind", F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
     banded = (signed.join(distinct.select("line", "times"), "line")
               .select("line", "times", F.explode(bands).alias("band")))
+    # One number for frequency, then hash: a number is aggregated without a sort.
+    frequent = F.least("times", F.lit(1 << 20)) * (1 << 42) + F.shiftrightunsigned("line", 22)
     leaders = (banded.groupBy("band").agg(F.min("line").alias("low"), F.max("line").alias("high"),
-                                          F.max(F.struct("times", "line")).alias("common"))
+                                          F.max_by("line", frequent).alias("common"))
                .where("low < high")
-               .select("band", F.array_distinct(F.array("low", "high", "common.line")).alias("leaders")))
+               .select("band", F.array_distinct(F.array("low", "high", "common")).alias("leaders")))
     return (banded.select("band", "line").join(spread_for_join(leaders), "band")
             .select("line", F.explode("leaders").alias("leader")).where("line != leader")
             .select(F.least("line", "leader").alias("a"), F.greatest("line", "leader").alias("b")).distinct())
