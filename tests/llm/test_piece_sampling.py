@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripmart.llm import jobs
-from tripmart.llm.piece_sampling import Lattices, PieceModel, encode_sampled, sample_pieces
+from tripmart.llm.piece_sampling import LITERAL, SPACE, Lattices, PieceModel, encode_sampled, sample_pieces
 
 ODD = ["", " ", "  two  blanks ", "line\nends\n\n", "a▁b ▁▁ c▁", "\t\x00é漢字😀", "x" * 3000, "▁", "\n", "word " * 500, "漢" * 400]
 
@@ -31,6 +31,21 @@ def test_no_piece_spans_a_cut_between_words(model):
     assert not [p for p in model.pieces if "▁" in p.lstrip("▁") or "\n" in p]
 
 
+def test_words_have_the_same_lattice_alone_and_together(model):
+    texts = ["▁other", "", "▁", LITERAL, "a\x00é", "漢字😀", "a" * 40, "\n", "▁international"]
+    alone, together = Lattices(model), Lattices(model)
+    together.learn(set(texts))
+
+    def edges(lattices, word):
+        last, size = lattices[word], len(SPACE if word == LITERAL else word)
+        keys, back, ids = lattices.arrays()
+        low, high = np.searchsorted(keys, [last - size + 1e-12, last + 1 + 1e-12])
+        return sorted(zip((back[low:high] - last).clip(-size - 1).tolist(), ids[low:high].tolist(), strict=True))
+
+    for word in texts:
+        assert edges(alone, word) == edges(together, word)
+
+
 def test_segmentations_are_drawn_by_their_probability(model):
     def all_of(text):
         if not text:

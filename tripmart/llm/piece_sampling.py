@@ -16,7 +16,11 @@ SPACE = "▁"
 #: almost always give the likeliest one.
 ALPHA = 1.0
 #: Lattice edges that a task remembers before it starts over (some 150 MB).
-REMEMBERED_EDGES = 1_500_000
+REMEMBERED_EDGES = 3_000_000
+#: Longest word whose lattice is built together with those of other words.
+SHORT_WORD = 40
+#: Lattice nodes built at a time.
+BATCH_NODES = 100_000
 #: Words sampled at a time.
 BATCH_WORDS = 100_000
 #: A text's own SPACE characters, which must not decode to blanks.
@@ -40,6 +44,7 @@ class PieceModel:
         self.pieces = {model.id_to_piece(i): (i, (rank + 2.0) ** -alpha) for rank, i in enumerate(plain)}
         self.rare = (len(ids) + 2.0) ** -alpha
         self.longest = max(map(len, self.pieces))
+        self.steps, self.step_to, self.node_id, self.node_weight = self._trie()
         self.size = len(ids)
         self.written = [b""] * self.size
         for value, i in self.bytes.items():
@@ -47,6 +52,17 @@ class PieceModel:
         for piece, (i, _) in self.pieces.items():
             self.written[i] = piece.replace(SPACE, " ").encode()
 
+    def _trie(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted (node, next character) keys with the node each leads to, and every node's piece."""
+        nodes = {"": 0}
+        for piece in self.pieces:
+            for end in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:end], len(nodes))
+        steps = np.array([nodes[p[:-1]] << 21 | ord(p[-1]) if p else -1 for p in nodes], np.int64)
+        order = np.argsort(steps)
+        found = [self.pieces.get(p, (0, 0.0)) for p in nodes]
+        return steps[order], order, np.array([i for i, _ in found], np.int32), np.array([w for _, w in found])
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids came from; the first blank is the model's own."""
         return b"".join(map(self.written.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
@@ -70,6 +86,73 @@ class Lattices(dict):
         self.new: tuple[list[float], list[int], list[int]] = ([], [], [])
         self.keys, self.back, self.ids = np.empty(0), np.empty(0, np.int64), np.empty(0, np.int64)
 
+    def learn(self, words: set[str]) -> None:
+        """Builds the lattices of all new words up to SHORT_WORD together; longer ones come one by one."""
+        batch, held = [], 0
+        for word in words:
+            if word not in self and len(word) <= SHORT_WORD:
+                batch.append(word)
+                held += len(word) + 1
+                if held >= BATCH_NODES:
+                    self._build(batch)
+                    batch, held = [], 0
+        if batch:
+            self._build(batch)
+
+    def _build(self, words: list[str]) -> None:
+        """One row per lattice node, one column per length of the piece that ends there."""
+        model, longest = self.model, self.model.longest
+        texts = [SPACE if w == LITERAL else w for w in words]
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+        ends = np.cumsum(sizes)
+        first = ends - sizes
+        codes = np.frombuffer("".join(" " + t for t in texts).encode("utf-32-le"), np.uint32).astype(np.int64)
+        codes[first] = (1 << 21) - 1  # no character: a word's first node
+        weights, ids = np.zeros((len(codes), longest)), np.zeros((len(codes), longest), np.int32)
+
+        starts = np.ones(len(codes), bool)
+        starts[first] = False
+        if LITERAL in words:
+            starts[first[words.index(LITERAL)] + 1] = False  # written as bytes
+        begin = np.flatnonzero(starts)
+        node = np.zeros(len(begin), np.int64)
+        for size in range(longest):
+            inside = begin + size < len(codes)
+            begin, node = begin[inside], node[inside]
+            step = node << 21 | codes[begin + size]
+            at = np.minimum(np.searchsorted(model.steps, step), len(model.steps) - 1)
+            known = model.steps[at] == step
+            begin, node = begin[known], model.step_to[at[known]]
+            weights[begin + size, size] = model.node_weight[node]
+            ids[begin + size, size] = model.node_id[node]
+        rare = weights[:, 0] == 0
+        weights[rare, 0] = model.rare
+        ids[rare, 0] = model.size + codes[rare]
+        weights[first, 0], ids[first, 0] = 1.0, -1
+
+        reached, shares = np.ones(len(codes)), np.ones((len(codes), longest))
+        lengths = np.arange(1, longest + 1)
+        for at in range(1, sizes.max()):
+            starts = first[sizes > at]
+            rows = starts + at
+            back = np.maximum(rows[:, None] - lengths, starts[:, None])
+            up_to = np.cumsum(reached[back] * weights[rows], axis=1)
+            total = up_to[:, -1:]
+            shares[rows] = up_to / total
+            reached[rows] = total[:, 0]
+            small = total[:, 0] < 1e-200  # only ratios matter, and only as far back as a piece reaches
+            if small.any():
+                near = np.union1d(back[small], rows[small])
+                reached[near] *= 1e150
+
+        row, column = np.nonzero(weights)
+        keys = self.nodes + row + np.minimum(shares[row, column], 1.0) * (1 - 1e-9)
+        back = np.where(ids[row, column] < 0, -1, self.nodes + row - column - 1)
+        self.keys, self.back, self.ids = (np.concatenate([old, new]) for old, new in zip(
+            self.arrays(), (keys, back, ids[row, column]), strict=True))
+        self.update(zip(words, (self.nodes + ends - 1).tolist(), strict=True))
+        self.nodes += len(codes)
+
     def __missing__(self, word: str) -> int:
         pieces, longest, first = self.model.pieces, self.model.longest, self.nodes
         keys, back, ids = self.new
@@ -138,13 +221,16 @@ def sample_pieces(texts: list[str], seeds: np.ndarray, lattices: Lattices) -> li
     if len(lattices.ids) > REMEMBERED_EDGES:
         lattices.forget()
     words = [words_of(t) for t in texts]
+    lattices.learn(set().union(*words))
     counts = np.array([len(w) for w in words])
     node = np.fromiter((n for w in words for n in map(lattices.__getitem__, w)), np.int64, counts.sum())
     keys, back, ids = lattices.arrays()
     ordinal = np.arange(len(node)) - np.repeat(np.cumsum(counts) - counts, counts)
     seed = np.repeat(seeds.view(np.uint64), counts) + ordinal.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)
 
-    drawn, at = [], np.arange(len(node))
+    # In node order, neighbouring searches touch neighbouring keys.
+    drawn, at = [], np.argsort(node)
+    node, seed = node[at], seed[at]
     length = np.zeros(len(node), np.int64)
     step = 0
     while len(at):
