@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripmart.llm import jobs
-from tripmart.llm.piece_sampling import LITERAL, SPACE, Lattices, PieceModel, encode_sampled, sample_pieces
+from tripmart.llm.piece_sampling import LITERAL, SPACE, Lattices, PieceModel, decode_pieces, encode_sampled, sample_pieces
 
 ODD = ["", " ", "  two  blanks ", "line\nends\n\n", "a▁b ▁▁ c▁", "\t\x00é漢字😀", "x" * 3000, "▁", "\n", "word " * 500, "漢" * 400]
 
@@ -27,6 +27,14 @@ def test_odd_texts_decode_to_themselves(model):
         assert [model.decode(i) for i in ids] == ODD
 
 
+def test_pieces_in_a_table_decode_to_their_text(documents, tokenizers):
+    path = os.path.join(tokenizers, "piece_bpe_32k.model")
+    df = documents([*enumerate(ODD), (99, None)]).select("text", encode_sampled(F.col("text"), F.col("doc_id"), path).alias("e"))
+    got = df.select("text", "e.lossless", decode_pieces(F.col("e.pieces"), path).alias("decoded")).collect()
+    assert len(got) == len(ODD) + 1
+    assert all(r.lossless and r.decoded == (r.text or "") for r in got)
+
+
 def test_no_piece_spans_a_cut_between_words(model):
     assert not [p for p in model.pieces if "▁" in p.lstrip("▁") or "\n" in p]
 

@@ -38,10 +38,9 @@ def document_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A sampled segmentation of every document, and whether it decodes to its text."""
     model = tokenizer_path("piece_bpe_32k.model")
-    encoded = _table(spark, sf_dir, "documents").select(
-        "doc_id", "text", piece_sampling.encode_sampled(F.col("text"), F.col("doc_id"), model).alias("pieces"))
-    same = piece_sampling.decode_pieces(F.col("pieces"), model) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", same.alias("lossless"))
+    encoded = piece_sampling.encode_sampled(F.col("text"), F.col("doc_id"), model)
+    return (_table(spark, sf_dir, "documents").select("doc_id", encoded.alias("e"))
+            .select("doc_id", F.size("e.pieces").alias("n_pieces"), "e.pieces", "e.lossless"))
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,11 +16,11 @@ SPACE = "▁"
 #: almost always give the likeliest one.
 ALPHA = 1.0
 #: Lattice edges that a task remembers before it starts over (some 150 MB).
-REMEMBERED_EDGES = 3_000_000
+REMEMBERED_EDGES = 2_500_000
 #: Longest word whose lattice is built together with those of other words.
 SHORT_WORD = 40
 #: Lattice nodes built at a time.
-BATCH_NODES = 100_000
+BATCH_NODES = 40_000
 #: Words sampled at a time.
 BATCH_WORDS = 100_000
 #: A text's own SPACE characters, which must not decode to blanks.
@@ -84,7 +84,7 @@ class Lattices(dict):
         self.clear()
         self.nodes = 0
         self.new: tuple[list[float], list[int], list[int]] = ([], [], [])
-        self.keys, self.back, self.ids = np.empty(0), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.keys, self.back, self.ids = np.empty(0), np.empty(0, np.int32), np.empty(0, np.int32)
 
     def learn(self, words: set[str]) -> None:
         """Builds the lattices of all new words up to SHORT_WORD together; longer ones come one by one."""
@@ -147,7 +147,7 @@ class Lattices(dict):
 
         row, column = np.nonzero(weights)
         keys = self.nodes + row + np.minimum(shares[row, column], 1.0) * (1 - 1e-9)
-        back = np.where(ids[row, column] < 0, -1, self.nodes + row - column - 1)
+        back = np.where(ids[row, column] < 0, -1, self.nodes + row - column - 1).astype(np.int32)
         self.keys, self.back, self.ids = (np.concatenate([old, new]) for old, new in zip(
             self.arrays(), (keys, back, ids[row, column]), strict=True))
         self.update(zip(words, (self.nodes + ends - 1).tolist(), strict=True))
@@ -262,24 +262,29 @@ def _with_bytes(ids: np.ndarray, model: PieceModel) -> np.ndarray:
 
 
 def encode_sampled(text: Column, key: Column, model_path: str, seed: int = 0, alpha: float = ALPHA) -> Column:
-    """Piece ids of a sampled segmentation of each text, reproducible by key.
+    """A sampled segmentation of each text, as (pieces, lossless), reproducible by key.
 
-    The same key, text, seed and model always give the same pieces, wherever the
-    row is computed. Null text counts as empty and has one piece, the model's
-    leading blank. model_path must be readable on every executor.
+    pieces are piece ids, and lossless tells whether they decode to the text. The
+    same key, text, seed and model always give the same pieces, wherever the row
+    is computed. Null text counts as empty and has one piece, the model's leading
+    blank. model_path must be readable on every executor.
     """
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def encode(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        lattices = Lattices(PieceModel(model_path, alpha))
+    @F.pandas_udf("pieces array<int>, lossless boolean")
+    def encode(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        model = PieceModel(model_path, alpha)
+        lattices = Lattices(model)
         for texts, keys in parts:
-            out, begin, held = [], 0, 0
-            values, seeds = list(texts), keys.to_numpy(np.int64)
-            for i, value in enumerate(values):
+            begin, held = 0, 0
+            seeds = keys.to_numpy(np.int64)
+            for i, value in enumerate(texts):
                 held += value.count(" ") + 1
-                if held >= BATCH_WORDS or i == len(values) - 1:
-                    out += sample_pieces(values[begin:i + 1], seeds[begin:i + 1], lattices)
+                if held >= BATCH_WORDS or i == len(texts) - 1:
+                    several = texts.iloc[begin:i + 1].tolist()
+                    pieces = sample_pieces(several, seeds[begin:i + 1], lattices)
+                    lossless = [model.decode(ids) == t for ids, t in zip(pieces, several, strict=True)]
+                    # Parts of a batch go out as they are ready, so few pieces are held at a time.
+                    yield pd.DataFrame({"pieces": pieces, "lossless": lossless})
                     begin, held = i + 1, 0
-            yield pd.Series(out, dtype=object)
 
     return encode(F.coalesce(text.cast("string"), F.lit("")), F.xxhash64(key, F.lit(seed)))
 
