@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from tests.fixtures import EDGE_ROWS, write_file
@@ -47,3 +48,10 @@ def test_zone_day_stream_updates_earlier_days(spark, paths):
     assert _same(got, expected)
     assert got.where("pulocationid = 132").first().trip_count == 3
     assert got.where(F.col("pulocationid").isNull()).count() == 1
+
+
+def test_a_missing_table_is_empty_and_other_errors_are_raised(spark, paths, monkeypatch):
+    assert read_zone_day(spark, paths["out"]).count() == 0
+    monkeypatch.setattr("tripmart.streaming.landing_stream.ZONE_DAY_SCHEMA", "trip_count no_such_type")
+    with pytest.raises(ParseException):
+        read_zone_day(spark, paths["out"])

@@ -67,7 +67,9 @@ def read_ingested_detail(spark: SparkSession, detail_path: str) -> DataFrame:
 def _read_zone_day(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.schema(ZONE_DAY_SCHEMA).orc(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
