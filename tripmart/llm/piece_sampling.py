@@ -20,7 +20,7 @@ REMEMBERED_EDGES = 2_500_000
 #: Longest word whose lattice is built together with those of other words.
 SHORT_WORD = 40
 #: Lattice nodes built at a time.
-BATCH_NODES = 40_000
+BATCH_NODES = 20_000
 #: Words sampled at a time.
 BATCH_WORDS = 100_000
 #: A text's own SPACE characters, which must not decode to blanks.
@@ -89,19 +89,19 @@ class Lattices(dict):
     def learn(self, words: set[str]) -> None:
         """Builds the lattices of all new words up to SHORT_WORD together; longer ones come one by one."""
         batch, held = [], 0
-        for word in words:
-            if word not in self and len(word) <= SHORT_WORD:
-                batch.append(word)
-                held += len(word) + 1
-                if held >= BATCH_NODES:
-                    self._build(batch)
-                    batch, held = [], 0
+        for word in sorted((w for w in words if len(w) <= SHORT_WORD and w not in self), key=len):
+            batch.append(word)
+            held += len(word) + 1
+            if held >= BATCH_NODES:
+                self._build(batch)
+                batch, held = [], 0
         if batch:
             self._build(batch)
 
     def _build(self, words: list[str]) -> None:
         """One row per lattice node, one column per length of the piece that ends there."""
-        model, longest = self.model, self.model.longest
+        model = self.model
+        longest = max(1, min(model.longest, max(map(len, words))))
         texts = [SPACE if w == LITERAL else w for w in words]
         sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
         ends = np.cumsum(sizes)
