@@ -25,9 +25,8 @@ def test_most_similar_lines_are_linked_and_no_others(spark):
         lines += [" ".join(base), " ".join([*base[:n // 2], rng.choice(WORDS), *base[n // 2 + 1:]])]
     lines = sorted(set(lines))
     texts = spark.createDataFrame([(t,) for t in lines], "text string")
-    distinct = texts.groupBy(F.xxhash64("text").alias("line")).agg(F.count("*").alias("times"))
     of = {r.h: r.text for r in texts.select("text", F.xxhash64("text").alias("h")).collect()}
-    got = {frozenset((of[r.a], of[r.b])) for r in similar_lines(texts, distinct).collect()}
+    got = {frozenset((of[r.a], of[r.b])) for r in similar_lines(texts).collect()}
     want = {frozenset((a, b)) for i, a in enumerate(lines) for b in lines[i + 1:] if similarity(a, b) >= 0.8}
     assert got <= want
     assert len(want) >= 40 and len(got) >= 0.95 * len(want)

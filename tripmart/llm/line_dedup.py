@@ -44,7 +44,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = docs.select(F.explode(F.split(text, "\n")).alias("text")).where(F.trim("text") != "")
     distinct = saved(lines.groupBy("line").agg(F.count("*").alias("times"), F.min(F.struct("id", "doc", "at")).alias("first")),
                      "distinct-lines")
-    groups = connected_components(similar_lines(texts, distinct, similarity))
+    groups = connected_components(similar_lines(texts, similarity))
 
     grouped = (distinct.join(groups, distinct.line == groups.node, "left")
                .select("line", "times", "first", F.coalesce("component", "line").alias("component"), F.col("component").isNotNull().alias("near"))
@@ -66,23 +66,23 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           "lines_removed")
 
 
-def similar_lines(texts: DataFrame, distinct: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links (a, b) between the hashes of distinct lines that are similar enough."""
-    pairs = saved(candidate_pairs(signatures(texts), distinct), "line-pairs")
+def similar_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links (a, b) between the hashes of the lines in texts that are similar enough."""
+    pairs = saved(candidate_pairs(saved(line_bands(texts), "line-bands")), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    held = (texts.select(F.xxhash64("text").alias("line"), "text")
-            .join(wanted, "line", "left_semi").distinct()
-            .select("line", F.array_distinct(F.transform(_shingles(F.col("text"), SHINGLE), lambda s: F.xxhash64(s))).alias("held")))
-    held = saved(held, "line-shingles")
-    both = (pairs.join(held.withColumnsRenamed({"line": "a", "held": "of_a"}), "a")
-            .join(held.withColumnsRenamed({"line": "b", "held": "of_b"}), "b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+    # Distinct first: a line that fills much of the corpus then reaches the join once.
+    held = saved(texts.distinct().select(F.xxhash64("text").alias("line"), "text")
+                 .join(wanted.hint("shuffle_hash"), "line", "left_semi"), "paired-lines")
+    both = (pairs.join(held.withColumnsRenamed({"line": "a", "text": "of_a"}), "a")
+            .join(held.withColumnsRenamed({"line": "b", "text": "of_b"}), "b"))
+    return both.where(_jaccard(F.col("of_a"), F.col("of_b")) >= similarity).select("a", "b")
 
 
-def signatures(texts: DataFrame) -> DataFrame:
-    """MinHash minima m0, m1, ... for each distinct line and each kind of shingle.
+def line_bands(texts: DataFrame) -> DataFrame:
+    """The band hashes of each distinct line, for each kind of shingle it is signed by.
 
+    weight counts the shingles of all occurrences: among lines of similar length,
+    as a bucket holds them, the most frequent one has the greatest weight.
     Lines just over LONG_WORDS words have both kinds, so that two similar lines
     on either side of the bound still meet.
     """
@@ -96,27 +96,29 @@ def signatures(texts: DataFrame) -> DataFrame:
                 .select(F.xxhash64("text").alias("line"), F.explode(kinds).alias("k"))
                 .select("line", F.col("k.kind").alias("kind"), F.inline("k.held").alias("s", "next"))
                 .select("line", "kind", F.xxhash64("s", "next").alias("shingle")))
-    return shingles.groupBy("line", "kind").agg(
+    signed = shingles.groupBy("line", "kind").agg(
+        F.count("*").alias("weight"),
         *(F.min(F.col("shingle").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(MASKS)))
+    bands = (F.xxhash64("kind", F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS))
+    return signed.select("line", "weight", F.array(*bands).alias("bands"))
 
 
-def candidate_pairs(signed: DataFrame, distinct: DataFrame) -> DataFrame:
+def candidate_pairs(signed: DataFrame) -> DataFrame:
     """Pairs of lines that share a band, each line against its bucket's leaders.
 
     A bucket's leaders are its most frequent line and those with the smallest and
     largest hash, so buckets of up to four lines are compared in full, and a
     bucket of any size gives at most three pairs for each line.
     """
-    bands = F.array(*(F.xxhash64("kind", F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
-    banded = (signed.join(distinct.select("line", "times"), "line")
-              .select("line", "times", F.explode(bands).alias("band")))
+    banded = signed.select("line", "weight", F.explode("bands").alias("band"))
     # One number for frequency, then hash: a number is aggregated without a sort.
-    frequent = F.least("times", F.lit(1 << 20)) * (1 << 42) + F.shiftrightunsigned("line", 22)
+    frequent = F.least("weight", F.lit((1 << 31) - 1)) * (1 << 32) + F.shiftrightunsigned("line", 32)
     leaders = (banded.groupBy("band").agg(F.min("line").alias("low"), F.max("line").alias("high"),
                                           F.max_by("line", frequent).alias("common"))
                .where("low < high")
                .select("band", F.array_distinct(F.array("low", "high", "common")).alias("leaders")))
-    return (banded.select("band", "line").join(spread_for_join(leaders), "band")
+    # One row per bucket, and few buckets hold several lines: hashing them spares a sort of all bands.
+    return (banded.select("band", "line").join(spread_for_join(leaders).hint("shuffle_hash"), "band")
             .select("line", F.explode("leaders").alias("leader")).where("line != leader")
             .select(F.least("line", "leader").alias("a"), F.greatest("line", "leader").alias("b")).distinct())
 
@@ -127,5 +129,18 @@ def _shingles(text: Column, size: int) -> Column:
         F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))"), F.lit(1)))
 
 
+def _jaccard(one: Column, other: Column) -> Column:
+    """Similarity of the sets of SHINGLE-character runs of two texts."""
+    def runs(code: Column) -> Column:
+        # Four bytes a character, so that every run is cut out at once by its place.
+        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length(code) - 4 * SHINGLE + 1), F.lit(4))
+        return F.transform(starts, lambda at: F.xxhash64(F.substring(code, at, F.lit(4 * SHINGLE))))
+
+    # A lambda's argument is computed once, a column used in a lambda for every element.
+    of = F.transform(F.array(F.encode(one, "UTF-32"), F.encode(other, "UTF-32")), runs)
+    sizes = F.transform(F.array(of), lambda r: F.size(F.array_intersect(r[0], r[1])) / F.size(F.array_union(r[0], r[1])))
+    return sizes[0]
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
