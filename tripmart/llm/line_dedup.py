@@ -72,10 +72,14 @@ def similar_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     # Distinct first: a line that fills much of the corpus then reaches the join once.
     held = saved(texts.distinct().select(F.xxhash64("text").alias("line"), "text")
-                 .join(wanted.hint("shuffle_hash"), "line", "left_semi"), "paired-lines")
-    both = (pairs.join(held.withColumnsRenamed({"line": "a", "text": "of_a"}), "a")
-            .join(held.withColumnsRenamed({"line": "b", "text": "of_b"}), "b"))
-    return both.where(_jaccard(F.col("of_a"), F.col("of_b")) >= similarity).select("a", "b")
+                 .join(wanted.hint("shuffle_hash"), "line", "left_semi")
+                 .select("line", "text", F.size(F.array_distinct(_run_hashes(F.col("text")))).alias("n")), "paired-lines")
+    both = (pairs.join(held.withColumnsRenamed({"line": "a", "text": "of_a", "n": "n_a"}), "a")
+            .join(held.withColumnsRenamed({"line": "b", "text": "of_b", "n": "n_b"}), "b"))
+    # Jaccard similarity solved for the shared shingles, less a margin for rounding.
+    least = (F.col("n_a") + F.col("n_b")) * (similarity / (1 + similarity)) - 1e-6
+    shared = F.size(F.array_intersect(_run_hashes(F.col("of_a")), _run_hashes(F.col("of_b"))))
+    return both.where((F.least("n_a", "n_b") >= least) & (shared >= least)).select("a", "b")
 
 
 def line_bands(texts: DataFrame) -> DataFrame:
@@ -129,17 +133,15 @@ def _shingles(text: Column, size: int) -> Column:
         F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))"), F.lit(1)))
 
 
-def _jaccard(one: Column, other: Column) -> Column:
-    """Similarity of the sets of SHINGLE-character runs of two texts."""
+def _run_hashes(text: Column) -> Column:
+    """Hashes of all runs of SHINGLE characters in text."""
     def runs(code: Column) -> Column:
         # Four bytes a character, so that every run is cut out at once by its place.
         starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length(code) - 4 * SHINGLE + 1), F.lit(4))
         return F.transform(starts, lambda at: F.xxhash64(F.substring(code, at, F.lit(4 * SHINGLE))))
 
     # A lambda's argument is computed once, a column used in a lambda for every element.
-    of = F.transform(F.array(F.encode(one, "UTF-32"), F.encode(other, "UTF-32")), runs)
-    sizes = F.transform(F.array(of), lambda r: F.size(F.array_intersect(r[0], r[1])) / F.size(F.array_union(r[0], r[1])))
-    return sizes[0]
+    return F.transform(F.array(F.encode(text, "UTF-32")), runs)[0]
 
 
 def _quoted(name: str) -> str:
