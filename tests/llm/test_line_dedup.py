@@ -32,6 +32,13 @@ def test_most_similar_lines_are_linked_and_no_others(spark):
     assert len(want) >= 40 and len(got) >= 0.95 * len(want)
 
 
+def test_lines_at_exactly_the_least_similarity_are_linked(spark):
+    texts = spark.createDataFrame([("abcdefghijklm",), ("bcdefghijklmn",)], "text string")
+    assert similarity("abcdefghijklm", "bcdefghijklmn") == 0.8
+    assert similar_lines(texts).count() == 1
+    assert similar_lines(texts, 0.81).count() == 0
+
+
 def test_first_line_of_each_group_stays(documents):
     rng = random.Random(4)
     long = sentence(rng, 30)
