@@ -32,6 +32,22 @@ def test_most_similar_lines_are_linked_and_no_others(spark):
     assert len(want) >= 40 and len(got) >= 0.95 * len(want)
 
 
+def test_long_lines_with_scattered_changes_are_linked(spark):
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    pairs = []
+    for n, size, edits in [(20, 9, 4), (20, 12, 5), (40, 7, 7)] * 40:
+        words = ["".join(rng.choices(letters, k=size)) for _ in range(n)]
+        changed = list(words)
+        for i in range(edits):  # one letter each in words that lie apart
+            at = i * n // edits
+            changed[at] = changed[at][:size // 2] + "#" + changed[at][size // 2 + 1:]
+        pairs.append((" ".join(words), " ".join(changed)))
+    texts = spark.createDataFrame([(t,) for pair in pairs for t in pair], "text string")
+    want = sum(similarity(a, b) >= 0.8 for a, b in pairs)
+    assert want >= 100 and similar_lines(texts).count() >= 0.97 * want
+
+
 def test_lines_at_exactly_the_least_similarity_are_linked(spark):
     texts = spark.createDataFrame([("abcdefghijklm",), ("bcdefghijklmn",)], "text string")
     assert similarity("abcdefghijklm", "bcdefghijklmn") == 0.8

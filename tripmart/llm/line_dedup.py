@@ -13,16 +13,15 @@ from tripmart.llm.text import whole_text
 SHINGLE = 5
 SIMILARITY = 0.8
 #: BANDS bands of ROWS minima: two lines at the least similarity share a band
-#: with a probability of 0.997.
-BANDS, ROWS = 8, 3
-#: Each minimum orders the shingle hashes anew by flipping the bits of a mask.
-#: Multiples of the golden ratio keep the masks' leading bits far apart, so the
-#: minima fall on different shingles.
+#: with a probability of 0.997, unrelated lines of one language hardly ever.
+BANDS, ROWS = 15, 5
+#: Each minimum orders the shingle hashes anew by dropping leading bits and flipping
+#: the bits of a mask. Multiples of the golden ratio keep the masks' leading bits far
+#: apart, so the minima fall on different shingles.
+DROPPED = (0, 12, 24)
 MASKS = [(i * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for i in range(BANDS * ROWS)]
-#: A line of this many words or more is signed by the character runs that span
-#: two neighbouring words: a sixth as many as all its shingles, and rarely met by
-#: chance. Shorter lines, and text without spaces, are signed by all shingles.
-LONG_WORDS = 8
+#: Numbers of 64 bits that mark which shingles a line has.
+MARKS = 4
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -67,70 +66,76 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def similar_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links (a, b) between the hashes of the lines in texts that are similar enough."""
-    pairs = saved(candidate_pairs(saved(line_bands(texts), "line-bands")), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    # Distinct first: a line that fills much of the corpus then reaches the join once.
-    held = saved(texts.distinct().select(F.xxhash64("text").alias("line"), "text")
-                 .join(wanted.hint("shuffle_hash"), "line", "left_semi")
-                 .select("line", "text", F.size(F.array_distinct(_run_hashes(F.col("text")))).alias("n")), "paired-lines")
-    both = (pairs.join(held.withColumnsRenamed({"line": "a", "text": "of_a", "n": "n_a"}), "a")
-            .join(held.withColumnsRenamed({"line": "b", "text": "of_b", "n": "n_b"}), "b"))
-    # Jaccard similarity solved for the shared shingles, less a margin for rounding.
-    least = (F.col("n_a") + F.col("n_b")) * (similarity / (1 + similarity)) - 1e-6
-    shared = F.size(F.array_intersect(_run_hashes(F.col("of_a")), _run_hashes(F.col("of_b"))))
-    return both.where((F.least("n_a", "n_b") >= least) & (shared >= least)).select("a", "b")
+    """Links (a, b) between the hashes of the lines in texts that are similar enough.
 
-
-def line_bands(texts: DataFrame) -> DataFrame:
-    """The band hashes of each distinct line, for each kind of shingle it is signed by.
-
-    weight counts the shingles of all occurrences: among lines of similar length,
-    as a bucket holds them, the most frequent one has the greatest weight.
-    Lines just over LONG_WORDS words have both kinds, so that two similar lines
-    on either side of the bound still meet.
+    Lines that share a band's bucket are compared with its leaders.
     """
-    words = F.size("words")
-    runs = F.arrays_zip(F.col("words").alias("s"), F.slice("words", F.lit(2), words).alias("next"))
-    every = F.arrays_zip(_shingles(F.col("text"), SHINGLE).alias("s"), F.array().cast("array<string>").alias("next"))
-    held = "array<struct<s:string,next:string>>"
-    kinds = F.array(F.when(words <= LONG_WORDS * 5 // 4, F.struct(F.lit(0).alias("kind"), every.cast(held).alias("held"))),
-                    F.when(words >= LONG_WORDS, F.struct(F.lit(1).alias("kind"), runs.cast(held).alias("held"))))
-    shingles = (texts.select("text", F.split("text", " ").alias("words"))
-                .select(F.xxhash64("text").alias("line"), F.explode(kinds).alias("k"))
-                .select("line", F.col("k.kind").alias("kind"), F.inline("k.held").alias("s", "next"))
-                .select("line", "kind", F.xxhash64("s", "next").alias("shingle")))
-    signed = shingles.groupBy("line", "kind").agg(
-        F.count("*").alias("weight"),
-        *(F.min(F.col("shingle").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(MASKS)))
-    bands = (F.xxhash64("kind", F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS))
-    return signed.select("line", "weight", F.array(*bands).alias("bands"))
-
-
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs of lines that share a band, each line against its bucket's leaders.
+    # Distinct first: a line that fills much of the corpus is then signed once.
+    held = saved(texts.groupBy("text").agg(F.count("*").alias("times"))
+                 .select(F.xxhash64("text").alias("line"), "text", "times"), "distinct-texts")
+    signed = saved(line_bands(held), "line-bands")
+    buckets = saved(shared_buckets(signed), "line-buckets")
+    return _similar(leader_pairs(buckets), signed, held, similarity)
+
+
+def line_bands(held: DataFrame) -> DataFrame:
+    """The band hashes of each distinct line, with the number and the marks of its shingles."""
+    # Dealt by line before the shingles are cut, so that only texts are shuffled.
+    shingles = (held.repartition("line")
+                .select("line", "times", F.explode(F.array_distinct(_run_hashes(F.col("text")))).alias("shingle")))
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("shingle", 2).bitwiseAND(F.lit(63)).cast("int"))
+    signed = shingles.groupBy("line").agg(
+        F.max("times").alias("times"), F.count("*").alias("n"),
+        *(F.bit_or(F.when(F.col("shingle").bitwiseAND(F.lit(MARKS - 1)) == i, mark).otherwise(F.lit(0).cast("long"))).alias(f"k{i}")
+          for i in range(MARKS)),
+        *(F.min(F.shiftleft("shingle", DROPPED[i % len(DROPPED)]).bitwiseXOR(F.lit(mask))).alias(f"m{i}")
+          for i, mask in enumerate(MASKS)))
+    bands = (F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS))
+    return signed.select("line", "times", "n", *(f"k{i}" for i in range(MARKS)), F.array(*bands).alias("bands"))
+
+
+def shared_buckets(signed: DataFrame) -> DataFrame:
+    """Rows (band, line) of the buckets that hold several lines, with their number and leaders.
 
     A bucket's leaders are its most frequent line and those with the smallest and
-    largest hash, so buckets of up to four lines are compared in full, and a
-    bucket of any size gives at most three pairs for each line.
+    largest hash.
     """
-    banded = signed.select("line", "weight", F.explode("bands").alias("band"))
+    banded = signed.select("line", "times", F.explode("bands").alias("band"))
     # One number for frequency, then hash: a number is aggregated without a sort.
-    frequent = F.least("weight", F.lit((1 << 31) - 1)) * (1 << 32) + F.shiftrightunsigned("line", 32)
-    leaders = (banded.groupBy("band").agg(F.min("line").alias("low"), F.max("line").alias("high"),
+    frequent = F.least("times", F.lit((1 << 31) - 1)) * (1 << 32) + F.shiftrightunsigned("line", 32)
+    leaders = (banded.groupBy("band").agg(F.count("*").alias("lines"), F.min("line").alias("low"), F.max("line").alias("high"),
                                           F.max_by("line", frequent).alias("common"))
-               .where("low < high")
-               .select("band", F.array_distinct(F.array("low", "high", "common")).alias("leaders")))
+               .where("low < high"))
     # One row per bucket, and few buckets hold several lines: hashing them spares a sort of all bands.
-    return (banded.select("band", "line").join(spread_for_join(leaders).hint("shuffle_hash"), "band")
-            .select("line", F.explode("leaders").alias("leader")).where("line != leader")
+    return banded.select("band", "line").join(spread_for_join(leaders).hint("shuffle_hash"), "band")
+
+
+def leader_pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs of each line with its buckets' leaders: at most three for each line and bucket."""
+    return (buckets.select("line", F.explode(F.array_distinct(F.array("low", "high", "common"))).alias("leader"))
+            .where("line != leader")
             .select(F.least("line", "leader").alias("a"), F.greatest("line", "leader").alias("b")).distinct())
 
 
-def _shingles(text: Column, size: int) -> Column:
-    """All runs of size characters; a shorter text is one run."""
-    return F.when(F.char_length(text) <= size, F.array(text)).otherwise(
-        F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))"), F.lit(1)))
+def _similar(pairs: DataFrame, signed: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose lines are similar enough, by all their shingles."""
+    def side(name: str) -> DataFrame:
+        return signed.select(F.col("line").alias(name), F.col("n").alias(f"n_{name}"),
+                             *(F.col(f"k{i}").alias(f"k{i}_{name}") for i in range(MARKS)))
+
+    # Jaccard similarity solved for the shared shingles, less a margin for rounding.
+    least = (F.col("n_a") + F.col("n_b")) * (similarity / (1 + similarity)) - 1e-6
+    # Every mark that only one line has stands for at least one shingle that only one has.
+    apart = sum((F.bit_count(F.col(f"k{i}_a").bitwiseXOR(F.col(f"k{i}_b"))) for i in range(MARKS)), F.lit(0))
+    close = saved(pairs.join(side("a"), "a").join(side("b"), "b")
+                  .where((F.least("n_a", "n_b") >= least) & (apart <= F.col("n_a") + F.col("n_b") - 2 * least))
+                  .select("a", "b", least.alias("least")), "line-pairs")
+    wanted = close.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    texts = saved(held.join(wanted.hint("shuffle_hash"), "line", "left_semi").select("line", "text"), "paired-lines")
+    both = (close.join(texts.withColumnsRenamed({"line": "a", "text": "of_a"}), "a")
+            .join(texts.withColumnsRenamed({"line": "b", "text": "of_b"}), "b"))
+    shared = F.size(F.array_intersect(_run_hashes(F.col("of_a")), _run_hashes(F.col("of_b"))))
+    return both.where(shared >= F.col("least")).select("a", "b")
 
 
 def _run_hashes(text: Column) -> Column:
