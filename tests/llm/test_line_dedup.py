@@ -48,6 +48,22 @@ def test_long_lines_with_scattered_changes_are_linked(spark):
     assert want >= 100 and similar_lines(texts).count() >= 0.97 * want
 
 
+def test_near_copies_among_many_lines_of_one_template_are_linked(spark):
+    rng = random.Random(9)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    template = "".join(rng.choices(letters, k=120))
+    pairs = []
+    for _ in range(150):
+        own = "".join(rng.choices(letters, k=14))
+        pairs.append((template + own + "abcd", template + own + "wxyz"))
+    assert similarity(pairs[0][0], pairs[0][1]) > 0.9 and similarity(pairs[0][0], pairs[1][0]) < 0.8
+    texts = spark.createDataFrame([(t,) for pair in pairs for t in pair], "text string")
+    of = {r.h: r.text for r in texts.select("text", F.xxhash64("text").alias("h")).collect()}
+    got = {frozenset((of[r.a], of[r.b])) for r in similar_lines(texts).collect()}
+    assert set(map(frozenset, pairs)) <= got
+    assert all(similarity(*link) >= 0.8 for link in got)
+
+
 def test_lines_at_exactly_the_least_similarity_are_linked(spark):
     texts = spark.createDataFrame([("abcdefghijklm",), ("bcdefghijklmn",)], "text string")
     assert similarity("abcdefghijklm", "bcdefghijklmn") == 0.8

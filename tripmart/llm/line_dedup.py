@@ -22,6 +22,8 @@ DROPPED = (0, 12, 24)
 MASKS = [(i * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for i in range(BANDS * ROWS)]
 #: Numbers of 64 bits that mark which shingles a line has.
 MARKS = 4
+#: Most lines of one bucket that are compared with each other in one task.
+BLOCK = 2048
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -68,14 +70,18 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def similar_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) between the hashes of the lines in texts that are similar enough.
 
-    Lines that share a band's bucket are compared with its leaders.
+    Lines that share a band's bucket are compared with its leaders first. Then all
+    others of the bucket are compared with each other, except for those that links
+    already join, so the links span every group of similar lines that meet.
     """
     # Distinct first: a line that fills much of the corpus is then signed once.
     held = saved(texts.groupBy("text").agg(F.count("*").alias("times"))
                  .select(F.xxhash64("text").alias("line"), "text", "times"), "distinct-texts")
     signed = saved(line_bands(held), "line-bands")
     buckets = saved(shared_buckets(signed), "line-buckets")
-    return _similar(leader_pairs(buckets), signed, held, similarity)
+    links = saved(_similar(leader_pairs(buckets), signed, held, similarity), "leader-links")
+    others = remaining_pairs(buckets, connected_components(links))
+    return links.unionByName(_similar(others, signed, held, similarity))
 
 
 def line_bands(held: DataFrame) -> DataFrame:
@@ -117,6 +123,25 @@ def leader_pairs(buckets: DataFrame) -> DataFrame:
             .select(F.least("line", "leader").alias("a"), F.greatest("line", "leader").alias("b")).distinct())
 
 
+def remaining_pairs(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs of lines that share a bucket, are none of its leaders and are in different groups.
+
+    A bucket with more than BLOCK lines is cut into blocks, and every pair of
+    blocks is compared in a task of its own.
+    """
+    rest = buckets.where("lines > 3 and line not in (low, high, common)")
+    named = saved(rest.join(spread_for_join(groups), rest.line == groups.node, "left")
+                  .select("band", "line", F.coalesce("component", "line").alias("group")), "large-buckets")
+    parted = (named.groupBy("band").agg(F.count("*").alias("lines"), F.min("group").alias("low"), F.max("group").alias("high"))
+              .where("low < high").select("band", F.ceil(F.col("lines") / BLOCK).cast("int").alias("blocks")))
+    dealt = named.join(spread_for_join(parted), "band")
+    own = F.pmod(F.xxhash64("line"), F.col("blocks")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    one = dealt.select("band", own.alias("row"), every.alias("column"), F.col("line").alias("a"), F.col("group").alias("of_a"))
+    other = dealt.select("band", every.alias("row"), own.alias("column"), F.col("line").alias("b"), F.col("group").alias("of_b"))
+    return one.join(other, ["band", "row", "column"]).where("a < b and of_a != of_b").select("a", "b").distinct()
+
+
 def _similar(pairs: DataFrame, signed: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose lines are similar enough, by all their shingles."""
     def side(name: str) -> DataFrame:
