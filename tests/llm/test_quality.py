@@ -1,6 +1,6 @@
 import numpy as np
 
-from tripmart.llm import jobs
+from tripmart.llm import jobs, quality
 from tripmart.llm.quality import classify, fit_label_model
 
 
@@ -23,6 +23,16 @@ def test_accuracies_are_recovered():
     assert np.abs(model.accuracies() - accuracy).max() < 0.03 and abs(model.share_good - 0.7) < 0.03
 
 
+def test_scorer_is_fitted_on_a_bounded_number_of_texts_with_words(documents, monkeypatch):
+    seen = []
+    fit = quality.fit_scorer
+    monkeypatch.setattr(quality, "fit_scorer", lambda x, target: seen.append(len(x)) or fit(x, target))
+    rows = [(i, None) for i in range(300)] + [(i, " ") for i in range(300)] + [(i, f"One plain sentence, number {i % 7}.") for i in range(400)]
+    quality.train(documents(rows + [(1, "The same row again.")] * 300), fitted=100)
+    quality.train(documents(rows), fitted=1000)
+    assert 0 < seen[0] <= 100 and seen[1] == 400
+
+
 def test_odd_rows(documents):
     assert classify(documents([])).count() == 0
     rows = classify(documents([(1, None), (2, ""), (2, ""), (None, " \n"), (3, "Just one plain sentence.")])).collect()

@@ -139,19 +139,22 @@ def _raw(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
-def train(docs: DataFrame, text_col: str = "text", fitted: int = FITTED) -> tuple[LabelModel, np.ndarray]:
-    """The label model of all documents, and scorer weights from about `fitted` of them.
+def train(docs: DataFrame, text_col: str = "text", fitted: int = FITTED, id_col: str = "doc_id") -> tuple[LabelModel, np.ndarray]:
+    """The label model of all documents, and scorer weights from `fitted` of them at most.
 
-    Every document votes; only the counts of the vote patterns, 729 at most,
-    reach the driver. The scorer's documents are chosen by the hash of their text.
+    Every document with words votes; only the counts of the vote patterns, 729 at
+    most, reach the driver. The scorer's documents are chosen by the hash of their
+    id and text, and repeated rows count once.
     """
+    text = F.col(text_col).cast("string")
+    docs = docs.where(text.rlike(r"\S"))
+
     @F.pandas_udf(T.StringType())
     def votes(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in parts:
             found = map(signals, map(_raw, texts))
             yield pd.Series([",".join(str(vote(s)) for vote in LABELLERS.values()) for s in found], dtype=object)
 
-    text = F.col(text_col).cast("string")
     counted = docs.select(votes(text).alias("votes")).groupBy("votes").count().toPandas()
     patterns = np.array([list(map(int, v.split(","))) for v in counted["votes"]], dtype=np.int64).reshape(-1, len(LABELLERS))
     counts = counted["count"].to_numpy(float)
@@ -165,8 +168,9 @@ def train(docs: DataFrame, text_col: str = "text", fitted: int = FITTED) -> tupl
                                 "features": [features(raw, s).tobytes() for raw, s in rows]})
 
     steps = 1_000_000
-    chosen = F.pmod(F.xxhash64(text), F.lit(steps)) < int(min(1.0, fitted / max(counts.sum(), 1)) * steps)
-    sample = docs.where(chosen).select(examples(text).alias("e")).select("e.*").toPandas()
+    chosen = F.pmod("place", F.lit(steps)) < int(min(1.0, fitted / max(counts.sum(), 1)) * steps)
+    sample = (docs.select(F.xxhash64(id_col, text).alias("place"), text.alias("text")).where(chosen).dropDuplicates(["place"])
+              .select("place", examples("text").alias("e")).orderBy("place").limit(fitted).select("e.*").toPandas())
     x = np.frombuffer(b"".join(sample["features"]), dtype=np.float32).reshape(-1, FEATURES)
     seen = np.array([list(map(int, v.split(","))) for v in sample["votes"]], dtype=np.int64).reshape(-1, len(LABELLERS))
     return model, fit_scorer(x, model.posterior(seen))
@@ -188,11 +192,11 @@ def quality_score(text: Column, weights: np.ndarray) -> Column:
 
 
 def classify(docs: DataFrame, text_col: str = "text", fitted: int = FITTED, least: float = LEAST_SCORE,
-             score_col: str = "quality_score", kept_col: str = "kept") -> DataFrame:
+             score_col: str = "quality_score", kept_col: str = "kept", id_col: str = "doc_id") -> DataFrame:
     """docs with a quality score and whether it is at least `least`.
 
     Every row stays, repeated ones too; equal texts get equal scores.
     """
-    _, weights = train(docs, text_col, fitted)
+    _, weights = train(docs, text_col, fitted, id_col)
     scored = docs.withColumn(score_col, quality_score(F.col(text_col), weights))
     return scored.withColumn(kept_col, F.col(score_col) >= least)
