@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripmart.llm import jobs
-from tripmart.llm.piece_sampling import LITERAL, SPACE, Lattices, PieceModel, decode_pieces, encode_sampled, sample_pieces
+from tripmart.llm.piece_sampling import LITERAL, SPACE, Lattices, PieceModel, decode_pieces, encode_sampled, sample_pieces, words_of
 
 ODD = ["", " ", "  two  blanks ", "line\nends\n\n", "a▁b ▁▁ c▁", "\t\x00é漢字😀", "x" * 3000, "▁", "\n", "word " * 500, "漢" * 400]
 
@@ -39,8 +39,17 @@ def test_no_piece_spans_a_cut_between_words(model):
     assert not [p for p in model.pieces if "▁" in p.lstrip("▁") or "\n" in p]
 
 
+def test_pieces_of_several_blanks_are_sampled(model):
+    text = "if a:\n" + " " * 7 + "return b" + " " * 16 + "c"
+    several = {i for p, (i, _) in model.pieces.items() if len(p) > 1 and not p.strip(SPACE)}
+    drawn = sample_pieces([text] * 300, np.arange(300), Lattices(model))
+    assert len(several & set(np.concatenate(drawn).tolist())) > 3
+    assert {model.decode(ids) for ids in drawn} == {text}
+    assert words_of("a   b  \n c") == ["▁a", "▁▁▁b", "▁▁", "\n", "", "▁c"]
+
+
 def test_words_have_the_same_lattice_alone_and_together(model):
-    texts = ["▁other", "", "▁", LITERAL, "a\x00é", "漢字😀", "a" * 40, "\n", "▁international"]
+    texts = ["▁other", "", "▁", LITERAL, "a\x00é", "漢字😀", "a" * 40, "\n", "▁international", "▁▁", "▁▁▁▁if"]
     alone, together = Lattices(model), Lattices(model)
     together.learn(set(texts))
 

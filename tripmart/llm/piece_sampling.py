@@ -23,8 +23,9 @@ SHORT_WORD = 40
 BATCH_NODES = 20_000
 #: Words sampled at a time.
 BATCH_WORDS = 100_000
-#: A text's own SPACE characters, which must not decode to blanks.
-LITERAL = SPACE + SPACE
+#: Stands for a text's own SPACE characters, which must not decode to blanks; no
+#: word holds a blank.
+LITERAL = " "
 
 
 class PieceModel:
@@ -196,7 +197,7 @@ class Lattices(dict):
 
 
 def words_of(text: str) -> list[str]:
-    """The text cut before every blank and around every line end.
+    """The text cut before every run of blanks and around every line end.
 
     No piece of several characters spans such a cut, so the lattice of a text is
     that of its words in a row.
@@ -204,7 +205,10 @@ def words_of(text: str) -> list[str]:
     out = []
     for n, part in enumerate(text.split(SPACE)):
         marked = part if n else SPACE + part
-        out += ([LITERAL] if n else []) + marked.replace(" ", " " + SPACE).replace("\n", " \n ").split(" ")
+        cut = marked.replace(" ", " " + SPACE)
+        for _ in range(2):  # the first pass joins blanks to pairs, the second pairs to runs
+            cut = cut.replace(f"{SPACE} {SPACE}", SPACE + SPACE)
+        out += ([LITERAL] if n else []) + cut.replace("\n", " \n ").split(" ")
     return out
 
 
