@@ -1,5 +1,7 @@
 import re
 
+import pytest
+
 from tripmart.llm import jobs
 from tripmart.llm.pii import GIVEN_NAMES, Surrogates, _check_digit_fits, pseudonymize, replace_personal_data
 
@@ -32,6 +34,26 @@ def test_kinds_keep_their_format():
     assert m and _check_digit_fits(m[1].replace(" ", ""))
 
 
+@pytest.mark.parametrize("number", ["+12125550142", "+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "06 12 34 56 78", "06.12.34.56.78", "0612345678",
+                                    "0170 1234567", "030/1234567", "020 7946 0958", "+4915112345678"])
+def test_phone_numbers_of_other_forms_are_replaced(number):
+    new, found = replace_personal_data(f"Call {number}, please.", KEY)
+    assert found["phone"] == 1 and number not in new
+    assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"Call {number}, please.")
+
+
+@pytest.mark.parametrize("name", ["Señor Juan Carlos García Márquez", "Dr. J. Smith", "Mr O'Neil", "Frau Anne-Marie Keller", "Herr Ludwig von Hohenfels"])
+def test_all_words_of_a_name_are_replaced(name):
+    new = replaced(f"{name} came.")
+    kept = set(re.findall(r"\w{2,}", name.split(" ", 1)[1])) & set(re.findall(r"\w+", new))
+    assert kept <= {"von"} and new.endswith(" came.")
+
+
+def test_dates_are_no_phone_numbers():
+    text = "On 01.05.2024 12:30, 01-05-2024 12 30 and 2024-01-05 12 30 45"
+    assert replaced(text) == text
+
+
 def test_same_person_same_surrogate():
     one, two = replaced("Frau Anna Keller kam. Keller und ANNA gingen."), replaced("Dr. Keller")
     first, last = re.match(r"Frau (\w+) (\w+) kam", one).groups()

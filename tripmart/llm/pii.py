@@ -30,9 +30,19 @@ NUMBER = re.compile(
     r"(?<![\w.])(?:"
     r"(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\d)"
     r"|(?P<card>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{4}[ -]?\d{6}[ -]?\d{5})(?!\w)"
-    r"|(?P<phone>(?P<country>\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}|(?P<abroad>\+\d{1,3}[ .-])\d{2,4}(?:[ .-]?\d{2,4}){1,4})(?!\w)"
+    r"|(?P<phone>(?P<country>\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}|(?P<abroad>\+\d{1,3}[ .-])(?:\(0\)[ .-]?)?"
+    r"(?:\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\d(?:[ .-]?\d{2,4}){2,5})"
+    r"|(?P<joined>\+(?:[17]|\d\d))\d{6,13}"
+    # National numbers start with a zero; dates such as 01.05.2024 are none.
+    r"|(?<!\d-)(?!\d\d[./-]\d\d[./-]\d{4}(?!\d))(?P<trunk>0)[1-9](?:(?:[ .-]?\d\d){4}|\d{1,3}[ /-]?\d{5,8}|\d{0,3}[ /-]\d{2,4}(?:[ -]\d{2,4}){1,3}))(?!\w)"
     r")")
-NAME = re.compile(rf"\b(?:{'|'.join(TITLES)})\b\.?((?: [^\W\d_a-zа-яα-ω][^\W\d_]+){{1,3}})")
+#: Small words within a name, which stay.
+PARTICLES = "de del della der den di da du la le van von y".split()
+#: A title and all name words after it: initials, and words with hyphens or apostrophes too.
+NAME = re.compile(rf"\b(?:{'|'.join(TITLES)})\b\.?((?:(?: (?:{'|'.join(PARTICLES)}))* "
+                  r"[^\W\d_a-zа-яα-ω](?:\.|[^\W\d_]*(?:['’-][^\W\d_]+)*))+)")
+#: The parts of a name that are replaced; single letters would be met all over a text.
+NAME_PART = re.compile(r"[^\W\d_]{2,}")
 KINDS = ("email", "ip", "card", "phone", "name")
 
 _CLASS = {c: (a, i) for a in ALPHABETS for i, c in enumerate(a)}
@@ -114,7 +124,7 @@ class Surrogates:
         return _digits_like(text, digits[0] + rest)
 
     def phone(self, m: re.Match) -> str:
-        country = m["country"] or m["abroad"] or ""
+        country = m["country"] or m["abroad"] or m["joined"] or m["trunk"] or ""
         digits = re.sub(r"\D", "", m["phone"][len(country):])
         low = digits[0] < "2"
         return country + _digits_like(m["phone"][len(country):],
@@ -163,7 +173,8 @@ def replace_personal_data(text: str, surrogates: Surrogates) -> tuple[str, dict[
             return counted("card", m[0], surrogates.card(m["card"]))
         return counted("phone", m[0], surrogates.phone(m))
 
-    names = {w for m in NAME.finditer(text) for name in m[1].split() for w in (name, name.upper())}
+    names = {w for m in NAME.finditer(text) for name in NAME_PART.findall(m[1]) if name not in PARTICLES
+             for w in (name, name.upper())}
     if names:
         some = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(names, key=lambda n: (-len(n), n))))})\b")
         text = some.sub(lambda m: counted("name", m[0], surrogates.name(m[0])), text)
