@@ -45,6 +45,12 @@ def test_own_kinds_add_spans(documents):
     assert [s.kind for s in found.first().findings] == ["private_key", "url_login"]
 
 
+def test_long_logins_and_tokens_are_found(documents):
+    token = "github_pat_" + "A1" * 11 + "_" + "b2C" * 19 + "d4"
+    found, _ = find_secrets(documents([(1, f"https://{'u' * 70}:{token}@host")]))
+    assert len(token) == 93 and [s.kind for s in found.first().findings] == ["url_login", "code_host"]
+
+
 def test_only_unseen_contents_and_rule_versions_are_scanned(spark, documents):
     first = documents([(1, ODD[1]), (2, ODD[1]), (2, "plain")])
     found, ledger = find_secrets(first)

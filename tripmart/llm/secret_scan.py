@@ -33,8 +33,8 @@ RULES = (
     Rule("hex", 1, r"(?<![0-9a-f])[0-9a-f]{24,}"),
     Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("code_host", 1, r"gh[opsur]_[A-Za-z0-9]{36,}"),
-    Rule("url_login", 1, r"://[^\s/:@]{1,64}:[^\s/:@]{3,64}@"),
+    Rule("code_host", 2, r"gh[opsur]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{82,}"),
+    Rule("url_login", 2, r"://[^\s/:@]+:[^\s/:@]{3,}@"),
 )
 
 
