@@ -25,10 +25,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies."""
-    groups = simhash.near_duplicates(docs, words=3, max_bits=3)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(spread_for_join(kept), "doc_id", "left_semi").select(docs.columns)
+    """One document, the one with the smallest id, of each group of near copies.
+
+    A document without an id stays only if no other of its group has one. Of
+    repeated rows, or several documents with one id, a group keeps a single row.
+    """
+    # Saved, so that a repeated task can't number the rows anew.
+    numbered = saved(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(numbered, "row", words=3, max_bits=3).select("row", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    kept = (groups.join(numbered.select("row", "doc_id"), "row").groupBy("component_id")
+            .agg(F.min(order).alias("first")).select("first.row"))
+    return numbered.join(spread_for_join(kept), "row", "left_semi").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,13 @@ def test_stages_in_order(spark, corpus_dir):
     assert packed.select("doc_id").distinct().count() == before
 
 
+def test_near_copies_without_ids_and_repeated_rows(spark, documents):
+    one, two, three = ("the harbour opens at dawn", "a violin was left on the train", "seven copper kettles stood there")
+    docs = documents([(None, one), (None, two), (5, two), (7, three), (7, three), (7, one + " and closes at night"), (None, None)])
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(None, one), (5, two), (7, three), (7, one + " and closes at night"), (None, None)], key=str)
+
+
 def test_odd_tables(spark, odd_dir, documents):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
     docs = documents([])
