@@ -156,10 +156,12 @@ def _similar(pairs: DataFrame, signed: DataFrame, held: DataFrame, similarity: f
                   .where((F.least("n_a", "n_b") >= least) & (apart <= F.col("n_a") + F.col("n_b") - 2 * least))
                   .select("a", "b", least.alias("least")), "line-pairs")
     wanted = close.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    texts = saved(held.join(wanted.hint("shuffle_hash"), "line", "left_semi").select("line", "text"), "paired-lines")
-    both = (close.join(texts.withColumnsRenamed({"line": "a", "text": "of_a"}), "a")
-            .join(texts.withColumnsRenamed({"line": "b", "text": "of_b"}), "b"))
-    shared = F.size(F.array_intersect(_run_hashes(F.col("of_a")), _run_hashes(F.col("of_b"))))
+    # Shingles are cut once for each line, not for each of its pairs.
+    runs = saved(held.join(wanted.hint("shuffle_hash"), "line", "left_semi").repartition("line")
+                 .select("line", _run_hashes(F.col("text")).alias("runs")), "paired-lines")
+    both = (close.join(runs.withColumnsRenamed({"line": "a", "runs": "of_a"}), "a")
+            .join(runs.withColumnsRenamed({"line": "b", "runs": "of_b"}), "b"))
+    shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.where(shared >= F.col("least")).select("a", "b")
 
 
