@@ -24,8 +24,8 @@ def pickup_hour(ts) -> Column:
 
 
 def weekday_name(ts) -> Column:
-    """'Sunday' .. 'Saturday'."""
-    return F.element_at(F.array(*map(F.lit, WEEKDAYS)), F.dayofweek(_col(ts)))
+    """'Sunday' .. 'Saturday'; NULL for NULL."""
+    return F.get(F.array(*map(F.lit, WEEKDAYS)), F.dayofweek(_col(ts)) - 1)
 
 
 def weekday_number(ts) -> Column:
