@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from tests.fixtures import EDGE_ROWS, write_file
 from tripmart.operators.aggregation import trip_summary, zone_day_stats
 from tripmart.operators.cleaning import build_detail, cast_trips
+from tripmart.plans.deliveries import late_delivery_refresh
 from tripmart.plans.warehouse import (
-    backfill_by_day, build_warehouse, late_delivery_refresh, open_warehouse, read_raw_table,
-    refresh_days,
+    backfill_by_day, build_warehouse, open_warehouse, read_raw_table, refresh_days,
 )
 from tripmart.sources.landing import read_raw_csv
 from tripmart.workspace import new_database_name

@@ -1,14 +1,15 @@
 import pytest
-from pyspark.errors import ParseException
+from pyspark.errors import ParseException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.fixtures import EDGE_ROWS, write_file
 from tripmart.operators.aggregation import zone_day_stats
 from tripmart.operators.cleaning import build_detail, cast_trips
+from tripmart.plans.warehouse import load_zone_day, open_warehouse
+from tripmart.sources import files
 from tripmart.sources.landing import read_raw_csv
-from tripmart.streaming.landing_stream import (
-    ingest_detail, read_ingested_detail, read_zone_day, run_to_end, zone_day_stream,
-)
+from tripmart.streaming.landing_stream import ingest_detail, read_zone_day, run_to_end, zone_day_stream
+from tripmart.workspace import new_database_name
 
 
 def _same(a, b):
@@ -20,18 +21,35 @@ def paths(tmp_path):
     return {k: str(tmp_path / k) for k in ("landing", "out", "ckpt")}
 
 
-def test_ingest_resumes_without_losing_or_repeating_files(spark, paths):
+def test_ingest_fills_the_detail_table_across_stops(spark, tmp_path, paths, monkeypatch):
+    wh = open_warehouse(spark, new_database_name("t"), str(tmp_path / "wh"))
+
+    def ingest():
+        run_to_end(ingest_detail(spark, paths["landing"], wh.detail, paths["ckpt"], max_files_per_trigger=1))
+
     write_file(paths["landing"], "a.csv", EDGE_ROWS[:8])
-    run_to_end(ingest_detail(spark, paths["landing"], paths["out"], paths["ckpt"], max_files_per_trigger=1))
-    # A restart with no new file changes nothing.
-    run_to_end(ingest_detail(spark, paths["landing"], paths["out"], paths["ckpt"], max_files_per_trigger=1))
+    ingest()
+    ingest()  # A restart with no new file changes nothing.
     write_file(paths["landing"], "b.csv", EDGE_ROWS[8:])
-    write_file(paths["landing"], "a_resend.csv", EDGE_ROWS[:2])
-    run_to_end(ingest_detail(spark, paths["landing"], paths["out"], paths["ckpt"], max_files_per_trigger=1))
-    got = read_ingested_detail(spark, paths["out"])
+    write_file(paths["landing"], "a_resend.csv", EDGE_ROWS[:3])
+    move, left = files.move, [1]
+
+    def stops(*args):
+        if not left:
+            raise OSError("stopped")
+        left.pop()
+        move(*args)
+
+    monkeypatch.setattr(files, "move", stops)  # Stops with one of the batch's files placed.
+    with pytest.raises(StreamingQueryException):
+        ingest()
+    monkeypatch.setattr(files, "move", move)
+    ingest()
     expected = build_detail(cast_trips(read_raw_csv(spark, paths["landing"]).drop("source_file")))
-    assert _same(got, expected)
-    assert got.where("dolocationid = 1").count() == 2
+    assert _same(spark.table(wh.detail), expected)
+    assert spark.table(wh.detail).where("dolocationid = 1").count() == 2
+    load_zone_day(spark, wh)
+    assert _same(spark.table(wh.zone_day), zone_day_stats(expected))
 
 
 def test_zone_day_stream_updates_earlier_days(spark, paths):

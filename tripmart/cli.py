@@ -20,10 +20,10 @@ if __package__ in (None, ""):
 
 from pyspark.sql import SparkSession
 
-from tripmart.plans.warehouse import (
-    audited_late_refresh, build_warehouse, late_delivery_refresh, open_warehouse,
-    refresh_days_from_landing,
+from tripmart.plans.deliveries import (
+    audited_late_refresh, late_delivery_refresh, replace_resent_files, run_schedule,
 )
+from tripmart.plans.warehouse import build_warehouse, open_warehouse, refresh_days_from_landing
 from tripmart.sources.landing import parquet_to_csv, register_raw_table
 from tripmart.sources.tables import export_csv
 
@@ -52,6 +52,8 @@ def _parser() -> argparse.ArgumentParser:
     late.add_argument("--landed-after", required=True, help="yyyy-mm-ddThh:mm:ss, UTC")
     late.add_argument("--audit-out", default=None,
                       help="also write, per refreshed day, zone-day rows and trips before and after (CSV)")
+    common(sub.add_parser("replace", help="let re-sent files (X_resend.csv) take the place of their originals"))
+    common(sub.add_parser("schedule", help="make every run that is due, one per landing date, and resume a stopped one"))
     convert = sub.add_parser("convert", help="convert published Parquet trips into a CSV landing folder")
     convert.add_argument("--trips", required=True, help="Parquet file or folder")
     convert.add_argument("--landing", required=True, help="folder to write; its files are replaced")
@@ -85,6 +87,10 @@ def main(argv=None, spark: SparkSession | None = None) -> int:
             export_csv(audit, args.audit_out, single_file=True)
         else:
             late_delivery_refresh(spark, wh, args.landing, landed_after, args.profile)
+    elif args.command == "replace":
+        replace_resent_files(spark, wh, args.landing, args.profile)
+    elif args.command == "schedule":
+        run_schedule(spark, wh, args.landing, args.profile)
     elif args.command == "export":
         export_csv(spark.table(wh.summary), args.out, args.single_file)
     return 0

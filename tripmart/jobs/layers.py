@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tripmart.jobs.inputs import fresh_warehouse, trips
 from tripmart.jobs.sql import (
-    BASIC_DETAIL_SQL, STRICT_DETAIL_SQL, SUMMARY_SQL, ZONE_DAY_SQL,
+    BASIC_DETAIL_SQL, STRICT_DETAIL_SQL, SUMMARY_SQL, ZONE_DAY_SQL, zone_day_sql,
 )
 from tripmart.operators.aggregation import trip_summary, zone_day_stats
 from tripmart.operators.cleaning import build_detail
 from tripmart.plans.warehouse import (
-    Warehouse, backfill_by_day, load_detail, load_zone_day, publish_summary, refresh_days,
+    Warehouse, backfill_by_day, build_warehouse, load_detail, load_zone_day, publish_summary, refresh_days,
 )
-from tripmart.schemas import SUMMARY_SCHEMA, TRIP_COLUMNS
+from tripmart.schemas import RAW_TYPES, SUMMARY_SCHEMA, TRIP_COLUMNS
 from tripmart.sources.landing import parquet_to_csv, read_typed_csv
 from tripmart.sources.tables import (
     create_text_table, export_csv, overwrite_partitions, overwrite_text_table,
@@ -157,3 +157,20 @@ def daily_refresh(spark: SparkSession, folder: str,
     """
     wh = built_warehouse(spark, folder)
     return refresh_days(spark, wh, trips(spark, folder), days)
+
+
+# NaN and infinities have no decimal text, so they are missing after the way through CSV.
+_FINITE_TRIPS = "(SELECT " + ", ".join(
+    f"CASE WHEN isfinite({c}) THEN {c} END AS {c}" if kind == "double" else c for c, kind in RAW_TYPES.items()) + " FROM taxi_trips) taxi_trips"
+PUBLISHED_MONTH_RUN_SQL = (
+    "SELECT pickup_date, pulocationid, trip_count, avg_fare_amount, avg_tip_amount, total_amount_sum FROM ("
+    + zone_day_sql(BASIC_DETAIL_SQL.replace("FROM taxi_trips", "FROM " + _FINITE_TRIPS)) + ") z")
+
+
+def published_month_run(spark: SparkSession, folder: str) -> DataFrame:
+    """From the published trip file through every layer to the dashboard's CSV export, read back."""
+    empty = fresh_warehouse(spark)
+    landing = parquet_to_csv(spark, trips(spark, folder), f"{empty.location}/landing")
+    wh = build_warehouse(spark, landing, empty.database, empty.location, "basic")
+    path = export_csv(spark.table(wh.summary), f"{wh.location}/export/summary_csv")
+    return read_csv_export(spark, path, SUMMARY_SCHEMA)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.jobs.inputs import trips, zones
 from tripmart.jobs.sql import STRICT_DETAIL_SQL, over_summary
-from tripmart.operators import reports
+from tripmart.operators import forecast, reports, traffic
 from tripmart.operators.aggregation import trip_summary, zone_day_stats
 from tripmart.operators.cleaning import build_detail
 
@@ -36,6 +36,29 @@ WEEKEND_SPLIT_SQL = over_summary("""
 SELECT CASE WHEN dayofweek(pickup_date) IN (0, 6) THEN 'weekend' ELSE 'weekday' END AS day_type,
        CAST(count(*) AS BIGINT) AS days, CAST(sum(t) AS BIGINT) AS trips, sum(t) / count(*) AS avg_daily_trips
 FROM (SELECT pickup_date, sum(trip_count) AS t FROM summary GROUP BY 1) d GROUP BY 1""")
+# Each end of a trip counts at its own time; a trip under way has started and not ended.
+PEAK_TRIPS_IN_PROGRESS_SQL = f"""
+WITH t AS (SELECT tpep_pickup_datetime AS s, tpep_dropoff_datetime AS e FROM ({STRICT_DETAIL_SQL}) d
+           WHERE tpep_dropoff_datetime > tpep_pickup_datetime),
+ends AS (SELECT s AS ts, 1 AS started, 1 AS change FROM t UNION ALL SELECT e, 0, -1 FROM t),
+moments AS (SELECT ts, sum(started) AS started, sum(sum(change)) OVER (ORDER BY ts) AS n FROM ends GROUP BY ts)
+SELECT CAST(ts AS DATE) AS pickup_date, CAST(hour(ts) AS INTEGER) AS pickup_hour, CAST(max(n) AS BIGINT) AS peak_trips,
+       arg_min(ts, (-n, ts)) AS peak_at
+FROM moments WHERE started > 0 GROUP BY 1, 2"""
+ZONE_PAIR_FLOWS_SQL = f"""
+SELECT pulocationid, dolocationid, CAST(count(*) AS BIGINT) AS trip_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY pulocationid) AS pickup_share,
+       median(date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime))
+         FILTER (tpep_dropoff_datetime > tpep_pickup_datetime) / 60 AS median_minutes,
+       CAST(sum(CAST(fare_amount AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS avg_fare_amount
+FROM ({STRICT_DETAIL_SQL}) d GROUP BY 1, 2"""
+ZONE_BALANCE_BY_HOUR_SQL = f"""
+WITH d AS ({STRICT_DETAIL_SQL}),
+ends AS (SELECT pulocationid AS location_id, hour(tpep_pickup_datetime) AS h, 1 AS p FROM d
+         UNION ALL SELECT dolocationid, hour(tpep_dropoff_datetime), 0 FROM d)
+SELECT location_id, CAST(h AS INTEGER) AS hour, CAST(sum(p) AS BIGINT) AS pickups, CAST(sum(1 - p) AS BIGINT) AS dropoffs,
+       CAST(sum(1 - 2 * p) AS BIGINT) AS net
+FROM ends WHERE location_id IS NOT NULL GROUP BY 1, 2"""
 _POINTS = """
 SELECT pulocationid, CAST(sum(trip_count) AS BIGINT) AS trip_count,
   CAST(sum(CASE WHEN avg_fare_amount IS NOT NULL THEN CAST(avg_fare_amount * trip_count AS DECIMAL(18,2)) END) AS DOUBLE)
@@ -167,3 +190,24 @@ def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
 def payment_mix_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Per zone and payment type: trips, fare and tip totals, trip share and tips as a share of fares."""
     return reports.payment_mix_by_zone(build_detail(trips(spark, folder), "strict"))
+
+
+def peak_trips_in_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, the most trips under way at once and when: the fleet that is needed."""
+    return traffic.peak_trips_in_progress(build_detail(trips(spark, folder), "strict"))
+
+
+def zone_pair_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Where trips go: per pickup and drop-off zone, trips, share, median minutes and mean fare."""
+    return traffic.zone_pair_flows(build_detail(trips(spark, folder), "strict"))
+
+
+def zone_balance_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrivals against departures per zone and hour of day: where empty cabs gather or run short."""
+    return traffic.zone_balance_by_hour(build_detail(trips(spark, folder), "strict"))
+
+
+def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily trips per zone for the last week of January, forecast from the days before."""
+    first, last_known, last = dt.date(2025, 1, 1), dt.date(2025, 1, 24), dt.date(2025, 1, 31)
+    return forecast.forecast_demand(build_detail(trips(spark, folder), "strict"), first, last_known, last)

@@ -10,9 +10,10 @@ crash in the middle of it, leaves the same tables. A refresh recomputes chosen
 days from all their current raw rows; days it is not asked about are not
 rewritten.
 
-The optional raw_days copy parses the delivered text once and keeps every
-typed row under its pickup day. A late-delivery refresh then reads only the
-late files and the touched days of the copy, instead of every landing file.
+The optional raw_days copy (plans.raw_days) parses the delivered text once and
+keeps every typed row under its pickup day. New deliveries (plans.deliveries)
+then read only their own files and the touched days of the copy, instead of
+every landing file.
 """
 
 from __future__ import annotations
@@ -26,11 +27,9 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.aggregation import trip_summary, zone_day_stats
 from tripmart.operators.cleaning import build_detail, cast_trips
-from tripmart.operators.quality import refresh_audit
-from tripmart.schemas import (
-    DETAIL_SCHEMA, PICKUP_TS, RAW_DAYS_SCHEMA, SUMMARY_SCHEMA, TRIP_COLUMNS, ZONE_DAY_SCHEMA,
-)
-from tripmart.sources.landing import read_raw_csv, read_raw_table, register_raw_table
+from tripmart.plans import raw_days
+from tripmart.schemas import DETAIL_SCHEMA, PICKUP_TS, SUMMARY_SCHEMA, TRIP_COLUMNS, ZONE_DAY_SCHEMA
+from tripmart.sources.landing import read_raw_table, register_raw_table
 from tripmart.sources.tables import (
     clear_partitions, create_partitioned_table, create_text_table, overwrite_partitions,
     folder_exists, overwrite_text_table, row_count, use_database,
@@ -58,6 +57,10 @@ class Warehouse:
     def raw_days(self) -> str:
         return self._name("ods_taxi_tripdata_by_day")
 
+    @property
+    def file_days(self) -> str:
+        return self._name("ods_file_days")
+
     @property
     def detail(self) -> str:
         return self._name("dwd_taxi_tripdata")
@@ -85,16 +88,10 @@ def open_warehouse(spark: SparkSession, database: str, location: str) -> Warehou
                              comment="Trips, mean fare, tip and distance, and revenue per pickup zone and day")
     create_text_table(spark, wh.summary, SUMMARY_SCHEMA, location=f"{wh.location}/summary")
     if folder_exists(spark, f"{wh.location}/raw_days"):
-        _register_raw_days(spark, wh)
+        raw_days.register(spark, wh)
     return wh
 
 
-def _register_raw_days(spark: SparkSession, wh: Warehouse) -> None:
-    create_partitioned_table(spark, wh.raw_days, RAW_DAYS_SCHEMA, fmt="parquet",
-                             location=f"{wh.location}/raw_days",
-                             comment="Typed raw trips with their delivered file, by pickup day")
-
-
 def load_detail(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame,
                 profile: str = "strict") -> int:
     """Clean raw trips into the detail table (days present are replaced); returns
@@ -147,8 +144,8 @@ def build_warehouse(spark: SparkSession, landing_path: str, database: str, locat
     wh = open_warehouse(spark, database, location)
     register_raw_table(spark, wh.raw, landing_path)
     if raw_by_day:
-        _register_raw_days(spark, wh)
-        store_raw_days(cast_trips(read_raw_table(spark, wh.raw, source="file_path")), wh)
+        raw_days.register(spark, wh)
+        raw_days.store(cast_trips(read_raw_table(spark, wh.raw, source="file_path")), wh, profile)
         raw = spark.table(wh.raw_days).select(*TRIP_COLUMNS)
     else:
         raw = cast_trips(read_raw_table(spark, wh.raw, with_source_file=False))
@@ -156,18 +153,6 @@ def build_warehouse(spark: SparkSession, landing_path: str, database: str, locat
     return wh
 
 
-def with_pickup_day(raw_typed: DataFrame) -> DataFrame:
-    """Typed raw rows (with source_file) and their pickup day; rows without one are
-    left out, as no cleaning profile keeps them."""
-    day = F.to_date(PICKUP_TS)
-    return raw_typed.withColumn("pickup_date", day).where(F.col("pickup_date").isNotNull())
-
-
-def store_raw_days(raw_typed: DataFrame, wh: Warehouse) -> None:
-    """Replace the days present in the typed raw rows in the raw_days copy."""
-    overwrite_partitions(by_day(with_pickup_day(raw_typed)), wh.raw_days)
-
-
 def _day_filter(days: list[dt.date]):
     # A range on the raw timestamp reaches the scan as a pushed filter; the
     # exact day test then keeps only the requested days.
@@ -207,8 +192,10 @@ def refresh_days_from_landing(spark: SparkSession, wh: Warehouse, days, profile:
     if not days or not spark.catalog.tableExists(wh.raw_days):
         return refresh_days(spark, wh, cast_trips(read_raw_table(spark, wh.raw, with_source_file=False)), days, profile)
     raw = cast_trips(read_raw_table(spark, wh.raw, source="file_path")).where(_day_filter(days))
-    apply_late_rows(spark, wh, days, materialize(with_pickup_day(raw)), profile)
-    return spark.table(wh.summary)
+    rows = materialize(raw_days.with_pickup_day(raw))
+    summary = refresh_days(spark, wh, rows.select(*TRIP_COLUMNS), days, profile)
+    raw_days.replace(spark, wh, rows, days, profile)
+    return summary
 
 
 def _as_dates(days) -> list[dt.date]:
@@ -226,105 +213,6 @@ def replace_days(spark: SparkSession, wh: Warehouse, fresh: DataFrame, emptied=(
     clear_partitions(spark, wh.zone_day, "pickup_date", emptied)
 
 
-def late_delivery_refresh(spark: SparkSession, wh: Warehouse, landing_path: str,
-                          landed_after: dt.datetime, profile: str = "strict") -> DataFrame:
-    """Refresh the pickup days held by files that landed after the given time.
-
-    The touched days are recomputed from all their raw rows, so late and
-    re-sent deliveries reach every layer. A warehouse built with a raw_days
-    copy goes through it (see late_rows_by_day); otherwise every landing file
-    is read again. Returns the summary.
-    """
-    _, apply = _prepare_late_refresh(spark, wh, landing_path, landed_after, profile)
-    apply()
-    return spark.table(wh.summary)
-
-
-def audited_late_refresh(spark: SparkSession, wh: Warehouse, landing_path: str,
-                         landed_after: dt.datetime, profile: str = "strict") -> DataFrame:
-    """A late-delivery refresh that reports, per refreshed day, what it changed.
-
-    The touched days' zone-day rows are copied to the checkpoint folder before
-    the refresh rewrites their partitions, then compared with the rows after
-    it (see quality.refresh_audit).
-    """
-    days, apply = _prepare_late_refresh(spark, wh, landing_path, landed_after, profile)
-    day = F.col("pickup_date")
-    before = materialize(spark.table(wh.zone_day).where(day.isin(days)))
-    apply()
-    spark.catalog.refreshTable(wh.zone_day)
-    after = spark.table(wh.zone_day).where(day.isin(days))
-    return refresh_audit(before, after, days)
-
-
-def _prepare_late_refresh(spark: SparkSession, wh: Warehouse, landing_path: str,
-                          landed_after: dt.datetime, profile: str):
-    """The pickup days a late refresh touches, and a function that applies it."""
-    spark.catalog.refreshTable(wh.raw)
-    if spark.catalog.tableExists(wh.raw_days):
-        days, rows = late_rows_by_day(spark, wh, landing_path, landed_after)
-        return days, lambda: apply_late_rows(spark, wh, days, rows, profile)
-    days = late_days(spark, landing_path, landed_after, profile)
-    raw = cast_trips(read_raw_table(spark, wh.raw, with_source_file=False))
-    return days, lambda: refresh_days(spark, wh, raw, days, profile)
-
-
-def late_days(spark: SparkSession, landing_path: str, landed_after: dt.datetime,
-              profile: str = "strict") -> list[dt.date]:
-    """Pickup days of the kept rows in files that landed after the given time.
-
-    A file's landing time is its modification time in the landing folder
-    (interpreted in UTC); only those files are read.
-    """
-    touched = build_detail(cast_trips(_late_files(spark, landing_path, landed_after)), profile)
-    days = sorted(r[0] for r in touched.select("pickup_date").distinct().collect())
-    log.info("late files touch %d pickup days", len(days))
-    return days
-
-
-def _late_files(spark: SparkSession, landing_path: str, landed_after: dt.datetime) -> DataFrame:
-    return read_raw_csv(spark, landing_path, source="file_path", timeZone="UTC",
-                        modifiedAfter=landed_after.strftime("%Y-%m-%dT%H:%M:%S"))
-
-
-def late_rows_by_day(spark: SparkSession, wh: Warehouse, landing_path: str,
-                     landed_after: dt.datetime) -> tuple[list[dt.date], DataFrame]:
-    """The touched pickup days and their new raw rows, from the raw_days copy.
-
-    The files that landed after the given time are read once. In the touched
-    days, their rows replace every row that came from a file of the same path
-    (a re-sent file); the touched days are the days of the late rows plus the
-    days such a file held before. Besides the late files, only the file and
-    day columns of the copy and the touched days of it are read.
-    """
-    delivered = materialize(cast_trips(_late_files(spark, landing_path, landed_after)))
-    late = with_pickup_day(delivered)
-    # A re-sent file without a readable pickup time still replaces its earlier rows.
-    late_files = delivered.select("source_file").distinct()
-    copy = spark.table(wh.raw_days)
-    resent = copy.join(late_files, "source_file", "left_semi")
-    touched = late.select("pickup_date").union(resent.select("pickup_date")).distinct()
-    days = sorted(r[0] for r in touched.collect())
-    log.info("late files touch %d pickup days", len(days))
-    kept = copy.where(F.col("pickup_date").isin(days)).join(
-        late_files, "source_file", "left_anti")
-    return days, materialize(kept.unionByName(late))
-
-
-def apply_late_rows(spark: SparkSession, wh: Warehouse, days, rows: DataFrame,
-                    profile: str = "strict") -> DataFrame:
-    """Refresh the touched days from their raw rows, then write those to the copy.
-
-    The copy comes last: a run that stops before it finds the same days again.
-    """
-    summary = refresh_days(spark, wh, rows.select(*TRIP_COLUMNS), days, profile)
-    if days:
-        overwrite_partitions(by_day(rows), wh.raw_days)
-        present = {r[0] for r in rows.select("pickup_date").distinct().collect()}
-        clear_partitions(spark, wh.raw_days, "pickup_date", [d for d in days if d not in present])
-    return summary
-
-
 def backfill_by_day(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame,
                     days=None, profile: str = "strict") -> DataFrame:
     """Fill the warehouse one pickup day at a time, oldest first.

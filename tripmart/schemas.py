@@ -62,6 +62,9 @@ RAW_SCHEMA = struct(RAW_TYPES)
 # Typed raw rows kept by pickup day, with the delivered file each came from.
 RAW_DAYS_TYPES = dict(RAW_TYPES, source_file="string", pickup_date="date")
 RAW_DAYS_SCHEMA = struct(RAW_DAYS_TYPES)
+# Which pickup days each delivered file holds, with its raw rows and those that cleaning keeps.
+FILE_DAYS_TYPES = {"source_file": "string", "raw_rows": "bigint", "kept_rows": "bigint", "pickup_date": "date"}
+FILE_DAYS_SCHEMA = struct(FILE_DAYS_TYPES)
 DETAIL_SCHEMA = struct(DETAIL_TYPES)
 
 ZONE_DAY_TYPES = {

@@ -13,11 +13,13 @@ are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.schemas import RAW_SCHEMA, RAW_TEXT_SCHEMA, TRIP_COLUMNS
-from tripmart.sources.tables import _quote, _sql_text
+from tripmart.sources.tables import _sql_text, quoted
 
 
 def csv_options(sep: str = ",", quote: str = '"', escape: str = '"') -> dict:
@@ -27,16 +29,39 @@ def csv_options(sep: str = ",", quote: str = '"', escape: str = '"') -> dict:
 
 
 def read_raw_csv(spark: SparkSession, path: str, sep: str = ",", quote: str = '"',
-                 escape: str = '"', source: str = "file_name", **reader_options) -> DataFrame:
+                 escape: str = '"', source: str = "file_name", landed: bool = False, **reader_options) -> DataFrame:
     """The 20 trip columns as text plus source_file: by default the file name
-    without folder, or with source="file_path" the whole path.
+    without folder, or with source="file_path" the whole path. With landed, the
+    landing_date of the file follows.
 
     Extra reader options (for instance modifiedAfter/modifiedBefore with
     timeZone) restrict which files are read.
     """
     options = dict(csv_options(sep, quote, escape), **reader_options)
     df = spark.read.schema(RAW_TEXT_SCHEMA).options(**options).csv(path)
-    return df.select(*TRIP_COLUMNS, F.col(f"_metadata.{source}").alias("source_file"))
+    more = [landing_date().alias("landing_date")] if landed else []
+    return df.select(*TRIP_COLUMNS, F.col(f"_metadata.{source}").alias("source_file"), *more)
+
+
+def landed_between(after: dt.datetime | None = None, before: dt.datetime | None = None) -> dict:
+    """Reader options for the files that landed after and before the given times, in UTC.
+
+    A file's landing time is its modification time; both ends are exclusive.
+    """
+    options = {"modifiedAfter": after, "modifiedBefore": before}
+    return {"timeZone": "UTC", **{k: v.isoformat(timespec="microseconds") for k, v in options.items() if v}}
+
+
+def list_landing(spark: SparkSession, path: str, **reader_options) -> DataFrame:
+    """The delivered files, source_file and landing_date (UTC), without reading their content."""
+    files = spark.read.format("binaryFile").options(**reader_options).load(path)
+    return files.select(F.col("_metadata.file_path").alias("source_file"), landing_date().alias("landing_date"))
+
+
+def landing_date() -> Column:
+    """The date (UTC) on which the file of a scanned row landed."""
+    seconds = F.unix_seconds(F.col("_metadata.file_modification_time"))
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
 
 
 def register_raw_table(spark: SparkSession, name: str, path: str, sep: str = ",",
@@ -49,7 +74,7 @@ def register_raw_table(spark: SparkSession, name: str, path: str, sep: str = ","
     """
     cols = ", ".join(f"`{c}` string" for c in TRIP_COLUMNS)
     opts = ", ".join(f"'{k}' = {_sql_text(v)}" for k, v in csv_options(sep, quote, escape).items())
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({cols}) USING csv "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({cols}) USING csv "
               f"OPTIONS ({opts}) COMMENT {_sql_text(comment)} LOCATION {_sql_text(path)}")
     spark.catalog.refreshTable(name)
     return name

@@ -27,7 +27,7 @@ def _lenient_cast(value, source_type, target_type):
     return value.try_cast(target_type)
 
 
-def _quote(name: str) -> str:
+def quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
@@ -38,7 +38,7 @@ def _sql_text(value: str) -> str:
 def use_database(spark: SparkSession, name: str, location: str | None = None) -> str:
     """Create the database if missing; layer tables are then named database.table."""
     where = f" LOCATION {_sql_text(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)}{where}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}{where}")
     return name
 
 
@@ -52,7 +52,7 @@ def create_partitioned_table(spark: SparkSession, name: str, schema: StructType,
     """
     existed = spark.catalog.tableExists(name)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parts = [f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({cols}) USING {fmt}",
+    parts = [f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({cols}) USING {fmt}",
              "OPTIONS ('partitionOverwriteMode' = 'dynamic')",
              f"PARTITIONED BY (`{partition_by}`)"]
     if comment:
@@ -82,7 +82,7 @@ def _recover_partitions(spark: SparkSession, name: str) -> None:
 
 
 def storage_properties(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(name)}").collect()
     for row in rows:
         if row.col_name == "Storage Properties":
             return row.data_type or ""
@@ -142,7 +142,7 @@ def clear_partitions(spark: SparkSession, table: str, column: str, values) -> No
     try:
         for value in values:
             literal = _partition_literal(value)
-            spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} "
+            spark.sql(f"INSERT OVERWRITE TABLE {quoted(table)} "
                       f"PARTITION (`{column}` = {literal}) SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)

@@ -5,9 +5,8 @@ Progress lives in a checkpoint folder, so a stopped job resumes where it left
 off: every file is applied exactly once. A file must appear in the folder
 whole (written elsewhere, then moved in), as for any Spark file stream.
 
-ingest_detail   appends strict detail rows to an ORC folder partitioned by
-                pickup_date through Spark's file sink, whose commit log makes
-                each micro-batch visible exactly once.
+ingest_detail   appends strict detail rows to the warehouse's detail table,
+                every micro-batch exactly once (files.append_once).
 zone_day_stream keeps the zone-day aggregate current. The per-key counts and
                 exact sums live in the streaming state (no watermark, so a late
                 file still updates its own day); each micro-batch rewrites
@@ -23,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.operators.aggregation import zone_day_stats
 from tripmart.operators.cleaning import build_detail, cast_trips
-from tripmart.schemas import DETAIL_SCHEMA, RAW_TEXT_SCHEMA, TRIP_COLUMNS, ZONE_DAY_KEYS, ZONE_DAY_SCHEMA
+from tripmart.schemas import RAW_TEXT_SCHEMA, TRIP_COLUMNS, ZONE_DAY_KEYS, ZONE_DAY_SCHEMA
+from tripmart.sources.files import append_once
 from tripmart.sources.landing import csv_options
 from tripmart.workspace import materialize
 
@@ -46,24 +46,26 @@ def strict_detail_stream(spark: SparkSession, landing_path: str,
     return build_detail(cast_trips(raw), "strict")
 
 
-def ingest_detail(spark: SparkSession, landing_path: str, detail_path: str, checkpoint: str,
+def ingest_detail(spark: SparkSession, landing_path: str, detail_table: str, checkpoint: str,
                   max_files_per_trigger: int | None = None,
                   available_now: bool = True) -> StreamingQuery:
-    """Start appending strict detail rows of newly landed files to detail_path."""
+    """Start appending strict detail rows of newly landed files to the detail table.
+
+    The stream writes no raw_days copy. Refresh its days from the landing folder,
+    and don't load the same files through the copy as well.
+    """
     detail = strict_detail_stream(spark, landing_path, max_files_per_trigger)
-    writer = (detail.writeStream.format("orc").outputMode("append")
-              .partitionBy("pickup_date")
-              .option("path", detail_path)
+    batches = f"{checkpoint.rstrip('/')}/batches"
+
+    def append(rows: DataFrame, batch_id: int) -> None:
+        append_once(rows, detail_table, f"{batches}/{batch_id}")
+
+    writer = (detail.writeStream.outputMode("append").foreachBatch(append)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_ingested_detail(spark: SparkSession, detail_path: str) -> DataFrame:
-    """The committed rows of an ingested detail folder (the sink's log decides)."""
-    return spark.read.schema(DETAIL_SCHEMA).orc(detail_path)
-
-
 def _read_zone_day(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.schema(ZONE_DAY_SCHEMA).orc(path)
