@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import exact_dedup, license_scan, line_dedup, packing, pii, piece_sampling
-from tripmart.llm import quality, secret_scan, simhash, topk_search
+from tripmart.llm import exact_dedup, lexical_search, license_scan, line_dedup, packing, pii, piece_sampling
+from tripmart.llm import quality, secret_scan, simhash, topk_search, whitening
 
 #: Stands in for a secret key; a real run passes its own to pii.pseudonymize.
 EXAMPLE_KEY = b"replace this key"
@@ -104,3 +104,14 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without lines that repeat or nearly repeat an earlier one."""
     return line_dedup.dedup_lines(_table(spark, sf_dir, "documents")).select("doc_id", "text", "lines_removed")
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    white = whitening.whiten(_table(spark, sf_dir, "embeddings"), 4)
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical_search.rank_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), 20)
