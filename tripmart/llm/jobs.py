@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import exact_dedup, lexical_search, license_scan, line_dedup, packing, pii, piece_sampling
+from tripmart.llm import exact_dedup, language_model, lexical_search, license_scan, line_dedup, packing, pii, piece_sampling
 from tripmart.llm import quality, secret_scan, simhash, topk_search, whitening
 
 #: Stands in for a secret key; a real run passes its own to pii.pseudonymize.
@@ -115,3 +115,8 @@ def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The twenty documents that match each benchmark item best."""
     return lexical_search.rank_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), 20)
+
+
+def scored_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """log10 probability of every document, by token frequencies and by the language model."""
+    return language_model.score_texts(_table(spark, sf_dir, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"))
