@@ -60,3 +60,10 @@ def test_a_changed_wording_is_found_with_its_place(documents):
 def test_plain_prose_and_empty_table(documents):
     assert scan_licenses(documents([])).count() == 0
     assert scan_licenses(documents([(1, "use of the software in the source and with the license of all")])).first().spans == []
+
+
+def test_each_notice_gets_its_own_label_only():
+    automaton = LicenseAutomaton(TEMPLATES)
+    for label, several in TEMPLATES.items():
+        for text in several:
+            assert {s[0] for s in automaton.spans(words_of("before " + text + " after"))} == {label}

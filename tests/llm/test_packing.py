@@ -42,7 +42,7 @@ def test_all_documents_are_packed(spark, corpus_dir, tokenizers):
 
 def test_odd_texts(spark, documents, tokenizers, tmp_path):
     tokenizer = Tokenizer.from_file(os.path.join(tokenizers, "word_bpe_49k.json"))
-    odd = [None, "", " \n", "a\x1cb\x1fc", "It's, THE end!!.", "x<|endoftext|>y <|ENDOFTEXT|>.", "İI ΑΣ, ΑΣ. ²,", "é ́a,",
+    odd = [None, "", " \n", "a\x1cb\x1fc", "It's, THE end!!.", "x<|endoftext|>y <|ENDOFTEXT|>.", "TÜRKİYE CUMHURİYETİ. İ. é́. İI ΑΣ, ΑΣ. ²,", "é ́a,",
            "漢字かな 12,34. a b c\u0085d", "don't. 'll,. ..,", "word " * 9000, "ÉCOLE, École."]
     documents(list(enumerate(odd))).write.parquet(f"{tmp_path}/documents.parquet")
     check(dict(enumerate(odd)), jobs.packed_sequences(spark, str(tmp_path)).collect(), tokenizer)

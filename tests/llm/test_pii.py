@@ -1,4 +1,5 @@
 import re
+import unicodedata
 
 import pytest
 
@@ -49,6 +50,25 @@ def test_all_words_of_a_name_are_replaced(name):
     assert kept <= {"von"} and new.endswith(" came.")
 
 
+@pytest.mark.parametrize("name", ["Dr. 王伟", "Dr. Øé", "Señor Íñigo", "Dr. Ünal Şahin", "Dr. Δήμος", "Dr. דוד", "Dr. محمد", "Dr. 김민수"])
+def test_names_of_every_script_change_and_keep_their_script(name):
+    new = replaced(f"{name} came.")
+    old, got = name.split(" ", 1)[1], new.split(" ", 1)[1].removesuffix(" came.")
+    for a, b in zip(old.split(), got.split(), strict=True):
+        assert a != b and len(a) == len(b)
+        assert [unicodedata.name(c).split()[0] for c in a] == [unicodedata.name(c).split()[0] for c in b]
+
+
+def test_no_value_is_its_own_surrogate():
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    assert not [n for a in letters for b in letters for n in [f"{a}{b}k"] if KEY.name(n) == n]
+    assert not [(a, b) for a in range(7) for b in range(9) if KEY.permute("all", [a, b], [7, 9]) == [a, b]]
+
+
+def test_numbers_that_no_card_has_stay():
+    assert replaced("Order 8007782375593431 of 1234567812345678") == "Order 8007782375593431 of 1234567812345678"
+
+
 def test_dates_are_no_phone_numbers():
     text = "On 01.05.2024 12:30, 01-05-2024 12 30 and 2024-01-05 12 30 45"
     assert replaced(text) == text

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -33,6 +34,20 @@ TEMPLATES = {
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version.",
     ],
+    "lgpl": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+        "(at your option) any later version.",
+    ],
+    "agpl": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version.",
+    ],
+    "mpl": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met: Redistributions of source code must retain the above copyright "
@@ -42,6 +57,10 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
+    "cc-by": ["Licensed under CC BY 4.0.",
+              "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "cc-by-sa": ["Licensed under CC BY-SA 4.0.",
+                 "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
 }
@@ -143,7 +162,8 @@ class LicenseAutomaton:
         """(label, first word, end word, share of the template covered) of each span.
 
         Matches of one template that follow each other in both the template and
-        the text, with small gaps, form one span.
+        the text, with small gaps, form one span. Where spans of several templates
+        overlap, the one that covers the largest share of its template stays.
         """
         open_: dict[int, list[int]] = {}
         done = []
@@ -165,7 +185,14 @@ class LicenseAutomaton:
                     open_[template] = [begin, end, to, length]
         for template, chain in open_.items():
             close(template, chain)
-        return sorted((s for s in done if s[3] >= LEAST_COVER), key=lambda s: (s[1], s[2], s[0]))
+        kept: list[tuple[str, int, int, float]] = []
+        ends: list[int] = []  # Kept spans don't overlap, so their ends are in the order of their starts.
+        for span in sorted((s for s in done if s[3] >= LEAST_COVER), key=lambda s: (-s[3], s[1] - s[2], s[1], s[0])):
+            at = bisect_right(ends, span[1])
+            if at == len(ends) or kept[at][1] >= span[2]:
+                kept.insert(at, span)
+                ends.insert(at, span[2])
+        return kept
 
 
 def phrase_places(words: list[bytes], phrases: dict[str, str]) -> dict[str, list[int]]:

@@ -41,7 +41,7 @@ class WordIds(dict):
         stem = word.rstrip(".,")
         if "<|" in word:
             ids = self.encode(word)
-        elif stem != word and stem[-1:].isalnum():
+        elif stem != word and stem[-1:].isascii() and stem[-1:].isalnum():
             ids = self[stem] + self[word[len(stem):]]
         elif word.isascii() and word != word.lower():
             ids = self[word.lower()]

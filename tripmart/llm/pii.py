@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import ipaddress
 import re
-from collections.abc import Callable, Iterator
+import unicodedata
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -29,7 +31,7 @@ EMAIL = re.compile(r"(?<![\w.+-])([\w+-][\w.+-]*)@([\w-]+(?:\.[\w-]+)+)")
 NUMBER = re.compile(
     r"(?<![\w.])(?:"
     r"(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\d)"
-    r"|(?P<card>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{4}[ -]?\d{6}[ -]?\d{5})(?!\w)"
+    r"|(?P<card>[2-6]\d{3}(?:(?:[ -]?\d{4}){2}[ -]?\d{1,7}|[ -]?\d{6}[ -]?\d{5}))(?!\w)"
     r"|(?P<phone>(?P<country>\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}|(?P<abroad>\+\d{1,3}[ .-])(?:\(0\)[ .-]?)?"
     r"(?:\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\d(?:[ .-]?\d{2,4}){2,5})"
     r"|(?P<joined>\+(?:[17]|\d\d))\d{6,13}"
@@ -45,7 +47,33 @@ NAME = re.compile(rf"\b(?:{'|'.join(TITLES)})\b\.?((?:(?: (?:{'|'.join(PARTICLES
 NAME_PART = re.compile(r"[^\W\d_]{2,}")
 KINDS = ("email", "ip", "card", "phone", "name")
 
-_CLASS = {c: (a, i) for a in ALPHABETS for i, c in enumerate(a)}
+_CLASS = {c: (n, i) for n, a in enumerate(ALPHABETS) for i, c in enumerate(a)}
+
+
+def _script(c: str) -> str:
+    return unicodedata.name(c, "").split(" ")[0]
+
+
+@cache
+def _neighbours(first: int, last: int, script: str) -> str:
+    """The letters of one script in a range of characters that have no case, or a capital of their own."""
+    letters = (c for c in map(chr, range(first, last)) if c.isalpha() and _script(c) == script)
+    return "".join(c for c in letters if c not in _CLASS and c == c.lower() and len(c.upper()) == 1 and c.upper().lower() == c)
+
+
+@cache
+def _class(c: str) -> tuple[str, int] | None:
+    """The letters that may stand in for c, and its place there; None if c stays.
+
+    A letter of no alphabet above is replaced by one from its part of the character
+    table, so accented letters stay accented and every script stays itself.
+    """
+    if c in _CLASS:
+        return ALPHABETS[_CLASS[c][0]], _CLASS[c][1]
+    size = 128 if ord(c) < 0x2E80 else 2048
+    first = ord(c) // size * size
+    near = _neighbours(first, first + size, _script(c)) if c.isalpha() else ""
+    return (near, near.index(c)) if c in near and len(near) > 1 else None
 
 
 class Surrogates:
@@ -73,24 +101,37 @@ class Surrogates:
         return out[:size]
 
     def permute(self, kind: str, values: list[int], sizes: list[int]) -> list[int]:
-        """A keyed permutation of all lists whose i-th value is below sizes[i]."""
+        """A keyed permutation, without fixed points, of all lists whose i-th value is below sizes[i].
+
+        The lists are mixed, counted up by one and the mixing is undone. So no list comes
+        back unchanged, and repeated steps go through all lists before they return.
+        """
+        out = self._mix(kind, values, sizes, range(ROUNDS), 1)
+        for i in reversed(range(len(out))):
+            out[i] = (out[i] + 1) % sizes[i]
+            if out[i]:
+                break
+        return self._mix(kind, out, sizes, reversed(range(ROUNDS)), -1)
+
+    def _mix(self, kind: str, values: list[int], sizes: list[int], rounds: Iterable[int], sign: int) -> list[int]:
         half = len(values) // 2
         out = list(values)
-        for n in range(ROUNDS):
+        for n in rounds:
             fixed, moved = (range(half), range(half, len(out))) if n % 2 == 0 else (range(half, len(out)), range(half))
             noise = self._bytes(f"{kind}|{n}|{sizes}|{[out[i] for i in fixed]}", 8 * len(moved))
             for j, i in enumerate(moved):
-                out[i] = (out[i] + int.from_bytes(noise[8 * j:8 * j + 8], "big")) % sizes[i]
+                out[i] = (out[i] + sign * int.from_bytes(noise[8 * j:8 * j + 8], "big")) % sizes[i]
         return out
 
     def letters(self, kind: str, text: str, passes: Callable[[str], bool] = lambda _: True) -> str:
         """Lower-case text with each letter and digit replaced by one of its class."""
-        places = [i for i, c in enumerate(text) if c in _CLASS]
+        found = [_class(c) for c in text]
+        places = [i for i, f in enumerate(found) if f]
         if not places:
             return text
-        classes = [_CLASS[text[i]][0] for i in places]
-        shape = kind + "|" + "".join(" " if c in _CLASS else c for c in text)
-        values, sizes = [_CLASS[text[i]][1] for i in places], [len(a) for a in classes]
+        classes, values = ([found[i][n] for i in places] for n in (0, 1))
+        shape = kind + "|" + "".join(" " if f else c for f, c in zip(found, text, strict=True))
+        sizes = [len(a) for a in classes]
         while True:
             values = self.permute(shape, values, sizes)
             out = list(text)

@@ -167,10 +167,12 @@ def train(docs: DataFrame, text_col: str = "text", fitted: int = FITTED, id_col:
             yield pd.DataFrame({"votes": [",".join(str(vote(s)) for vote in LABELLERS.values()) for _, s in rows],
                                 "features": [features(raw, s).tobytes() for raw, s in rows]})
 
-    steps = 1_000_000
-    chosen = F.pmod("place", F.lit(steps)) < int(min(1.0, fitted / max(counts.sum(), 1)) * steps)
+    share = F.pmod("place", F.lit(1 << 52)) / (1 << 52)
+    chosen = share < min(1.0, fitted / max(counts.sum(), 1))
     sample = (docs.select(F.xxhash64(id_col, text).alias("place"), text.alias("text")).where(chosen).dropDuplicates(["place"])
               .select("place", examples("text").alias("e")).orderBy("place").limit(fitted).select("e.*").toPandas())
+    if sample.empty and counts.sum():
+        raise RuntimeError("no text was chosen to fit the scorer on")
     x = np.frombuffer(b"".join(sample["features"]), dtype=np.float32).reshape(-1, FEATURES)
     seen = np.array([list(map(int, v.split(","))) for v in sample["votes"]], dtype=np.int64).reshape(-1, len(LABELLERS))
     return model, fit_scorer(x, model.posterior(seen))
