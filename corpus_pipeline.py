@@ -40,8 +40,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with personal data replaced by surrogates."""
-    out = pii.pseudonymize(docs, jobs.EXAMPLE_KEY).select(docs.columns)
+    """Documents with personal data replaced by surrogates.
+
+    Set the session's spark.tripmart.surrogateKey to a secret of your own: with the
+    example key, anyone can tell which surrogate stands for a value they guess.
+    """
+    key = spark.conf.get("spark.tripmart.surrogateKey", None)
+    out = pii.pseudonymize(docs, key.encode() if key else jobs.EXAMPLE_KEY).select(docs.columns)
     return out.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
