@@ -96,3 +96,9 @@ def test_no_rows_repeated_rows_and_other_columns(spark, documents):
     out = dedup_lines(clash)
     assert out.columns == ["doc_id", "text", "gone", "line.x", "lines_removed"]
     assert sorted(map(tuple, out.collect())) == [(1, "a b", 7, 8, 0)] * 2 + [(2, "", 7, 8, 1)]
+
+
+def test_very_many_lines_and_clashing_names(spark):
+    text = "\n".join(["the same line again and again"] * 200_000 + ["one other"])
+    docs = spark.createDataFrame([(1, text, 5)], "doc_id long, text string, kept long")
+    assert [tuple(r) for r in dedup_lines(docs).collect()] == [(1, "the same line again and again\none other", 5, 199_999)]

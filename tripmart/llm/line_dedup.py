@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +18,16 @@ from tripmart.llm.text import whole_text
 SHINGLE = 5
 SIMILARITY = 0.8
 #: BANDS bands of ROWS minima: two lines at the least similarity share a band
-#: with a probability of 0.997, unrelated lines of one language hardly ever.
-BANDS, ROWS = 15, 5
-#: Each minimum orders the shingle hashes anew by dropping leading bits and flipping
-#: the bits of a mask. Multiples of the golden ratio keep the masks' leading bits far
-#: apart, so the minima fall on different shingles.
-DROPPED = (0, 12, 24)
-MASKS = [(i * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for i in range(BANDS * ROWS)]
+#: with a probability of 0.991, unrelated lines of one language hardly ever.
+BANDS, ROWS = 12, 5
+#: Each minimum orders the shingle hashes anew, by an odd factor and a shift.
+FACTORS, SHIFTS = (np.random.default_rng(5).integers(0, 1 << 32, size=(2, BANDS * ROWS, 1), dtype=np.uint32) | np.uint32(1))
 #: Numbers of 64 bits that mark which shingles a line has.
 MARKS = 4
 #: Most lines of one bucket that are compared with each other in one task.
 BLOCK = 2048
+#: Characters signed at once, and line hashes that a task remembers to sign each line once.
+SIGNED, REMEMBERED = 1 << 15, 1_000_000
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -42,10 +46,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                               F.posexplode(F.split(text, "\n")).alias("at", "line"))
                   .where(F.trim("line") != "")
                   .select("doc", "id", "at", F.xxhash64("line").alias("line")), "lines")
-    texts = docs.select(F.explode(F.split(text, "\n")).alias("text")).where(F.trim("text") != "")
     distinct = saved(lines.groupBy("line").agg(F.count("*").alias("times"), F.min(F.struct("id", "doc", "at")).alias("first")),
                      "distinct-lines")
-    groups = connected_components(similar_lines(texts, similarity))
+    groups = connected_components(similar_lines(docs.select(text.alias("text")), similarity))
 
     grouped = (distinct.join(groups, distinct.line == groups.node, "left")
                .select("line", "times", "first", F.coalesce("component", "line").alias("component"), F.col("component").isNotNull().alias("near"))
@@ -55,11 +58,12 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     removed = (lines.join(spread_for_join(decided), "line")
                .where((F.col("doc") != F.col("kept.doc")) | (F.col("at") != F.col("kept.at")))
                .groupBy("doc").agg(F.collect_set("at").alias("gone")))
+    removed = saved(removed, "removed-lines")
 
     # The document travels as one column, so its column names can't clash with these.
     whole = docs.select(F.struct(*(F.col(_quoted(c)) for c in docs.columns)).alias("d"), key.alias("doc"))
     old = F.col(f"d.{_quoted(text_col)}").cast("string")
-    rest = F.array_join(F.filter(F.split(old, "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
+    rest = _without_lines(F.when(F.col("gone").isNotNull(), old), F.col("gone"))
     cleaned = whole.join(spread_for_join(removed), "doc", "left").select(
         "d", F.when(F.col("gone").isNull(), old).otherwise(rest).alias("text"),
         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("lines_removed"))
@@ -67,58 +71,93 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           "lines_removed")
 
 
+def _without_lines(text: Column, gone: Column) -> Column:
+    """text without the lines at the given places."""
+    @F.pandas_udf("string")
+    def remove(texts: pd.Series, places: pd.Series) -> pd.Series:
+        out = []
+        for text, at in zip(texts, places, strict=True):
+            removed = set() if text is None else set(at)
+            out.append(None if text is None else "\n".join([line for i, line in enumerate(text.split("\n")) if i not in removed]))
+        return pd.Series(out, dtype=object)
+
+    return remove(text, gone)
+
+
 def similar_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) between the hashes of the lines in texts that are similar enough.
 
     Lines that share a band's bucket are compared with its leaders first. Then all
     others of the bucket are compared with each other, except for those that links
-    already join, so the links span every group of similar lines that meet.
+    already join, so the links span every group of similar lines that meet. Only the
+    texts of lines that are compared leave the task that reads them.
     """
-    # Distinct first: a line that fills much of the corpus is then signed once.
-    held = saved(texts.groupBy("text").agg(F.count("*").alias("times"))
-                 .select(F.xxhash64("text").alias("line"), "text", "times"), "distinct-texts")
-    signed = saved(line_bands(held), "line-bands")
-    buckets = saved(shared_buckets(signed), "line-buckets")
-    links = saved(_similar(leader_pairs(buckets), signed, held, similarity), "leader-links")
+    signed = saved(texts.select(F.col("text").cast("string").alias("text")).mapInPandas(sign_lines, SIGNED_SCHEMA), "line-bands")
+    banded = signed.select("line", F.explode("bands").alias("band"))
+    leaders = saved(banded.groupBy("band").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high"), "line-leaders")
+    buckets = saved(banded.join(leaders, "band").distinct(), "line-buckets")
+    met = saved(buckets.select("line").distinct(), "met-lines")
+    marks = saved(signed.drop("bands").join(met, "line", "left_semi").dropDuplicates(["line"]), "line-marks")
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("text")).select(F.xxhash64("text").alias("line"), "text")
+    held = saved(lines.join(met, "line", "left_semi").dropDuplicates(["line"]), "met-texts")
+    links = saved(_similar(leader_pairs(buckets), marks, held, similarity), "leader-links")
     others = remaining_pairs(buckets, connected_components(links))
-    return links.unionByName(_similar(others, signed, held, similarity))
-
-
-def line_bands(held: DataFrame) -> DataFrame:
-    """The band hashes of each distinct line, with the number and the marks of its shingles."""
-    # Dealt by line before the shingles are cut, so that only texts are shuffled.
-    shingles = (held.repartition("line")
-                .select("line", "times", F.explode(F.array_distinct(_run_hashes(F.col("text")))).alias("shingle")))
-    mark = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("shingle", 2).bitwiseAND(F.lit(63)).cast("int"))
-    signed = shingles.groupBy("line").agg(
-        F.max("times").alias("times"), F.count("*").alias("n"),
-        *(F.bit_or(F.when(F.col("shingle").bitwiseAND(F.lit(MARKS - 1)) == i, mark).otherwise(F.lit(0).cast("long"))).alias(f"k{i}")
-          for i in range(MARKS)),
-        *(F.min(F.shiftleft("shingle", DROPPED[i % len(DROPPED)]).bitwiseXOR(F.lit(mask))).alias(f"m{i}")
-          for i, mask in enumerate(MASKS)))
-    bands = (F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS))
-    return signed.select("line", "times", "n", *(f"k{i}" for i in range(MARKS)), F.array(*bands).alias("bands"))
-
-
-def shared_buckets(signed: DataFrame) -> DataFrame:
-    """Rows (band, line) of the buckets that hold several lines, with their number and leaders.
-
-    A bucket's leaders are its most frequent line and those with the smallest and
-    largest hash.
-    """
-    banded = signed.select("line", "times", F.explode("bands").alias("band"))
-    # One number for frequency, then hash: a number is aggregated without a sort.
-    frequent = F.least("times", F.lit((1 << 31) - 1)) * (1 << 32) + F.shiftrightunsigned("line", 32)
-    leaders = (banded.groupBy("band").agg(F.count("*").alias("lines"), F.min("line").alias("low"), F.max("line").alias("high"),
-                                          F.max_by("line", frequent).alias("common"))
-               .where("low < high"))
-    # One row per bucket, and few buckets hold several lines: hashing them spares a sort of all bands.
-    return banded.select("band", "line").join(spread_for_join(leaders).hint("shuffle_hash"), "band")
+    return links.unionByName(_similar(others, marks, held, similarity))
+
+
+SIGNED_SCHEMA = "line long, n long, " + "".join(f"k{i} long, " for i in range(MARKS)) + "bands array<long>"
+
+
+def sign_lines(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hash, number of shingles, marks and band hashes of each line of the texts."""
+    seen: set[int] = set()
+    for part in parts:
+        lines, hashes, size = [], [], 0
+        for text in part["text"]:
+            for line in (text or "").split("\n"):
+                key = xxhash.xxh64_intdigest(line.encode("utf-8", "replace"), seed=42)
+                if key in seen or not line.strip(" "):
+                    continue
+                seen.add(key)
+                lines.append(line.ljust(SHINGLE, "\0"))
+                hashes.append(key)
+                size += len(lines[-1])
+                if size >= SIGNED:
+                    yield _signed(lines, hashes)
+                    lines, hashes, size = [], [], 0
+        if lines:
+            yield _signed(lines, hashes)
+        if len(seen) > REMEMBERED:
+            seen.clear()
+
+
+def _signed(lines: list[str], hashes: list[int]) -> pd.DataFrame:
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.uint64)
+    count = np.array([len(line) - SHINGLE + 1 for line in lines])
+    start = np.cumsum(count) - count
+    # A line has SHINGLE - 1 fewer shingles than characters.
+    at = np.arange(count.sum()) + np.repeat(np.arange(len(lines)) * (SHINGLE - 1), count)
+    runs = np.zeros(len(at), dtype=np.uint64)
+    for i in range(SHINGLE):
+        runs = (runs + codes[at + i] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        runs ^= runs >> np.uint64(29)
+    short = (runs >> np.uint64(32)).astype(np.uint32)
+    minima = np.empty((BANDS * ROWS, len(lines)), dtype=np.uint32)
+    for i in range(BANDS * ROWS):
+        minima[i] = np.minimum.reduceat((short ^ SHIFTS[i]) * FACTORS[i], start)
+    bands = np.zeros((BANDS, len(lines)), dtype=np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)[:, None]
+    for row in range(ROWS):
+        bands = (bands ^ minima[row::ROWS]) * np.uint64(0xD6E8FEB86659FD93)
+        bands ^= bands >> np.uint64(32)
+    bit = np.uint64(1) << (short & np.uint32(63)).astype(np.uint64)
+    own = short >> np.uint32(6) & np.uint32(MARKS - 1)
+    marks = {f"k{i}": np.bitwise_or.reduceat(np.where(own == i, bit, np.uint64(0)), start).view(np.int64) for i in range(MARKS)}
+    return pd.DataFrame({"line": np.array(hashes, dtype=np.uint64).view(np.int64), "n": count, **marks, "bands": list(bands.T.view(np.int64))})
 
 
 def leader_pairs(buckets: DataFrame) -> DataFrame:
-    """Pairs of each line with its buckets' leaders: at most three for each line and bucket."""
-    return (buckets.select("line", F.explode(F.array_distinct(F.array("low", "high", "common"))).alias("leader"))
+    """Pairs of each line with its buckets' leaders, the lines with the smallest and the largest hash."""
+    return (buckets.select("line", F.explode(F.array("low", "high")).alias("leader"))
             .where("line != leader")
             .select(F.least("line", "leader").alias("a"), F.greatest("line", "leader").alias("b")).distinct())
 
@@ -129,7 +168,7 @@ def remaining_pairs(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     A bucket with more than BLOCK lines is cut into blocks, and every pair of
     blocks is compared in a task of its own.
     """
-    rest = buckets.where("lines > 3 and line not in (low, high, common)")
+    rest = buckets.where("line not in (low, high)")
     named = saved(rest.join(spread_for_join(groups), rest.line == groups.node, "left")
                   .select("band", "line", F.coalesce("component", "line").alias("group")), "large-buckets")
     parted = (named.groupBy("band").agg(F.count("*").alias("lines"), F.min("group").alias("low"), F.max("group").alias("high"))
@@ -142,38 +181,38 @@ def remaining_pairs(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     return one.join(other, ["band", "row", "column"]).where("a < b and of_a != of_b").select("a", "b").distinct()
 
 
-def _similar(pairs: DataFrame, signed: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
+def _similar(pairs: DataFrame, marks: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose lines are similar enough, by all their shingles."""
     def side(name: str) -> DataFrame:
-        return signed.select(F.col("line").alias(name), F.col("n").alias(f"n_{name}"),
-                             *(F.col(f"k{i}").alias(f"k{i}_{name}") for i in range(MARKS)))
+        return marks.select(F.col("line").alias(name), F.col("n").alias(f"n_{name}"),
+                            *(F.col(f"k{i}").alias(f"k{i}_{name}") for i in range(MARKS)))
 
-    # Jaccard similarity solved for the shared shingles, less a margin for rounding.
-    least = (F.col("n_a") + F.col("n_b")) * (similarity / (1 + similarity)) - 1e-6
-    # Every mark that only one line has stands for at least one shingle that only one has.
+    # Jaccard similarity solved for the shingles that only one line has. Every mark that
+    # only one line has stands for at least one of them.
+    most = (F.col("n_a") + F.col("n_b")) * ((1 - similarity) / (1 + similarity)) + 1e-6
     apart = sum((F.bit_count(F.col(f"k{i}_a").bitwiseXOR(F.col(f"k{i}_b"))) for i in range(MARKS)), F.lit(0))
-    close = saved(pairs.join(side("a"), "a").join(side("b"), "b")
-                  .where((F.least("n_a", "n_b") >= least) & (apart <= F.col("n_a") + F.col("n_b") - 2 * least))
-                  .select("a", "b", least.alias("least")), "line-pairs")
-    wanted = close.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    # Shingles are cut once for each line, not for each of its pairs.
-    runs = saved(held.join(wanted.hint("shuffle_hash"), "line", "left_semi").repartition("line")
-                 .select("line", _run_hashes(F.col("text")).alias("runs")), "paired-lines")
-    both = (close.join(runs.withColumnsRenamed({"line": "a", "runs": "of_a"}), "a")
-            .join(runs.withColumnsRenamed({"line": "b", "runs": "of_b"}), "b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(shared >= F.col("least")).select("a", "b")
-
-
-def _run_hashes(text: Column) -> Column:
-    """Hashes of all runs of SHINGLE characters in text."""
-    def runs(code: Column) -> Column:
-        # Four bytes a character, so that every run is cut out at once by its place.
-        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length(code) - 4 * SHINGLE + 1), F.lit(4))
-        return F.transform(starts, lambda at: F.xxhash64(F.substring(code, at, F.lit(4 * SHINGLE))))
-
-    # A lambda's argument is computed once, a column used in a lambda for every element.
-    return F.transform(F.array(F.encode(text, "UTF-32")), runs)[0]
+    close = pairs.join(side("a"), "a").join(side("b"), "b").where(apart <= most).select("a", "b")
+    both = (close.join(held.withColumnsRenamed({"line": "a", "text": "of_a"}), "a")
+            .join(held.withColumnsRenamed({"line": "b", "text": "of_b"}), "b"))
+
+    def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            known: dict[int, set[str]] = {}
+            alike = []
+            for a, b, of_a, of_b in zip(part["a"], part["b"], part["of_a"], part["of_b"], strict=True):
+                one = known.get(a) or known.setdefault(a, _shingles(of_a))
+                other = known.get(b) or known.setdefault(b, _shingles(of_b))
+                shared = len(one & other)
+                alike.append(shared >= similarity * (len(one) + len(other) - shared) - 1e-6)
+                if len(known) > 256:
+                    known.clear()
+            yield part.loc[alike, ["a", "b"]]
+
+    return both.mapInPandas(compare, "a long, b long")
+
+
+def _shingles(line: str) -> set[str]:
+    return {line[i:i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
 
 
 def _quoted(name: str) -> str:
