@@ -26,13 +26,9 @@ def test_build_refresh_and_export_from_the_command_line(spark, tmp_path):
 AUDIT_LINES = ["2024-12-31,0,1,1,0,0,0,1", "2025-01-04,1,1,0,0,1,2,3", "2025-01-06,0,1,1,0,0,0,1"]
 
 
-@pytest.mark.parametrize("build_flags, extra_lines", [
-    ([], []),
-    # Through the raw day copy every day holding a late row is refreshed; on 01-05
-    # the late rows are all rejected, so nothing changes there.
-    (["--raw-by-day"], ["2025-01-05,1,1,0,0,0,2,2"]),
-])
-def test_late_refresh_writes_its_audit(spark, tmp_path, build_flags, extra_lines):
+# On 01-05 the late rows are all rejected, so that day is not refreshed.
+@pytest.mark.parametrize("build_flags", [[], ["--raw-by-day"]])
+def test_late_refresh_writes_its_audit(spark, tmp_path, build_flags):
     landing = str(tmp_path / "landing")
     early = write_file(landing, "day1.csv", EDGE_ROWS[:6])
     os.utime(early, (1_736_000_000, 1_736_000_000))
@@ -50,4 +46,4 @@ def test_late_refresh_writes_its_audit(spark, tmp_path, build_flags, extra_lines
     assert lines[0] == ("pickup_date,zones_before,zones_after,zones_added,zones_removed,"
                         "zones_changed,trips_before,trips_after")
     # Kept late rows: a NULL-zone trip on 01-06, a stray 2024-12-31 trip and the repeat on 01-04.
-    assert sorted(lines[1:]) == sorted(AUDIT_LINES + extra_lines)
+    assert sorted(lines[1:]) == AUDIT_LINES
