@@ -125,7 +125,7 @@ def test_a_stopped_late_refresh_can_be_run_again(spark, landing, tmp_path, monke
     with monkeypatch.context() as stop:
         def fail(*_):
             raise KeyboardInterrupt
-        stop.setattr("tripmart.plans.warehouse.publish_summary", fail)
+        stop.setattr("tripmart.plans.deliveries.publish_summary", fail)
         with pytest.raises(KeyboardInterrupt):
             cli.main(late, spark)
     cli.main(late, spark)
