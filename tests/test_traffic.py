@@ -8,7 +8,7 @@ import pytest
 from tests.conftest import data_root
 from tripmart.operators.cleaning import build_detail
 from tripmart.operators.forecast import forecast_demand
-from tripmart.operators.traffic import delivery_completeness, group_medians, peak_trips_in_progress, zone_pair_flows
+from tripmart.operators.traffic import delivery_completeness, group_medians, peak_trips_in_progress, shared_ride_potential, zone_pair_flows
 
 SCHEMA = ("pulocationid int, dolocationid int, tpep_pickup_datetime timestamp_ntz, "
           "tpep_dropoff_datetime timestamp_ntz, fare_amount double")
@@ -48,6 +48,29 @@ def test_a_pair_without_lasting_trips_has_no_median(spark):
     assert got == {None: (2, 2 / 3, None, 5.0), 2: (1, 1 / 3, 1.5, 1.0)}
 
 
+def most_pairs(times, wait):
+    """By trying for the earliest trip both to leave it alone and to pair it with any other."""
+    if len(times) < 2:
+        return 0
+    first, rest = times[0], times[1:]
+    return max([most_pairs(rest, wait)] + [1 + most_pairs(rest[:i] + rest[i + 1:], wait)
+                                           for i, t in enumerate(rest) if t - first <= wait])
+
+
+@pytest.mark.parametrize("minutes", [5, 12])
+def test_shared_rides_are_the_most_pairs_also_across_midnights(spark, minutes):
+    rng = random.Random(minutes)
+    start = dt.datetime(2025, 1, 1, 23, 40)
+    times = {zone: sorted(start + dt.timedelta(minutes=rng.randrange(40)) for _ in range(zone)) for zone in range(1, 9)}
+    # Two days without a gap of more than five minutes, so that a run spans a whole day.
+    times[20] = [start + dt.timedelta(minutes=5 * i) for i in range(601)]
+    trips = [(zone, 2, at, at, 1.0) for zone, several in times.items() for at in several] + [(None, 2, start, start, 1.0)]
+    detail = spark.createDataFrame(trips, SCHEMA).selectExpr("*", "to_date(tpep_pickup_datetime) as pickup_date")
+    got = {r.pulocationid: (r.trips, r.shared_pairs) for r in shared_ride_potential(detail, minutes).collect()}
+    want = {zone: (len(t), most_pairs(t, dt.timedelta(minutes=minutes))) for zone, t in times.items() if zone < 20}
+    assert got == want | {20: (601, 300)}
+
+
 def test_completeness_rises_to_one(spark):
     day = dt.date(2025, 1, 5)
     rows = [(day, day + dt.timedelta(days=d)) for d in (1, 1, 1, 4, -2)]

@@ -13,6 +13,7 @@ from tripmart.jobs.sql import (
 )
 from tripmart.operators.aggregation import trip_summary, zone_day_stats
 from tripmart.operators.cleaning import build_detail
+from tripmart.operators.release import RELEASE_SCHEMA, public_summary
 from tripmart.plans.warehouse import (
     Warehouse, backfill_by_day, build_warehouse, load_detail, load_zone_day, publish_summary, refresh_days,
 )
@@ -174,3 +175,23 @@ def published_month_run(spark: SparkSession, folder: str) -> DataFrame:
     wh = build_warehouse(spark, landing, empty.database, empty.location, "basic")
     path = export_csv(spark.table(wh.summary), f"{wh.location}/export/summary_csv")
     return read_csv_export(spark, path, SUMMARY_SCHEMA)
+
+
+PUBLIC_SUMMARY_RELEASE_SQL = f"""
+WITH d AS ({STRICT_DETAIL_SQL}),
+z AS (SELECT *, count(*) OVER (PARTITION BY pickup_date, pulocationid) AS n FROM d),
+s AS (SELECT *, count(*) FILTER (n < 10) OVER (PARTITION BY pickup_date) AS few FROM z),
+l AS (SELECT *, CASE WHEN n >= 10 THEN 'zone' WHEN few >= 10 THEN 'day' ELSE 'rest' END AS level FROM s)
+SELECT level, CASE WHEN level <> 'rest' THEN pickup_date END AS pickup_date,
+       CASE WHEN level = 'zone' THEN pulocationid END AS pulocationid, CAST(count(*) AS BIGINT) AS trip_count,
+       CAST(sum(CAST(fare_amount AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS avg_fare_amount,
+       CAST(sum(CAST(tip_amount AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS avg_tip_amount,
+       CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS total_amount_sum
+FROM l GROUP BY 1, 2, 3 HAVING count(*) >= 10"""
+
+
+def public_summary_release(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary without rows that few passengers stand behind, exported as CSV and read back."""
+    release = public_summary(build_detail(trips(spark, folder), "strict"))
+    path = export_csv(release, new_run_folder(spark, "public_summary"))
+    return read_csv_export(spark, path, RELEASE_SCHEMA)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.jobs.inputs import trips, zones
 from tripmart.jobs.sql import STRICT_DETAIL_SQL, over_summary
-from tripmart.operators import forecast, reports, traffic
+from tripmart.operators import fares, forecast, reports, traffic
 from tripmart.operators.aggregation import trip_summary, zone_day_stats
 from tripmart.operators.cleaning import build_detail
 
@@ -36,6 +36,17 @@ WEEKEND_SPLIT_SQL = over_summary("""
 SELECT CASE WHEN dayofweek(pickup_date) IN (0, 6) THEN 'weekend' ELSE 'weekday' END AS day_type,
        CAST(count(*) AS BIGINT) AS days, CAST(sum(t) AS BIGINT) AS trips, sum(t) / count(*) AS avg_daily_trips
 FROM (SELECT pickup_date, sum(trip_count) AS t FROM summary GROUP BY 1) d GROUP BY 1""")
+# In a run of trips at most five minutes apart, every two neighbours can share.
+SHARED_RIDE_POTENTIAL_SQL = f"""
+WITH t AS (SELECT pulocationid, dolocationid, tpep_pickup_datetime AS ts,
+                  lag(tpep_pickup_datetime) OVER (PARTITION BY pulocationid, dolocationid ORDER BY tpep_pickup_datetime) AS prior
+           FROM ({STRICT_DETAIL_SQL}) d WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL),
+r AS (SELECT *, sum(CASE WHEN ts <= prior + INTERVAL 5 MINUTE THEN 0 ELSE 1 END)
+                OVER (PARTITION BY pulocationid, dolocationid ORDER BY ts) AS run FROM t),
+n AS (SELECT pulocationid, dolocationid, count(*) AS trips FROM r GROUP BY pulocationid, dolocationid, run)
+SELECT pulocationid, dolocationid, CAST(sum(trips) AS BIGINT) AS trips, CAST(sum(trips // 2) AS BIGINT) AS shared_pairs,
+       sum(trips // 2) / sum(trips) AS saved_share
+FROM n GROUP BY 1, 2"""
 # Each end of a trip counts at its own time; a trip under way has started and not ended.
 PEAK_TRIPS_IN_PROGRESS_SQL = f"""
 WITH t AS (SELECT tpep_pickup_datetime AS s, tpep_dropoff_datetime AS e FROM ({STRICT_DETAIL_SQL}) d
@@ -211,3 +222,13 @@ def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Daily trips per zone for the last week of January, forecast from the days before."""
     first, last_known, last = dt.date(2025, 1, 1), dt.date(2025, 1, 24), dt.date(2025, 1, 31)
     return forecast.forecast_demand(build_detail(trips(spark, folder), "strict"), first, last_known, last)
+
+
+def shared_ride_potential(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pickup and drop-off zone, how many trips shared cabs could save at most."""
+    return traffic.shared_ride_potential(build_detail(trips(spark, folder), "strict"))
+
+
+def fare_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips of the last week of January and later against the fares that earlier trips let expect."""
+    return fares.fare_audit(build_detail(trips(spark, folder), "strict"), dt.date(2025, 1, 24))

@@ -133,8 +133,8 @@ def add_time_dimensions(df: DataFrame, ts: str = PICKUP_TS, weekday: str = "name
     })
 
 
-def build_detail(raw: DataFrame, profile: str = "strict") -> DataFrame:
-    """Raw typed trips -> detail rows in the 23-column detail order.
+def build_detail(raw: DataFrame, profile: str = "strict", keep=()) -> DataFrame:
+    """Raw typed trips -> detail rows in the 23-column detail order, then the columns named in keep.
 
     strict: clean on the DOUBLE values, narrow, add the named weekday.
     basic:  narrow, clean, add the numbered weekday.
@@ -144,4 +144,4 @@ def build_detail(raw: DataFrame, profile: str = "strict") -> DataFrame:
         cleaned = narrow_codes(cleaned)
     weekday = "name" if profile == "strict" else "number"
     detail = add_time_dimensions(cleaned, weekday=weekday)
-    return detail.select(*DETAIL_TYPES)
+    return detail.select(*DETAIL_TYPES, *keep)

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.aggregation import trip_summary, zone_day_stats
 from tripmart.operators.cleaning import build_detail, cast_trips
+from tripmart.operators.reversals import net_reversals
 from tripmart.plans import raw_days
-from tripmart.schemas import DETAIL_SCHEMA, PICKUP_TS, SUMMARY_SCHEMA, TRIP_COLUMNS, ZONE_DAY_SCHEMA
+from tripmart.schemas import DETAIL_SCHEMA, PICKUP_TS, RAW_SCHEMA, SUMMARY_SCHEMA, TRIP_COLUMNS, ZONE_DAY_SCHEMA
 from tripmart.sources.landing import read_raw_table, register_raw_table
 from tripmart.sources.tables import (
     clear_partitions, create_partitioned_table, create_text_table, overwrite_partitions,
@@ -73,6 +74,18 @@ class Warehouse:
     def summary(self) -> str:
         return self._name("ads_trip_summary")
 
+    @property
+    def summary_changes(self) -> str:
+        return self._name("ads_trip_summary_changes")
+
+    @property
+    def summary_history(self) -> str:
+        return self._name("ads_trip_summary_history")
+
+    @property
+    def unmatched_reversals(self) -> str:
+        return self._name("ods_unmatched_reversals")
+
 
 def open_warehouse(spark: SparkSession, database: str, location: str) -> Warehouse:
     """Create the database and the detail, zone-day and summary tables if missing.
@@ -133,6 +146,19 @@ def build_from_raw(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame,
     return publish_summary(spark, wh)
 
 
+def build_from_netted(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame, profile: str = "strict") -> DataFrame:
+    """All layers from the raw rows without reversed charges and their reversals (see net_reversals).
+
+    Reversals that cancel no charge go to a table of their own, which each build
+    replaces. Returns the summary.
+    """
+    stood, alone = net_reversals(raw_typed)
+    if not spark.catalog.tableExists(wh.unmatched_reversals):
+        spark.catalog.createTable(wh.unmatched_reversals, path=f"{wh.location}/unmatched_reversals", source="parquet", schema=RAW_SCHEMA)
+    alone.write.insertInto(wh.unmatched_reversals, overwrite=True)
+    return build_from_raw(spark, wh, stood, profile)
+
+
 def build_warehouse(spark: SparkSession, landing_path: str, database: str, location: str,
                     profile: str = "strict", salt_buckets: int | None = None,
                     raw_by_day: bool = False) -> Warehouse:

@@ -43,7 +43,7 @@ def use_database(spark: SparkSession, name: str, location: str | None = None) ->
 
 
 def create_partitioned_table(spark: SparkSession, name: str, schema: StructType,
-                             partition_by: str = "pickup_date", fmt: str = "orc",
+                             partition_by: str | tuple[str, ...] = "pickup_date", fmt: str = "orc",
                              location: str | None = None, comment: str | None = None) -> str:
     """Create a partitioned table if missing, with dynamic partition overwrite.
 
@@ -52,9 +52,10 @@ def create_partitioned_table(spark: SparkSession, name: str, schema: StructType,
     """
     existed = spark.catalog.tableExists(name)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    by = (partition_by,) if isinstance(partition_by, str) else partition_by
     parts = [f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({cols}) USING {fmt}",
              "OPTIONS ('partitionOverwriteMode' = 'dynamic')",
-             f"PARTITIONED BY (`{partition_by}`)"]
+             f"PARTITIONED BY ({', '.join(f'`{c}`' for c in by)})"]
     if comment:
         parts.append(f"COMMENT {_sql_text(comment)}")
     if location:
@@ -129,21 +130,24 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     conform(df, spark.table(table).schema).write.insertInto(table, overwrite=True)
 
 
-def clear_partitions(spark: SparkSession, table: str, column: str, values) -> None:
-    """Empty the given partitions (static overwrite with no rows), leaving the others."""
+def clear_partitions(spark: SparkSession, table: str, column: str, values, within: dict | None = None) -> None:
+    """Empty the given partitions (static overwrite with no rows), leaving the others.
+
+    In a table with several partition columns, within names the values of the others.
+    """
+    within = within or {}
     values = list(values)
     if not values:
         return
     schema = spark.table(table).schema
-    rest = StructType([f for f in schema.fields if f.name != column])
+    rest = StructType([f for f in schema.fields if f.name != column and f.name not in within])
     empty = spark.createDataFrame([], rest)
     view = f"empty_rows_{abs(hash(table)) % 10**8}"
     empty.createOrReplaceTempView(view)
     try:
         for value in values:
-            literal = _partition_literal(value)
-            spark.sql(f"INSERT OVERWRITE TABLE {quoted(table)} "
-                      f"PARTITION (`{column}` = {literal}) SELECT * FROM {view}")
+            parts = ", ".join(f"`{c}` = {_partition_literal(v)}" for c, v in {column: value, **within}.items())
+            spark.sql(f"INSERT OVERWRITE TABLE {quoted(table)} PARTITION ({parts}) SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
 
