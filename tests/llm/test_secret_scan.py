@@ -51,6 +51,20 @@ def test_long_logins_and_tokens_are_found(documents):
     assert len(token) == 93 and [s.kind for s in found.first().findings] == ["url_login", "code_host"]
 
 
+@pytest.mark.parametrize("times", [255, 256, 257, 40_000])
+def test_texts_with_many_secrets(spark, documents, tmp_path, times):
+    text = "".join(f"é token={'short' if i % 3 else 'longer'}{i % 7} " for i in range(times)) + "secret=abc"
+    documents([(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuple(jobs.document_secrets(spark, str(tmp_path)).first())[1:5] == expected(text)
+
+
+def test_web_tokens_start_where_a_word_starts(documents):
+    token = "eyJ" + "a" * 9 + "." + "b" * 9 + "." + "c" * 9
+    found, _ = find_secrets(documents([(1, f"at {token}, x{token}"), (2, "eyJ" * 100_000)]))
+    assert {r.path: [(s.kind, s.start, s.end) for s in r.findings] for r in found.collect()} == {
+        1: [("web_token", 3, 3 + len(token))], 2: []}
+
+
 def test_only_unseen_contents_and_rule_versions_are_scanned(spark, documents):
     first = documents([(1, ODD[1]), (2, ODD[1]), (2, "plain")])
     found, ledger = find_secrets(first)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tripmart.llm.tables import saved, spread_for_join
 from tripmart.llm.text import whole_text
 
+#: Matches whose positions are summed together.
+RUN = 256
 LEDGER_SCHEMA = "blob binary, rule string, version int, spans array<struct<start:int,end:int>>"
 
 
@@ -32,7 +34,7 @@ RULES = (
     Rule("access", 1, r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", 1, r"(?<![0-9a-f])[0-9a-f]{24,}"),
     Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
-    Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    Rule("web_token", 2, r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("code_host", 2, r"gh[opsur]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{82,}"),
     Rule("url_login", 2, r"://[^\s/:@]+:[^\s/:@]{3,}@"),
 )
@@ -42,7 +44,9 @@ def find_spans(text: Column, rule: Rule) -> Column:
     """Leftmost non-overlapping matches as (start, end) in code points, end exclusive.
 
     The text between matches and the matches themselves alternate, so their
-    lengths add up to the positions.
+    lengths add up to the positions. Adding to an array copies it, so positions
+    are summed within runs of RUN matches, and the runs are then moved to their
+    places: the time stays in proportion to the number of matches.
     """
     whole = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     between = F.split(text, rule.pattern, -1)
@@ -50,18 +54,32 @@ def find_spans(text: Column, rule: Rule) -> Column:
         F.char_length(gap).alias("gap"), F.char_length(m).alias("size"),
         F.char_length(F.regexp_extract(m, rule.pattern, rule.group)).alias("held")
         if rule.group else F.char_length(m).alias("held")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("found"))
+    # zip_with pads the matches with one null for the text after the last of them.
+    matches = F.filter(sized, lambda m: m["size"].isNotNull())
+    none = F.array().cast("array<struct<start:int,end:int>>")
 
-    def step(state: Column, m: Column) -> Column:
+    def add_match(state: Column, m: Column) -> Column:
         begin = state["at"] + m["gap"]
         end = begin + m["size"]
         span = F.array(F.struct(begin.alias("start"), end.alias("end")))
         return F.struct(end.alias("at"), F.when(m["held"] >= rule.least, F.concat(state["found"], span))
                         .otherwise(state["found"]).alias("found"))
 
-    # zip_with pads the matches with one null for the text after the last of them.
-    found = F.aggregate(F.filter(sized, lambda m: m["size"].isNotNull()), start, step, lambda s: s["found"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(start["found"])
+    def add_run(state: Column, run: Column) -> Column:
+        moved = F.transform(run["found"], lambda s: F.struct(
+            (s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end")))
+        return F.struct((state["at"] + run["at"]).alias("at"), F.concat(state["found"], F.array(moved)).alias("found"))
+
+    def placed(all_matches: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(all_matches), F.lit(1)), F.lit(RUN))
+        runs = F.transform(firsts, lambda first: F.aggregate(
+            F.slice(all_matches, first, RUN), F.struct(F.lit(0).alias("at"), none.alias("found")), add_match))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int>>>").alias("found"))
+        return F.aggregate(runs, start, add_run, lambda state: F.flatten(state["found"]))
+
+    # The one-element array lets every run read the matches without finding them again.
+    found = F.transform(F.array(matches), placed)[0]
+    return F.when(text.rlike(rule.pattern), found).otherwise(none)
 
 
 def content_versions(docs: DataFrame, path_col: str, text_col: str) -> DataFrame:
