@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import groups
-from tripmart.llm.line_dedup import dedup_lines, similar_lines
+from tripmart.llm.line_dedup import _alike, dedup_lines, sign_lines, similar_lines
 
 WORDS = "harbor lantern meadow copper violin thunder marble orchard pepper saddle timber velvet walnut cobalt ember falcon".split()
 
@@ -102,3 +104,39 @@ def test_very_many_lines_and_clashing_names(spark):
     text = "\n".join(["the same line again and again"] * 200_000 + ["one other"])
     docs = spark.createDataFrame([(1, text, 5)], "doc_id long, text string, kept long")
     assert [tuple(r) for r in dedup_lines(docs).collect()] == [(1, "the same line again and again\none other", 5, 199_999)]
+
+
+def keys_of(lines):
+    """The keys of each line, in the order of lines."""
+    signed = pd.concat(sign_lines(iter([pd.DataFrame({"text": lines})])))
+    return list(signed.groupby("line", sort=False)["band"].agg(set))
+
+
+def test_unrelated_lines_of_few_syllables_hardly_ever_share_a_key():
+    rng = random.Random(11)
+    syllables = "the an er in on re th nd ha en".split()
+    lines = ["".join(rng.choice(syllables) + rng.choice(["", "", " "]) for _ in range(rng.randint(30, 150))) for _ in range(3000)]
+    keys = pd.Series([k for own in keys_of(lines) for k in own])
+    assert keys.duplicated(keep=False).sum() < 150
+
+
+def test_similar_lines_of_every_length_share_a_key():
+    rng = random.Random(12)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    for n in (40, 130, 165, 190, 600):
+        met = 0
+        for _ in range(200):
+            text = "".join(rng.choices(letters, k=n))
+            cut = n // 10
+            one, other = keys_of([text[cut:], text[:n - cut]])
+            met += bool(one & other)
+        assert met >= 190, n
+
+
+def test_comparing_many_lines_at_once_equals_comparing_pairs():
+    rng = random.Random(13)
+    base = sentence(rng, 30).split()
+    texts = [" ".join([*base[:i], *(rng.choice(WORDS) for _ in range(i % 5)), *base[i + i % 5:]]) for i in range(25)] + ["ab", "ab  ", "héé 😀 x"]
+    every = np.arange(len(texts))
+    want = [[similarity(a.ljust(5, "\0"), b.ljust(5, "\0")) >= 0.8 for b in texts] for a in texts]
+    assert _alike(texts, every, every[:9], 0.8).tolist() == [row[:9] for row in want]

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
@@ -17,17 +17,17 @@ from tripmart.llm.text import whole_text
 #: Characters in the shingles that similarity is measured on.
 SHINGLE = 5
 SIMILARITY = 0.8
-#: BANDS bands of ROWS minima: two lines at the least similarity share a band
-#: with a probability of 0.991, unrelated lines of one language hardly ever.
-BANDS, ROWS = 12, 5
-#: Each minimum orders the shingle hashes anew, by an odd factor and a shift.
+#: A line has BANDS keys of ROWS shingle hashes each. Two lines at the least similarity share
+#: a key with a probability of 0.992, unrelated ones of the same language hardly ever.
+BANDS, ROWS = 16, 6
+#: Fewest shingles that give all keys from one order of the shingle hashes.
+LONG = 160
+#: Each minimum of a shorter line orders the shingle hashes anew, by an odd factor and a shift.
 FACTORS, SHIFTS = (np.random.default_rng(5).integers(0, 1 << 32, size=(2, BANDS * ROWS, 1), dtype=np.uint32) | np.uint32(1))
-#: Numbers of 64 bits that mark which shingles a line has.
-MARKS = 4
-#: Most lines of one bucket that are compared with each other in one task.
-BLOCK = 2048
+#: Most lines on each side of a comparison that one task makes at once, and shingles it looks at together.
+BLOCK, COLUMNS = 1024, 4096
 #: Characters signed at once, and line hashes that a task remembers to sign each line once.
-SIGNED, REMEMBERED = 1 << 15, 1_000_000
+SIGNED, REMEMBERED = 1 << 17, 1_000_000
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -87,29 +87,24 @@ def _without_lines(text: Column, gone: Column) -> Column:
 def similar_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) between the hashes of the lines in texts that are similar enough.
 
-    Lines that share a band's bucket are compared with its leaders first. Then all
-    others of the bucket are compared with each other, except for those that links
-    already join, so the links span every group of similar lines that meet. Only the
-    texts of lines that are compared leave the task that reads them.
+    Lines that share a key are compared with the key's leaders first. Then all others
+    with that key are compared with each other where links don't join them yet, so the
+    links span every group of similar lines that meet. Only the texts of lines that are
+    compared leave the task that reads them.
     """
-    signed = saved(texts.select(F.col("text").cast("string").alias("text")).mapInPandas(sign_lines, SIGNED_SCHEMA), "line-bands")
-    banded = signed.select("line", F.explode("bands").alias("band"))
-    leaders = saved(banded.groupBy("band").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high"), "line-leaders")
-    buckets = saved(banded.join(leaders, "band").distinct(), "line-buckets")
-    met = saved(buckets.select("line").distinct(), "met-lines")
-    marks = saved(signed.drop("bands").join(met, "line", "left_semi").dropDuplicates(["line"]), "line-marks")
+    texts = texts.select(F.col("text").cast("string").alias("text"))
+    same = Window.partitionBy("band")
+    buckets = saved(texts.mapInPandas(sign_lines, "line long, band long")
+                    .select("line", "band", F.min("line").over(same).alias("low"), F.max("line").over(same).alias("high"))
+                    .where("low < high").distinct(), "line-buckets")
     lines = texts.select(F.explode(F.split("text", "\n")).alias("text")).select(F.xxhash64("text").alias("line"), "text")
-    held = saved(lines.join(met, "line", "left_semi").dropDuplicates(["line"]), "met-texts")
-    links = saved(_similar(leader_pairs(buckets), marks, held, similarity), "leader-links")
-    others = remaining_pairs(buckets, connected_components(links))
-    return links.unionByName(_similar(others, marks, held, similarity))
-
-
-SIGNED_SCHEMA = "line long, n long, " + "".join(f"k{i} long, " for i in range(MARKS)) + "bands array<long>"
+    held = saved(lines.join(buckets.select("line").distinct(), "line", "left_semi").dropDuplicates(["line"]), "met-texts")
+    links = saved(_similar(leader_pairs(buckets), held, similarity), "leader-links")
+    return links.unionByName(remaining_links(buckets, connected_components(links), held, similarity))
 
 
 def sign_lines(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hash, number of shingles, marks and band hashes of each line of the texts."""
+    """(hash, key) for each key of each line of the texts."""
     seen: set[int] = set()
     for part in parts:
         lines, hashes, size = [], [], 0
@@ -119,9 +114,9 @@ def sign_lines(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if key in seen or not line.strip(" "):
                     continue
                 seen.add(key)
-                lines.append(line.ljust(SHINGLE, "\0"))
+                lines.append(line)
                 hashes.append(key)
-                size += len(lines[-1])
+                size += len(line)
                 if size >= SIGNED:
                     yield _signed(lines, hashes)
                     lines, hashes, size = [], [], 0
@@ -131,28 +126,55 @@ def sign_lines(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             seen.clear()
 
 
-def _signed(lines: list[str], hashes: list[int]) -> pd.DataFrame:
+def _shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the line and 64-bit hash of every shingle of the lines."""
+    lines = [line.ljust(SHINGLE, "\0") for line in lines]
     codes = np.frombuffer("".join(lines).encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.uint64)
     count = np.array([len(line) - SHINGLE + 1 for line in lines])
-    start = np.cumsum(count) - count
+    of = np.repeat(np.arange(len(lines)), count)
     # A line has SHINGLE - 1 fewer shingles than characters.
-    at = np.arange(count.sum()) + np.repeat(np.arange(len(lines)) * (SHINGLE - 1), count)
+    at = np.arange(len(of)) + of * (SHINGLE - 1)
     runs = np.zeros(len(at), dtype=np.uint64)
     for i in range(SHINGLE):
         runs = (runs + codes[at + i] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
         runs ^= runs >> np.uint64(29)
-    short = (runs >> np.uint64(32)).astype(np.uint32)
-    minima = np.empty((BANDS * ROWS, len(lines)), dtype=np.uint32)
-    for i in range(BANDS * ROWS):
-        minima[i] = np.minimum.reduceat((short ^ SHIFTS[i]) * FACTORS[i], start)
-    bands = np.zeros((BANDS, len(lines)), dtype=np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)[:, None]
-    for row in range(ROWS):
-        bands = (bands ^ minima[row::ROWS]) * np.uint64(0xD6E8FEB86659FD93)
-        bands ^= bands >> np.uint64(32)
-    bit = np.uint64(1) << (short & np.uint32(63)).astype(np.uint64)
-    own = short >> np.uint32(6) & np.uint32(MARKS - 1)
-    marks = {f"k{i}": np.bitwise_or.reduceat(np.where(own == i, bit, np.uint64(0)), start).view(np.int64) for i in range(MARKS)}
-    return pd.DataFrame({"line": np.array(hashes, dtype=np.uint64).view(np.int64), "n": count, **marks, "bands": list(bands.T.view(np.int64))})
+    return of, runs
+
+
+def _signed(lines: list[str], hashes: list[int]) -> pd.DataFrame:
+    of, runs = _shingle_hashes(lines)
+    # The distinct shingle hashes in rising order, line after line.
+    ordered = np.unique(of.astype(np.uint64) << np.uint64(32) | runs >> np.uint64(32))
+    count = np.bincount((ordered >> np.uint64(32)).astype(np.int64), minlength=len(lines))
+    start = np.cumsum(count) - count
+    short = ordered.astype(np.uint32)
+
+    # Similar lines can lie on both sides of LONG, so those a little shorter get both kinds of keys.
+    long = np.flatnonzero(count >= int(SIMILARITY * LONG))
+    steps = np.arange(BANDS, dtype=np.uint64) << np.uint64(32)
+    first = np.searchsorted(ordered, (long.astype(np.uint64) << np.uint64(32))[:, None] + steps // np.uint64(BANDS))
+    first -= start[long, None]
+    following = [short[start[long, None] + (first + i) % count[long, None]] for i in range(ROWS)]
+
+    few = np.flatnonzero(count < LONG)
+    own = short[np.repeat(count < LONG, count)]
+    begin = np.cumsum(count[few]) - count[few]
+    minima = np.empty((BANDS * ROWS, len(few)), dtype=np.uint32)
+    for i in range(BANDS * ROWS if len(few) else 0):
+        minima[i] = np.minimum.reduceat((own ^ SHIFTS[i]) * FACTORS[i], begin)
+
+    names = np.array(hashes, dtype=np.uint64).view(np.int64)
+    keys = [_keys(following, 0), _keys([minima[i::ROWS].T for i in range(ROWS)], BANDS)]
+    return pd.DataFrame({"line": np.repeat(names[np.concatenate([long, few])], BANDS), "band": np.concatenate(keys)})
+
+
+def _keys(rows: list[np.ndarray], first: int) -> np.ndarray:
+    """One number for the hashes at the same place of all rows; columns are numbered from first on."""
+    keys = np.zeros(rows[0].shape, dtype=np.uint64) + np.arange(first + 1, first + BANDS + 1, dtype=np.uint64)
+    for row in rows:
+        keys = (keys ^ row) * np.uint64(0xD6E8FEB86659FD93)
+        keys ^= keys >> np.uint64(32)
+    return keys.ravel().view(np.int64)
 
 
 def leader_pairs(buckets: DataFrame) -> DataFrame:
@@ -162,37 +184,57 @@ def leader_pairs(buckets: DataFrame) -> DataFrame:
             .select(F.least("line", "leader").alias("a"), F.greatest("line", "leader").alias("b")).distinct())
 
 
-def remaining_pairs(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs of lines that share a bucket, are none of its leaders and are in different groups.
+def remaining_links(buckets: DataFrame, groups: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
+    """Links between lines that share a bucket, are none of its leaders and are in different groups.
 
-    A bucket with more than BLOCK lines is cut into blocks, and every pair of
-    blocks is compared in a task of its own.
+    A bucket with more than BLOCK lines is cut into blocks, and every pair of blocks
+    is compared in a task of its own. Buckets that hold the same lines are compared
+    once. A line gets one link to each group that it is similar to.
     """
     rest = buckets.where("line not in (low, high)")
     named = saved(rest.join(spread_for_join(groups), rest.line == groups.node, "left")
                   .select("band", "line", F.coalesce("component", "line").alias("group")), "large-buckets")
-    parted = (named.groupBy("band").agg(F.count("*").alias("lines"), F.min("group").alias("low"), F.max("group").alias("high"))
-              .where("low < high").select("band", F.ceil(F.col("lines") / BLOCK).cast("int").alias("blocks")))
-    dealt = named.join(spread_for_join(parted), "band")
+    parted = (named.groupBy("band").agg(F.count("*").alias("lines"), F.min("group").alias("low"), F.max("group").alias("high"),
+                                        F.bit_xor("line").alias("all"), F.bit_xor(F.xxhash64("line")).alias("again"))
+              .where("low < high").dropDuplicates(["lines", "all", "again"])
+              .select("band", F.ceil(F.col("lines") / BLOCK).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("line"), F.col("blocks")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    one = dealt.select("band", own.alias("row"), every.alias("column"), F.col("line").alias("a"), F.col("group").alias("of_a"))
-    other = dealt.select("band", every.alias("row"), own.alias("column"), F.col("line").alias("b"), F.col("group").alias("of_b"))
-    return one.join(other, ["band", "row", "column"]).where("a < b and of_a != of_b").select("a", "b").distinct()
-
-
-def _similar(pairs: DataFrame, marks: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
+    dealt = (named.join(spread_for_join(parted), "band")
+             .select("band", "line", "group", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select("band", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"), "own", "line", "group"))
+
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        one = np.flatnonzero(part["own"] == part["row"])
+        other = np.flatnonzero(part["own"] == part["column"])
+        alike = _alike(list(part["text"]), one, other, similarity)
+        line, group = part["line"].to_numpy(), part["group"].to_numpy()
+        a, b = (side[at] for side, at in zip((one, other), np.nonzero(alike), strict=True))
+        found = pd.DataFrame({"a": line[a], "b": line[b], "of_a": group[a], "of_b": group[b]})
+        return found[found["of_a"] != found["of_b"]].drop_duplicates(["a", "of_b"])[["a", "b"]]
+
+    return (dealt.join(held, "line").groupBy("band", "row", "column").applyInPandas(compare, "a long, b long")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def _alike(texts: list[str], one: np.ndarray, other: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether each text of one is similar enough to each of other, by all their shingles."""
+    of, runs = _shingle_hashes(texts)
+    _, number = np.unique(runs, return_inverse=True)
+    pairs = np.unique(number * len(texts) + of)
+    number, of = np.divmod(pairs, len(texts))
+    size = np.bincount(of, minlength=len(texts))
+    shared = np.zeros((len(one), len(other)), dtype=np.float32)
+    for first in range(0, int(number[-1]) + 1, COLUMNS):
+        low, high = np.searchsorted(number, (first, first + COLUMNS))
+        has = np.zeros((len(texts), min(COLUMNS, int(number[-1]) + 1 - first)), dtype=np.float32)
+        has[of[low:high], number[low:high] - first] = 1
+        shared += has[one] @ has[other].T
+    return shared >= similarity * (size[one][:, None] + size[other] - shared) - 1e-6
+
+
+def _similar(pairs: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose lines are similar enough, by all their shingles."""
-    def side(name: str) -> DataFrame:
-        return marks.select(F.col("line").alias(name), F.col("n").alias(f"n_{name}"),
-                            *(F.col(f"k{i}").alias(f"k{i}_{name}") for i in range(MARKS)))
-
-    # Jaccard similarity solved for the shingles that only one line has. Every mark that
-    # only one line has stands for at least one of them.
-    most = (F.col("n_a") + F.col("n_b")) * ((1 - similarity) / (1 + similarity)) + 1e-6
-    apart = sum((F.bit_count(F.col(f"k{i}_a").bitwiseXOR(F.col(f"k{i}_b"))) for i in range(MARKS)), F.lit(0))
-    close = pairs.join(side("a"), "a").join(side("b"), "b").where(apart <= most).select("a", "b")
-    both = (close.join(held.withColumnsRenamed({"line": "a", "text": "of_a"}), "a")
+    both = (pairs.join(held.withColumnsRenamed({"line": "a", "text": "of_a"}), "a")
             .join(held.withColumnsRenamed({"line": "b", "text": "of_b"}), "b"))
 
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
