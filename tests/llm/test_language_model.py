@@ -79,6 +79,13 @@ def test_slopes_point_downhill():
     assert lm.log10_probabilities([text.tobytes()], own.model)[0] > before + 1
 
 
+def test_attention_learns_from_every_document(spark):
+    text = np.array([5, 7, 9, 0], dtype="u2").tobytes()
+    for row in range(4):
+        trained = lm.train(spark.createDataFrame([(row, bytearray(text))], "row long, pieces binary"))
+        assert trained.weights["next"].any()
+
+
 def test_attention_predicts_unseen_texts_better_than_pairs_alone(spark, corpus_dir, ranks):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     pairs, attention = (lm.score_texts(docs, ranks, rounds=r, share=0.5).where("held_out").agg(F.sum("score")).first()[0] for r in (0, 2))

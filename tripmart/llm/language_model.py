@@ -30,13 +30,13 @@ CLASSES = GROUP ** 2
 #: Pieces in a context window. Windows overlap by half.
 WINDOW = 16
 WIDTH = 16
-#: Training goes over ROUNDS different shares of the training documents.
-ROUNDS, SHARE = 2, 1 / 64
+#: Training goes over ROUNDS different shares of the training documents, which together are all of them.
+ROUNDS, SHARE = 2, 1 / 2
 BATCH = 128
 #: Frequent words whose counts every task holds, and their greatest length in bytes.
 HELD_WORDS, HELD_BYTES = 100_000, 64
 #: Words that a task counts before it passes the counts on.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 
 _LOWER = bytes(range(256)).lower()
 _PIECES = np.dtype("u2")
@@ -237,7 +237,7 @@ def train(tokens: DataFrame, rounds: int = ROUNDS, share: float = SHARE) -> Mode
     Piece and class pair frequencies come from all of them. The attention weights are
     trained in rounds, each on another share of the documents: every task improves
     its own copy on the windows it reads, and the copies' mean starts the next round.
-    So what the model learns from grows with the corpus.
+    With the usual settings every document is learned from once.
     """
     counts = _totals(tokens, lambda after, before: after, 1 << 16)
     of, within = _classes(counts)
