@@ -19,7 +19,7 @@ from tripmart.operators.cleaning import (
 )
 from tripmart.operators.lookup import checked_lookup
 from tripmart.schemas import DROPOFF_TS, PICKUP_TS, ZONE_DAY_KEYS
-from tripmart.workspace import materialize
+from tripmart.workspace import materialize, spread
 
 
 def _count_if(cond) -> F.Column:
@@ -127,10 +127,11 @@ def duplicate_records(raw: DataFrame, columns=None) -> DataFrame:
     """Every record occurring more than once, with its number of copies.
 
     Grouping aggregates partially before the shuffle, so even a record repeated
-    across a third of the table collapses map-side into one row per task.
+    across a third of the table collapses map-side into one row per task. Rows are
+    spread first, as nearly all of them are groups of their own.
     """
     columns = list(columns or raw.columns)
-    return (raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    return (spread(raw.select(*columns)).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 

@@ -45,6 +45,15 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def spread(df):
+    """df dealt evenly over tasks of limited size, whatever the size of its files.
+
+    For use before rows are grouped by keys that hardly repeat: each task of the
+    first grouping step holds all its keys in memory.
+    """
+    return df.hint("rebalance")
+
+
 def by_day(df, column: str = "pickup_date"):
     """df gathered by day before a partitioned write.
 
