@@ -76,3 +76,7 @@ def test_anomaly_profile_scans_the_table_once(spark, small_dir):
 
 def test_duplicate_profile_spreads_rows_before_it_groups_them(spark, small_dir):
     assert "REBALANCE_PARTITIONS" in plan(quality_jobs.duplicate_trip_profile(spark, small_dir), "simple")
+
+
+def test_anomaly_profile_spreads_rows_before_it_groups_them(spark, small_dir):
+    assert "REBALANCE_PARTITIONS" in plan(quality_jobs.trip_anomaly_profile(spark, small_dir), "simple")

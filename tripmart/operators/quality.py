@@ -100,7 +100,7 @@ def anomaly_profile(raw: DataFrame, month_start=dt.date(2025, 1, 1),
     """Counts of anomalies no cleaning rule removes, always all six rows.
 
     repeated_row is rows minus distinct rows, NULL equal to NULL and NaN to NaN.
-    One scan and one shuffle: rows are grouped on all their columns (which
+    One scan: rows are spread over tasks and grouped on all their columns (which
     finds the repeats), and since every other anomaly is a property of the row
     itself, it is counted per group as the group's size when the flag holds.
     """
@@ -113,7 +113,7 @@ def anomaly_profile(raw: DataFrame, month_start=dt.date(2025, 1, 1),
         "negative_total": F.col("total_amount") < 0,
         "zero_distance": F.col("trip_distance") == 0,
     }
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = spread(raw).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
     zero = F.lit(0).cast("bigint")
     totals = groups.agg(
         *[F.coalesce(F.sum(F.when(F.coalesce(flag, F.lit(False)), F.col("_n"))), zero).alias(name)
