@@ -23,7 +23,7 @@ from tripmart.sources.tables import (
     create_text_table, export_csv, overwrite_partitions, overwrite_text_table,
     read_csv_export, read_partitions, row_count,
 )
-from tripmart.workspace import materialize, new_run_folder
+from tripmart.workspace import by_day, materialize, new_run_folder
 
 # Returned rows of the detail builds: the detail layer computed from taxi_trips.
 DETAIL_BUILD_STRICT_SQL = STRICT_DETAIL_SQL
@@ -99,8 +99,8 @@ def detail_row_count(spark: SparkSession, folder: str,
     """Load check: the detail written in two loads (before / from split_day), then counted whole."""
     wh = fresh_warehouse(spark)
     detail = build_detail(trips(spark, folder), "strict")
-    overwrite_partitions(detail.where(F.col("pickup_date") < F.lit(split_day)), wh.detail)
-    overwrite_partitions(detail.where(F.col("pickup_date") >= F.lit(split_day)), wh.detail)
+    overwrite_partitions(by_day(detail.where(F.col("pickup_date") < F.lit(split_day))), wh.detail)
+    overwrite_partitions(by_day(detail.where(F.col("pickup_date") >= F.lit(split_day))), wh.detail)
     return row_count(spark, wh.detail)
 
 
