@@ -8,7 +8,7 @@ import pytest
 from tests.conftest import data_root
 from tripmart.operators.cleaning import build_detail
 from tripmart.operators.forecast import forecast_demand
-from tripmart.operators.traffic import delivery_completeness, group_medians, peak_trips_in_progress, shared_ride_potential, zone_pair_flows
+from tripmart.operators.traffic import delivery_completeness, group_medians, peak_trips_in_progress, shared_ride_potential, start_slots, zone_pair_flows
 
 SCHEMA = ("pulocationid int, dolocationid int, tpep_pickup_datetime timestamp_ntz, "
           "tpep_dropoff_datetime timestamp_ntz, fare_amount double")
@@ -71,6 +71,13 @@ def test_shared_rides_are_the_most_pairs_also_across_midnights(spark, minutes):
     assert got == want | {20: (601, 300)}
 
 
+def test_trips_of_one_slot_are_put_in_order_as_one_row(spark):
+    start = dt.datetime(2025, 1, 1, 8)
+    trips = [(1, 2, start + dt.timedelta(seconds=s), start, 1.0) for s in range(600)]
+    slots = start_slots(spark.createDataFrame(trips, SCHEMA), 300_000_000).orderBy("slot").collect()
+    assert [(r.n, r["last"] - r["first"]) for r in slots] == [(300, 299_000_000)] * 2
+
+
 def test_completeness_rises_to_one(spark):
     day = dt.date(2025, 1, 5)
     rows = [(day, day + dt.timedelta(days=d)) for d in (1, 1, 1, 4, -2)]

@@ -117,6 +117,14 @@ def delivery_completeness(rows: DataFrame) -> DataFrame:
             .withColumn("complete_share", F.col("trips_so_far") / every))
 
 
+def start_slots(detail: DataFrame, wait: int) -> DataFrame:
+    """Per zone pair and slot of `wait` microseconds, the trips that start in it, and the first and last start."""
+    at = wall_clock_micros(PICKUP_TS).alias("at")
+    slot = (F.col("at") - F.pmod("at", F.lit(max(wait, 1)))).alias("slot")
+    return (detail.select(ZONE, DROPOFF_ZONE, at).groupBy(ZONE, DROPOFF_ZONE, slot)
+            .agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), F.max("at").alias("last")))
+
+
 def shared_ride_potential(detail: DataFrame, wait_minutes: int = 5) -> DataFrame:
     """Per pickup and drop-off zone, the most pairs of trips that could have shared a cab.
 
@@ -125,23 +133,15 @@ def shared_ride_potential(detail: DataFrame, wait_minutes: int = 5) -> DataFrame
 
     In a run of trips where each starts within the wait of the one before it,
     neighbours pair up, so a run of n trips gives n // 2 pairs, and no trip can
-    share across runs. Runs are numbered within each day first; one row per day
-    then tells whether a day's first run continues the last one of the day before.
+    share across runs. Trips that start in the same slot of the clock, as long as
+    the wait, are in one run. They are counted together first, so the calendar
+    bounds the rows of a zone pair that are put in order, not its trips.
     """
     pair = [ZONE, DROPOFF_ZONE]
-    day = [*pair, "pickup_date"]
-    starts = (detail.where(F.col(ZONE).isNotNull() & F.col(DROPOFF_ZONE).isNotNull())
-              .groupBy(*day, wall_clock_micros(PICKUP_TS).alias("at")).agg(F.count(F.lit(1)).alias("n")))
     wait = wait_minutes * _MINUTE
-    gap = F.col("at") - F.lag("at").over(Window.partitionBy(*day).orderBy("at"))
-    runs = (_with_total(starts.withColumn("new", F.when(gap > wait, 1).otherwise(0)), day, "at", "new", "run")
-            .groupBy(*day, "run").agg(F.sum("n").alias("n"), F.min("at").alias("first"), F.max("at").alias("last")))
-    in_order = Window.partitionBy(*pair).orderBy("first")
-    # Only runs at the edge of a day can continue, so the others are settled before days are put in order.
-    edges = runs.withColumn("of_day", F.max("run").over(Window.partitionBy(*day)))
-    inner = (F.col("run") > 0) & (F.col("run") < F.col("of_day"))
-    split = edges.where(~inner).withColumn("new", F.when(F.col("first") - F.lag("last").over(in_order) <= wait, 0).otherwise(1))
-    joined = _with_total(split, pair, "first", "new", "group").groupBy(*pair, "group").agg(F.sum("n").alias("n"))
-    return (joined.select(*pair, "n").unionByName(edges.where(inner).select(*pair, "n"))
-            .groupBy(*pair).agg(F.sum("n").alias("trips"), F.sum(F.floor(F.col("n") / 2)).alias("shared_pairs"))
+    slots = start_slots(detail.where(F.col(ZONE).isNotNull() & F.col(DROPOFF_ZONE).isNotNull()), wait)
+    gap = F.col("first") - F.lag("last").over(Window.partitionBy(*pair).orderBy("slot"))
+    runs = (_with_total(slots.withColumn("new", F.when(gap > wait, 1).otherwise(0)), pair, "slot", "new", "run")
+            .groupBy(*pair, "run").agg(F.sum("n").alias("n")))
+    return (runs.groupBy(*pair).agg(F.sum("n").alias("trips"), F.sum(F.floor(F.col("n") / 2)).alias("shared_pairs"))
             .withColumn("saved_share", F.col("shared_pairs") / F.col("trips")))
