@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.tables import saved, spread_for_join
+from tripmart.llm.tables import marked_likely, saved, spread_for_join
 from tripmart.llm.text import whole_text
 
 #: Characters in the shingles that similarity is measured on.
@@ -98,7 +98,10 @@ def similar_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
                     .select("line", "band", F.min("line").over(same).alias("low"), F.max("line").over(same).alias("high"))
                     .where("low < high").distinct(), "line-buckets")
     lines = texts.select(F.explode(F.split("text", "\n")).alias("text")).select(F.xxhash64("text").alias("line"), "text")
-    held = saved(lines.join(buckets.select("line").distinct(), "line", "left_semi").dropDuplicates(["line"]), "met-texts")
+    met = saved(buckets.select("line").distinct(), "met-lines")
+    likely = marked_likely(lines, met, "line").where("_likely").drop("_likely")
+    # An inner join, as Spark would move a semi-join before the filter.
+    held = saved(likely.join(met, "line").dropDuplicates(["line"]), "met-texts")
     links = saved(_similar(leader_pairs(buckets), held, similarity), "leader-links")
     return links.unionByName(remaining_links(buckets, connected_components(links), held, similarity))
 
@@ -141,10 +144,16 @@ def _shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return of, runs
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in rising order. np.unique hashes them first, which takes many times as long."""
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
+
+
 def _signed(lines: list[str], hashes: list[int]) -> pd.DataFrame:
     of, runs = _shingle_hashes(lines)
     # The distinct shingle hashes in rising order, line after line.
-    ordered = np.unique(of.astype(np.uint64) << np.uint64(32) | runs >> np.uint64(32))
+    ordered = _distinct(of.astype(np.uint64) << np.uint64(32) | runs >> np.uint64(32))
     count = np.bincount((ordered >> np.uint64(32)).astype(np.int64), minlength=len(lines))
     start = np.cumsum(count) - count
     short = ordered.astype(np.uint32)
@@ -220,7 +229,7 @@ def _alike(texts: list[str], one: np.ndarray, other: np.ndarray, similarity: flo
     """Whether each text of one is similar enough to each of other, by all their shingles."""
     of, runs = _shingle_hashes(texts)
     _, number = np.unique(runs, return_inverse=True)
-    pairs = np.unique(number * len(texts) + of)
+    pairs = _distinct(number * len(texts) + of)
     number, of = np.divmod(pairs, len(texts))
     size = np.bincount(of, minlength=len(texts))
     shared = np.zeros((len(one), len(other)), dtype=np.float32)
