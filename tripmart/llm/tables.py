@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.workspace import new_run_folder
+from tripmart.workspace import new_run_folder, setting
 
 #: Makes Spark remove the shuffle files of a write when it ends, and not at some later garbage collection.
 REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -25,13 +25,8 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     once, so a job of many steps holds those of one step on disk.
     """
     path = new_run_folder(df.sparkSession, label)
-    conf = df.sparkSession.conf
-    before = conf.get(REMOVE_SHUFFLES, None)
-    conf.set(REMOVE_SHUFFLES, "true")
-    try:
+    with setting(df.sparkSession, REMOVE_SHUFFLES, "true"):
         df.write.parquet(path)
-    finally:
-        conf.unset(REMOVE_SHUFFLES) if before is None else conf.set(REMOVE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

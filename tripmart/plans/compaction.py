@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.sources.files import data_files, exists, mark, matching, move, table_location
-from tripmart.workspace import materialize
+from tripmart.workspace import materialize, setting
 
 #: A day smaller than this ends with one file, in bytes.
 WHOLE = 128 << 20
 #: A larger day ends with at most one file for each of these.
 PER_FILE = 64 << 20
+#: Days that a task writes side by side. Only with more does it sort its rows by day, which takes memory for all of them.
+OPEN_FILES = 8
 
 
 def compact_days(spark: SparkSession, table: str, journal: str, whole: int = WHOLE, per_file: int = PER_FILE,
@@ -54,7 +56,8 @@ def _write_merged(spark: SparkSession, table: str, crowded: DataFrame, run: str,
     # All rows of a day's part meet in one task, which writes one file for the day.
     part = F.pmod(F.xxhash64(*(F.col(c) for c in rows.columns)), F.col("files"))
     dealt = rows.join(F.broadcast(crowded), partition).withColumn("part", part).repartition(partition, "part")
-    dealt.select(*rows.columns).write.partitionBy(partition).orc(f"{run}/new")
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
+        dealt.select(*rows.columns).write.partitionBy(partition).orc(f"{run}/new")
     mark(spark, f"{run}/_READY")
 
 
