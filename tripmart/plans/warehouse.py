@@ -35,10 +35,13 @@ from tripmart.sources.tables import (
     clear_partitions, create_partitioned_table, create_text_table, overwrite_partitions,
     folder_exists, overwrite_text_table, row_count, use_database,
 )
-from tripmart.workspace import by_day, materialize, new_run_folder
+from tripmart.workspace import by_day, materialize, new_run_folder, setting
 
 log = logging.getLogger(__name__)
 
+#: Bytes in a row group of the rows kept for a backfill: a task reads at least one, so a large day is shared by many.
+ROW_GROUP = 8 << 20
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -229,10 +232,17 @@ def _as_dates(days) -> list[dt.date]:
 
 
 def replace_days(spark: SparkSession, wh: Warehouse, fresh: DataFrame, emptied=(),
-                 salt_buckets: int | None = None) -> None:
+                 salt_buckets: int | None = None, one_day: bool = False) -> None:
     """Write the days present in the new detail rows to detail and zone_day, and
-    empty the given days that no longer have rows."""
-    overwrite_partitions(by_day(fresh), wh.detail)
+    empty the given days that no longer have rows.
+
+    With one_day the rows are all of one day, so they are written without a shuffle.
+    """
+    if one_day:
+        with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "1"):
+            overwrite_partitions(fresh, wh.detail)
+    else:
+        overwrite_partitions(by_day(fresh), wh.detail)
     overwrite_partitions(one_file_per_day(zone_day_stats(fresh, salt_buckets=salt_buckets)),
                          wh.zone_day)
     clear_partitions(spark, wh.detail, "pickup_date", emptied)
@@ -256,7 +266,7 @@ def backfill_by_day(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame,
     staged_path = new_run_folder(spark, "backfill_raw")
     (by_day(raw_typed.withColumn("_pickup_day", F.to_date(PICKUP_TS))
             .where(F.col("_pickup_day").isNotNull()), "_pickup_day")
-     .write.mode("overwrite").partitionBy("_pickup_day").parquet(staged_path))
+     .write.mode("overwrite").option("parquet.block.size", ROW_GROUP).partitionBy("_pickup_day").parquet(staged_path))
     staged = spark.read.parquet(staged_path)
     kept_rows = build_detail(staged.drop("_pickup_day"), profile)
     if days is not None:
@@ -265,8 +275,8 @@ def backfill_by_day(spark: SparkSession, wh: Warehouse, raw_typed: DataFrame,
     summary = spark.table(wh.summary)
     for day in _as_dates(kept if days is None else days):
         if day in kept:
-            one_day = staged.where(F.col("_pickup_day") == F.lit(day)).drop("_pickup_day")
-            replace_days(spark, wh, build_detail(one_day, profile))
+            rows = staged.where(F.col("_pickup_day") == F.lit(day)).drop("_pickup_day")
+            replace_days(spark, wh, build_detail(rows, profile), one_day=True)
         else:
             replace_days(spark, wh, spark.createDataFrame([], DETAIL_SCHEMA), [day])
         summary = publish_summary(spark, wh)
