@@ -7,7 +7,7 @@ from tripmart.plans.compaction import compact_days
 from tripmart.sources.files import data_files
 from tripmart.sources.tables import create_partitioned_table, use_database
 from tripmart.schemas import struct
-from tripmart.workspace import new_database_name
+from tripmart.workspace import new_database_name, setting
 
 SCHEMA = struct({"n": "int", "pickup_date": "date"})
 DAYS = [dt.date(2025, 1, d) for d in (1, 2, 3)]
@@ -58,6 +58,15 @@ def test_a_stop_between_renames_loses_and_repeats_nothing(spark, tmp_path, table
     assert rows(spark, table) == ROWS and data_files(spark, table).count() == 3
 
 
+@pytest.mark.parametrize("open_files", [1, 8])
+def test_days_of_one_task_are_written_side_by_side_or_sorted(spark, tmp_path, table, monkeypatch, open_files):
+    monkeypatch.setattr(compaction, "OPEN_FILES", open_files)
+    with setting(spark, "spark.sql.shuffle.partitions", "1"):
+        done = compact_days(spark, table, str(tmp_path / "journal")).collect()
+    assert {r.files_after for r in done} == {1}
+    assert rows(spark, table) == ROWS
+
+
 def test_large_days_keep_several_files(spark, tmp_path, table):
     done = compact_days(spark, table, str(tmp_path / "journal"), whole=1, per_file=10 ** 9)
     assert all(r.files_after >= 1 for r in done.collect())
