@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from tests.fixtures import EDGE_ROWS, write_file
 from tripmart.operators.aggregation import trip_summary, zone_day_stats
 from tripmart.operators.cleaning import build_detail, cast_trips
+from tripmart.plans import warehouse
 from tripmart.plans.deliveries import late_delivery_refresh
 from tripmart.plans.warehouse import (
     backfill_by_day, build_warehouse, open_warehouse, read_raw_table, refresh_days,
 )
 from tripmart.sources.landing import read_raw_csv
-from tripmart.workspace import new_database_name
+from tripmart.workspace import by_day, new_database_name
 
 
 def _same(a, b):
@@ -110,6 +111,14 @@ def test_backfill_equals_full_build(spark, tmp_path, landing):
     assert _same(summary, expected)
 
 
+def test_backfill_gathers_rows_by_day_only_once(spark, tmp_path, landing, monkeypatch):
+    gathered = []
+    monkeypatch.setattr(warehouse, "by_day", lambda df, *column: gathered.append(column) or by_day(df, *column))
+    wh = open_warehouse(spark, new_database_name("t"), str(tmp_path / "wh"))
+    backfill_by_day(spark, wh, cast_trips(read_raw_csv(spark, landing)))
+    assert gathered == [("_pickup_day",)]
+
+
 def test_backfill_of_chosen_days_empties_days_without_rows(spark, tmp_path, landing):
     raw = cast_trips(read_raw_csv(spark, landing))
     wh = open_warehouse(spark, new_database_name("t"), str(tmp_path / "wh"))
