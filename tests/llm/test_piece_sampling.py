@@ -92,3 +92,13 @@ def test_samples_depend_on_the_row_key_alone(spark, documents, tokenizers):
     assert run(df) == run(df.repartition(7)) != run(df, seed=1)
     assert len(set(run(df.select(F.lit(1).alias("doc_id"), "text").where("text is not null")))) == 1
     assert run(documents([])) == []
+
+
+def test_edges_of_lattices_built_in_many_batches_are_joined_once(model, monkeypatch):
+    monkeypatch.setattr("tripmart.llm.piece_sampling.BATCH_NODES", 10)
+    texts = [" ".join(f"word{n}" for n in range(200)), "word " * 20 + "y" * 60]
+    want = [ids.tolist() for ids in sample_pieces(texts, np.arange(2), Lattices(model))]
+    joined, lattices = [], Lattices(model)
+    monkeypatch.setattr(Lattices, "arrays", lambda self, of=Lattices.arrays: joined.append(1) or of(self))
+    assert [ids.tolist() for ids in sample_pieces(texts, np.arange(2), lattices)] == want
+    assert len(joined) <= 2

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -85,74 +86,68 @@ class Lattices(dict):
         self.clear()
         self.nodes = 0
         self.new: tuple[list[float], list[int], list[int]] = ([], [], [])
+        self.built: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.keys, self.back, self.ids = np.empty(0), np.empty(0, np.int32), np.empty(0, np.int32)
 
     def learn(self, words: set[str]) -> None:
         """Builds the lattices of all new words up to SHORT_WORD together; longer ones come one by one."""
-        batch, held = [], 0
-        for word in sorted((w for w in words if len(w) <= SHORT_WORD and w not in self), key=len):
-            batch.append(word)
-            held += len(word) + 1
-            if held >= BATCH_NODES:
-                self._build(batch)
-                batch, held = [], 0
-        if batch:
-            self._build(batch)
-
-    def _build(self, words: list[str]) -> None:
-        """One row per lattice node, one column per length of the piece that ends there."""
-        model = self.model
-        longest = max(1, min(model.longest, max(map(len, words))))
-        texts = [SPACE if w == LITERAL else w for w in words]
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
-        ends = np.cumsum(sizes)
-        first = ends - sizes
-        codes = np.frombuffer("".join(" " + t for t in texts).encode("utf-32-le"), np.uint32).astype(np.int64)
-        codes[first] = (1 << 21) - 1  # no character: a word's first node
-        weights, ids = np.zeros((len(codes), longest)), np.zeros((len(codes), longest), np.int32)
-
-        starts = np.ones(len(codes), bool)
-        starts[first] = False
+        self.arrays()  # so that longer words of an earlier call come before the new ones
+        for size, alike in groupby(sorted((w for w in words.difference(self) if len(w) <= SHORT_WORD), key=len), len):
+            several, most = list(alike), max(1, BATCH_NODES // (size + 1))
+            for at in range(0, len(several), most):
+                self._build(several[at:at + most], size)
+
+    def _build(self, words: list[str], size: int) -> None:
+        """For words of one size, by length of piece, place where it ends, and word."""
+        model, count = self.model, len(words)
+        nodes, longest = (size + 1) * count, max(1, min(model.longest, size))
+        texts = "".join([SPACE if w == LITERAL else w for w in words])
+        codes = np.zeros((size + 1, count), np.int64)
+        codes[1:] = np.array(np.frombuffer(texts.encode("utf-32-le"), np.uint32) if texts else []).reshape(count, size).T
+        codes = codes.ravel()
+        weights, ids = np.zeros((longest, nodes)), np.zeros((longest, nodes), np.int32)
+
+        end = np.arange(count, nodes)
         if LITERAL in words:
-            starts[first[words.index(LITERAL)] + 1] = False  # written as bytes
-        begin = np.flatnonzero(starts)
-        node = np.zeros(len(begin), np.int64)
-        for size in range(longest):
-            inside = begin + size < len(codes)
-            begin, node = begin[inside], node[inside]
-            step = node << 21 | codes[begin + size]
+            end = np.delete(end, words.index(LITERAL))  # written as bytes
+        node = np.zeros(len(end), np.int64)
+        for length in range(longest):
+            step = node << 21 | codes[end]
             at = np.minimum(np.searchsorted(model.steps, step), len(model.steps) - 1)
             known = model.steps[at] == step
-            begin, node = begin[known], model.step_to[at[known]]
-            weights[begin + size, size] = model.node_weight[node]
-            ids[begin + size, size] = model.node_id[node]
-        rare = weights[:, 0] == 0
-        weights[rare, 0] = model.rare
-        ids[rare, 0] = model.size + codes[rare]
-        weights[first, 0], ids[first, 0] = 1.0, -1
-
-        reached, shares = np.ones(len(codes)), np.ones((len(codes), longest))
-        lengths = np.arange(1, longest + 1)
-        for at in range(1, sizes.max()):
-            starts = first[sizes > at]
-            rows = starts + at
-            back = np.maximum(rows[:, None] - lengths, starts[:, None])
-            up_to = np.cumsum(reached[back] * weights[rows], axis=1)
-            total = up_to[:, -1:]
-            shares[rows] = up_to / total
-            reached[rows] = total[:, 0]
-            small = total[:, 0] < 1e-200  # only ratios matter, and only as far back as a piece reaches
+            end, node = end[known], model.step_to[at[known]]
+            weights[length, end] = model.node_weight[node]
+            ids[length, end] = model.node_id[node]
+            end = end + count
+            inside = np.searchsorted(end, nodes)
+            end, node = end[:inside], node[:inside]
+        rare = weights[0] == 0
+        weights[0, rare] = model.rare
+        ids[0, rare] = model.size + codes[rare]
+        weights[0, :count], ids[0, :count] = 1.0, -1
+
+        weights, ids = (x.reshape(longest, size + 1, count) for x in (weights, ids))
+        reached, shares = np.ones((size + 1, count)), np.ones(weights.shape)
+        for at in range(1, size + 1):
+            first = max(0, at - longest)
+            up_to = np.cumsum(reached[first:at][::-1] * weights[:at - first, at], axis=0)
+            total = up_to[-1]
+            shares[:at - first, at] = up_to / total
+            reached[at] = total
+            small = total < 1e-200  # only ratios matter, and only as far back as a piece reaches
             if small.any():
-                near = np.union1d(back[small], rows[small])
-                reached[near] *= 1e150
-
-        row, column = np.nonzero(weights)
-        keys = self.nodes + row + np.minimum(shares[row, column], 1.0) * (1 - 1e-9)
-        back = np.where(ids[row, column] < 0, -1, self.nodes + row - column - 1).astype(np.int32)
-        self.keys, self.back, self.ids = (np.concatenate([old, new]) for old, new in zip(
-            self.arrays(), (keys, back, ids[row, column]), strict=True))
-        self.update(zip(words, (self.nodes + ends - 1).tolist(), strict=True))
-        self.nodes += len(codes)
+                reached[first:at + 1, small] *= 1e150
+
+        # Word after word, as a word's nodes lie together.
+        weights, ids, shares = (x.transpose(2, 1, 0).ravel() for x in (weights, ids, shares))
+        edges = np.flatnonzero(weights)
+        row, column = np.divmod(edges, longest)
+        ids = ids[edges]
+        keys = self.nodes + row + np.minimum(shares[edges], 1.0) * (1 - 1e-9)
+        back = np.where(ids < 0, -1, self.nodes + row - column - 1).astype(np.int32)
+        self.built.append((keys, back, ids))
+        self.update(zip(words, range(self.nodes + size, self.nodes + nodes, size + 1), strict=True))
+        self.nodes += nodes
 
     def __missing__(self, word: str) -> int:
         pieces, longest, first = self.model.pieces, self.model.longest, self.nodes
@@ -189,10 +184,11 @@ class Lattices(dict):
         return self.nodes - 1
 
     def arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        if self.new[0]:
-            self.keys, self.back, self.ids = (np.concatenate([old, np.array(new, old.dtype)]) for old, new in
-                                              zip((self.keys, self.back, self.ids), self.new, strict=True))
-            self.new = ([], [], [])
+        """Keys, earlier nodes and piece ids of all edges: those built together come before those of single words."""
+        if self.built or self.new[0]:
+            self.keys, self.back, self.ids = (np.concatenate([old, *built, np.array(new, old.dtype)]) for old, new, *built in
+                                              zip((self.keys, self.back, self.ids), self.new, *self.built, strict=True))
+            self.built, self.new = [], ([], [], [])
         return self.keys, self.back, self.ids
 
 
@@ -227,7 +223,7 @@ def sample_pieces(texts: list[str], seeds: np.ndarray, lattices: Lattices) -> li
     words = [words_of(t) for t in texts]
     lattices.learn(set().union(*words))
     counts = np.array([len(w) for w in words])
-    node = np.fromiter((n for w in words for n in map(lattices.__getitem__, w)), np.int64, counts.sum())
+    node = np.fromiter(map(lattices.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
     keys, back, ids = lattices.arrays()
     ordinal = np.arange(len(node)) - np.repeat(np.cumsum(counts) - counts, counts)
     seed = np.repeat(seeds.view(np.uint64), counts) + ordinal.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)
