@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +91,23 @@ def test_attention_predicts_unseen_texts_better_than_pairs_alone(spark, corpus_d
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     pairs, attention = (lm.score_texts(docs, ranks, rounds=r, share=0.5).where("held_out").agg(F.sum("score")).first()[0] for r in (0, 2))
     assert attention > pairs
+
+
+def test_texts_are_read_some_at_a_time(ranks):
+    texts = pd.Series([f"Harbor {n}" for n in range(2 * lm.READ + 1)])
+    parts = list(lm._Reader(ranks, {b"harbor": -1.0}).read_all(texts))
+    assert [len(p) for p in parts] == [lm.READ, lm.READ, 1]
+    assert [r for p in parts for (r,) in p["rare"]] == [str(n) for n in range(len(texts))]
+
+
+def test_class_probabilities_follow_both_choices():
+    m, rng = model(), np.random.default_rng(4)
+    state = rng.normal(size=(50, lm.WIDTH)).astype(np.float32)
+    before, after = rng.integers(0, lm.CLASSES, size=(2, 50))
+
+    def log_share(n, row, option):
+        logits = state[row] @ m.weights["next"][n] + m.pairs[n][before[row]]
+        return logits[option] - np.log(np.exp(logits).sum())
+
+    want = [log_share(0, r, a // lm.GROUP) + log_share(a // lm.GROUP + 1, r, a % lm.GROUP) for r, a in enumerate(after)]
+    assert m.log_shares(state, before, after) == pytest.approx(np.array(want), abs=1e-4)

@@ -13,6 +13,7 @@ from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,8 @@ BATCH = 128
 HELD_WORDS, HELD_BYTES = 100_000, 64
 #: Words that a task counts before it passes the counts on.
 REMEMBERED = 200_000
+#: Texts whose tokens and pieces a task holds at once.
+READ = 500
 
 _LOWER = bytes(range(256)).lower()
 _PIECES = np.dtype("u2")
@@ -77,7 +80,7 @@ def score_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", te
     def read(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         reader = _Reader(tokenizer_path, {w: _base(c, n, v) for w, c in frequent.items()})
         for texts in parts:
-            yield pd.DataFrame([reader.read(t) for t in texts], columns=["n_tokens", "held", "base", "rare", "pieces"])
+            yield from reader.read_all(texts)
 
     tokens = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                                held_out(F.col(id_col)).alias("held_out"), read(text).alias("r"))
@@ -127,6 +130,12 @@ class _Reader:
         self.encoding = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.end, self.scores = len(ranks), scores
 
+    def read_all(self, texts: pd.Series) -> Iterator[pd.DataFrame]:
+        """What read() finds in each text, some texts at a time, as it takes more memory than they do."""
+        for at in range(0, len(texts), READ):
+            found = [self.read(t) for t in texts.iloc[at:at + READ]]
+            yield pd.DataFrame(found, columns=["n_tokens", "held", "base", "rare", "pieces"])
+
     def read(self, text: str | None) -> tuple:
         words = tokens_of(text)
         found = list(map(self.scores.get, words))
@@ -163,29 +172,36 @@ class Model:
         scores /= scores.sum(axis=2, keepdims=True)
         return np.tanh(own[:, first:] + scores @ v), q, k, v, scores
 
-    def steps(self, after: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """The choices that lead to the classes `after`: (number, rows that make it, option taken)."""
-        group, member = np.divmod(after, GROUP)
-        yield 0, np.arange(len(after)), group
-        order = np.argsort(group, kind="stable")
-        ends = np.cumsum(np.bincount(group, minlength=GROUP))
-        for g, end in enumerate(ends):
-            rows = order[ends[g - 1] if g else 0:end]
-            if len(rows):
-                yield g + 1, rows, member[rows]
+    def logits(self, state: np.ndarray, before: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """Of all groups, and of all classes in the group that comes next, for rows in the order of their groups."""
+        out = np.empty((2, len(state), GROUP), dtype=np.float32)
+        np.matmul(state, self.weights["next"][0], out=out[0])
+        for g, rows in _runs(group):
+            np.matmul(state[rows], self.weights["next"][g + 1], out=out[1, rows])
+        out[0] += self.pairs[0][before]
+        out[1] += self.pairs[group + 1, before]
+        return out
 
     def log_shares(self, state: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Log probability of each class in `after`, given the class before it and the attention's state."""
-        out = np.zeros(len(after), dtype=np.float32)
-        for n, rows, taken in self.steps(after):
-            logits = state[rows] @ self.weights["next"][n]
-            logits += self.pairs[n][before[rows]]
-            chosen = logits[np.arange(len(rows)), taken]
-            np.exp(logits, out=logits)
-            out[rows] += chosen - np.log(logits.sum(axis=1))
+        order = np.argsort(after)
+        group, member = np.divmod(after[order], GROUP)
+        logits, rows = self.logits(state[order], before[order], group), np.arange(len(after))
+        chosen = logits[0, rows, group] + logits[1, rows, member]
+        np.exp(logits, out=logits)
+        out = np.empty(len(after), dtype=np.float32)
+        out[order] = chosen - np.log(logits @ _ONES).sum(axis=0)
         return out
 
 
+def _runs(group: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each group with its rows, which lie together."""
+    ends = np.cumsum(np.bincount(group, minlength=GROUP)).tolist()
+    return ((g, slice(start, end)) for g, (start, end) in enumerate(pairwise([0, *ends])) if end > start)
+
+
+#: Adds up the options of a choice, faster than sum() does for so few.
+_ONES = np.ones(GROUP, dtype=np.float32)
 #: A place attends to itself and the places before it.
 _MASK = np.tril(np.ones((WINDOW, WINDOW), dtype=np.float32))
 
@@ -336,19 +352,24 @@ class Trainer:
         w = self.model.weights
         x = w["class"][inputs] + w["place"]
         state, q, k, v, attention = self.model.context(inputs, first, self.model.projections())
-        known, before = state[scored], inputs[:, first:][scored]
-        slope, d_known = {"next": np.zeros_like(w["next"])}, np.zeros_like(known)
-        for n, rows, taken in self.model.steps(targets):
-            error = known[rows] @ w["next"][n]
-            error += self.model.pairs[n][before[rows]]
-            np.exp(error, out=error)
-            error /= error.sum(axis=1, keepdims=True)
-            error[np.arange(len(rows)), taken] -= 1
-            error /= len(targets)
-            slope["next"][n] = known[rows].T @ error
-            d_known[rows] += error @ w["next"][n].T
+        order = np.argsort(targets)
+        group, member = np.divmod(targets[order], GROUP)
+        known, rows = state[scored][order], np.arange(len(targets))
+        error = self.model.logits(known, inputs[:, first:][scored][order], group)
+        np.exp(error, out=error)
+        error /= (error @ _ONES)[..., None]
+        error[0, rows, group] -= 1
+        error[1, rows, member] -= 1
+        error /= len(targets)
+        slope = {"next": np.zeros_like(w["next"])}
+        slope["next"][0] = known.T @ error[0]
+        d_known = error[0] @ w["next"][0].T
+        for g, those in _runs(group):
+            slope["next"][g + 1] = known[those].T @ error[1, those]
+            d_known[those] += error[1, those] @ w["next"][g + 1].T
         d_state = np.zeros_like(state)
-        d_state[scored] = d_known
+        places = np.flatnonzero(scored)[order]
+        d_state.reshape(-1, WIDTH)[places] = d_known
         d_state *= 1 - state ** 2
         d_attention = d_state @ v.transpose(0, 2, 1)
         d_scores = attention * (d_attention - (d_attention * attention).sum(axis=2, keepdims=True)) / np.float32(math.sqrt(WIDTH))
@@ -359,7 +380,8 @@ class Trainer:
             slope[name] = x[:, start:].reshape(-1, WIDTH).T @ d
             d_x[:, start:] += (d @ w[name].T).reshape(len(x), -1, WIDTH)
         slope["place"] = d_x.sum(axis=0)
-        slope["class"] = np.stack([np.bincount(inputs.ravel(), weights=d_x[..., i].ravel(), minlength=CLASSES) for i in range(WIDTH)], axis=1)
+        cells = inputs.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+        slope["class"] = np.bincount(cells.ravel(), weights=d_x.ravel(), minlength=CLASSES * WIDTH).reshape(CLASSES, WIDTH).astype(np.float32)
         self.steps += 1
         for name, d in slope.items():
             self.mean[name] += 0.1 * (d - self.mean[name])
