@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import jobs, line_dedup, packing, pii, quality, simhash
-from tripmart.llm.tables import marked_likely, saved, spread_for_join
+from tripmart.llm.tables import marked_likely, saved, saved_alone, spread_for_join
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,18 +32,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     # Saved, so that a repeated task can't number the rows anew.
     numbered = saved(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = simhash.near_duplicates(numbered, "row", words=3, max_bits=3).select("row", "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    named = saved(groups.join(numbered.select("row", "doc_id"), "row"), "grouped-documents")
-    first = named.groupBy("component_id").agg(F.min(order)["row"].alias("kept"), F.count("*").alias("rows")).where("rows > 1")
-    copies = saved(named.join(spread_for_join(first), "component_id").where("row != kept").select("row", F.lit(True).alias("_copy")),
-                   "near-copies")
+    copies = saved_alone(lambda: _near_copies(numbered), "near-copies")
     # Only texts that may be copies are shuffled; all others pass straight through.
     marked = marked_likely(numbered, copies.select("row"), "row")
     others = marked.where("_likely").join(copies, "row", "left").where("_copy is null")
     return marked.where("not _likely").select(docs.columns).unionByName(others.select(docs.columns))
 
 
+def _near_copies(numbered: DataFrame) -> DataFrame:
+    """The rows that do not stay."""
+    groups = simhash.near_duplicates(numbered, "row", words=3, max_bits=3).select("row", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    named = saved(groups.join(numbered.select("row", "doc_id"), "row"), "grouped-documents")
+    first = named.groupBy("component_id").agg(F.min(order)["row"].alias("kept"), F.count("*").alias("rows")).where("rows > 1")
+    return named.join(spread_for_join(first), "component_id").where("row != kept").select("row", F.lit(True).alias("_copy"))
+
+
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with personal data replaced by surrogates.
 

@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from tripmart.workspace import checkpoint_root
+
 TEXT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
@@ -14,6 +16,14 @@ def documents(spark):
     return make
 
 
+@pytest.fixture
+def new_tables(spark):
+    """Names of the tables that the test has left in the checkpoint folder so far."""
+    folder = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    return lambda: sorted(name.rpartition("-")[0] for name in set(os.listdir(folder)) - before)
+
+
 @pytest.fixture(scope="session")
 def tokenizers():
     return os.environ["TOKENIZER_DIR"]

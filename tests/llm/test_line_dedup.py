@@ -140,3 +140,8 @@ def test_comparing_many_lines_at_once_equals_comparing_pairs():
     every = np.arange(len(texts))
     want = [[similarity(a.ljust(5, "\0"), b.ljust(5, "\0")) >= 0.8 for b in texts] for a in texts]
     assert _alike(texts, every, every[:9], 0.8).tolist() == [row[:9] for row in want]
+
+
+def test_tables_used_on_the_way_are_removed(documents, new_tables):
+    assert dedup_lines(documents([(1, "one line"), (2, "one line\nanother")])).count() == 2
+    assert new_tables() == ["removed-lines"]

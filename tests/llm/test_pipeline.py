@@ -25,3 +25,8 @@ def test_odd_tables(spark, odd_dir, documents):
     docs = documents([])
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, odd_dir).count() == 0, name
+
+
+def test_near_copies_leave_no_tables_but_those_still_read(spark, documents, new_tables):
+    assert corpus_pipeline.drop_near_copies(spark, documents([(1, "a violin"), (2, "a violin"), (3, "a kettle")]), "").count() == 2
+    assert new_tables() == ["near-copies", "numbered-documents"]

@@ -3,7 +3,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from tripmart.llm.tables import REMOVE_SHUFFLES, marked_likely, saved
+from tripmart.llm.tables import REMOVE_SHUFFLES, marked_likely, saved, saved_alone
 
 
 def test_saved_tables_leave_no_shuffle_files_and_settings_as_they_were(spark):
@@ -30,3 +30,15 @@ def test_marked_rows_hold_all_matches_and_few_others(spark):
     assert marked.where("id % 10 = 0 and _likely").count() == 20_000
     assert marked.where("id % 10 != 0 and _likely").count() < 9_000
     assert marked_likely(rows, values.where("false"), "v").where("_likely").count() == 0
+
+
+def test_only_the_last_table_of_a_step_stays(spark, new_tables):
+    first = saved(spark.range(10), "first")
+
+    def doubled():
+        inner = saved_alone(lambda: saved(first.selectExpr("id * 2 as id"), "innermost").where("id > 4"), "inner")
+        return inner.unionByName(saved(first, "other"))
+
+    assert saved_alone(doubled, "last").count() == 17
+    assert first.count() == 10
+    assert new_tables() == ["first", "last"]

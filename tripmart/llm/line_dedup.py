@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.tables import marked_likely, saved, spread_for_join
+from tripmart.llm.tables import marked_likely, saved, saved_alone, spread_for_join
 from tripmart.llm.text import whole_text
 
 #: Characters in the shingles that similarity is measured on.
@@ -42,23 +42,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     text = F.col(text_col).cast("string")
     key = F.xxhash64(F.col(id_col), whole_text(text))
-    lines = saved(docs.select(key.alias("doc"), F.col(id_col).alias("id"),
-                              F.posexplode(F.split(text, "\n")).alias("at", "line"))
-                  .where(F.trim("line") != "")
-                  .select("doc", "id", "at", F.xxhash64("line").alias("line")), "lines")
-    distinct = saved(lines.groupBy("line").agg(F.count("*").alias("times"), F.min(F.struct("id", "doc", "at")).alias("first")),
-                     "distinct-lines")
-    groups = connected_components(similar_lines(docs.select(text.alias("text")), similarity))
-
-    grouped = (distinct.join(groups, distinct.line == groups.node, "left")
-               .select("line", "times", "first", F.coalesce("component", "line").alias("component"), F.col("component").isNotNull().alias("near"))
-               .where("times > 1 or near"))
-    first = grouped.groupBy("component").agg(F.min("first").alias("kept"))
-    decided = grouped.select("line", "component").join(spread_for_join(first), "component").select("line", "kept")
-    removed = (lines.join(spread_for_join(decided), "line")
-               .where((F.col("doc") != F.col("kept.doc")) | (F.col("at") != F.col("kept.at")))
-               .groupBy("doc").agg(F.collect_set("at").alias("gone")))
-    removed = saved(removed, "removed-lines")
+    named = docs.select(key.alias("doc"), F.col(id_col).alias("id"), text.alias("text"))
+    removed = saved_alone(lambda: lines_to_remove(named, similarity), "removed-lines")
 
     # The document travels as one column, so its column names can't clash with these.
     whole = docs.select(F.struct(*(F.col(_quoted(c)) for c in docs.columns)).alias("d"), key.alias("doc"))
@@ -71,6 +56,25 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           "lines_removed")
 
 
+def lines_to_remove(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(doc, gone), the places of lines that are not the first of their group, from docs (doc, id, text)."""
+    lines = saved(docs.select("doc", "id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+                  .where(F.trim("line") != "")
+                  .select("doc", "id", "at", F.xxhash64("line").alias("line")), "lines")
+    distinct = saved(lines.groupBy("line").agg(F.count("*").alias("times"), F.min(F.struct("id", "doc", "at")).alias("first")),
+                     "distinct-lines")
+    groups = connected_components(similar_lines(docs.select("text"), similarity))
+
+    grouped = (distinct.join(groups, distinct.line == groups.node, "left")
+               .select("line", "times", "first", F.coalesce("component", "line").alias("component"), F.col("component").isNotNull().alias("near"))
+               .where("times > 1 or near"))
+    first = grouped.groupBy("component").agg(F.min("first").alias("kept"))
+    decided = grouped.select("line", "component").join(spread_for_join(first), "component").select("line", "kept")
+    return (lines.join(spread_for_join(decided), "line")
+            .where((F.col("doc") != F.col("kept.doc")) | (F.col("at") != F.col("kept.at")))
+            .groupBy("doc").agg(F.collect_set("at").alias("gone")))
+
+
 def _without_lines(text: Column, gone: Column) -> Column:
     """text without the lines at the given places."""
     @F.pandas_udf("string")

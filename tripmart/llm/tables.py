@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.workspace import new_run_folder, setting
+from tripmart.workspace import new_run_folder, remove_run_folder, setting
 
 #: Makes Spark remove the shuffle files of a write when it ends, and not at some later garbage collection.
 REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -16,6 +19,9 @@ BITS_PER_VALUE = 16
 #: Largest filter sent to executors, in bytes. With more values, more rows pass.
 MAX_FILTER_BYTES = 64 << 20
 
+#: Folders that saved() made for the saved_alone() at work.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def saved(df: DataFrame, label: str) -> DataFrame:
     """df written as Parquet under the session's checkpoint folder and read back.
@@ -25,11 +31,30 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     once, so a job of many steps holds those of one step on disk.
     """
     path = new_run_folder(df.sparkSession, label)
+    if (made := _made.get()) is not None:
+        made.append(path)
     with setting(df.sparkSession, REMOVE_SHUFFLES, "true"):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_alone(make: Callable[[], DataFrame], label: str) -> DataFrame:
+    """The table that make() returns, saved; those that make() saved on the way are removed.
+
+    For a step that needs many tables but passes on a small one. No other frame may
+    still read the tables of make().
+    """
+    outer = _made.set(made := [])
+    try:
+        df = make()
+    finally:
+        _made.reset(outer)
+    out = saved(df, label)
+    for path in made:
+        remove_run_folder(df.sparkSession, path)
+    return out
+
+
 def spread_for_join(df: DataFrame) -> DataFrame:
     """df with its grouping undone, for use as the small side of a skewed join.
 

@@ -32,6 +32,12 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made, at a path from new_run_folder()."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def new_database_name(label: str) -> str:
     """A database name no earlier run used, so concurrent runs never collide."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
