@@ -33,7 +33,8 @@ WINDOW = 16
 WIDTH = 16
 #: Training goes over ROUNDS different shares of the training documents, which together are all of them.
 ROUNDS, SHARE = 2, 1 / 2
-BATCH = 128
+#: Windows that training learns from at once, and that are scored at once.
+BATCH, SCORED = 128, 512
 #: Frequent words whose counts every task holds, and their greatest length in bytes.
 HELD_WORDS, HELD_BYTES = 100_000, 64
 #: Words that a task counts before it passes the counts on.
@@ -172,25 +173,26 @@ class Model:
         scores /= scores.sum(axis=2, keepdims=True)
         return np.tanh(own[:, first:] + scores @ v), q, k, v, scores
 
-    def logits(self, state: np.ndarray, before: np.ndarray, group: np.ndarray) -> np.ndarray:
-        """Of all groups, and of all classes in the group that comes next, for rows in the order of their groups."""
+    def logits(self, state: np.ndarray, before: np.ndarray, group: np.ndarray, order: np.ndarray) -> np.ndarray:
+        """Of all groups, and, for the rows in the order of their next group, of all classes in it."""
         out = np.empty((2, len(state), GROUP), dtype=np.float32)
         np.matmul(state, self.weights["next"][0], out=out[0])
+        out[0] += self.pairs[0][before]
+        state, before, group = state[order], before[order], group[order]
         for g, rows in _runs(group):
             np.matmul(state[rows], self.weights["next"][g + 1], out=out[1, rows])
-        out[0] += self.pairs[0][before]
         out[1] += self.pairs[group + 1, before]
         return out
 
     def log_shares(self, state: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Log probability of each class in `after`, given the class before it and the attention's state."""
-        order = np.argsort(after)
-        group, member = np.divmod(after[order], GROUP)
-        logits, rows = self.logits(state[order], before[order], group), np.arange(len(after))
-        chosen = logits[0, rows, group] + logits[1, rows, member]
+        group, member = np.divmod(after, GROUP)
+        order, rows = np.argsort(group, kind="stable"), np.arange(len(after))
+        logits = self.logits(state, before, group, order)
+        chosen = np.stack([logits[0, rows, group], logits[1, rows, member[order]]])
         np.exp(logits, out=logits)
-        out = np.empty(len(after), dtype=np.float32)
-        out[order] = chosen - np.log(logits @ _ONES).sum(axis=0)
+        out, within = chosen - np.log(logits.sum(axis=2))
+        out[order] += within
         return out
 
 
@@ -200,13 +202,11 @@ def _runs(group: np.ndarray) -> Iterator[tuple[int, slice]]:
     return ((g, slice(start, end)) for g, (start, end) in enumerate(pairwise([0, *ends])) if end > start)
 
 
-#: Adds up the options of a choice, faster than sum() does for so few.
-_ONES = np.ones(GROUP, dtype=np.float32)
 #: A place attends to itself and the places before it.
 _MASK = np.tril(np.ones((WINDOW, WINDOW), dtype=np.float32))
 
 
-def windows(lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def windows(lengths: np.ndarray, batch: int = BATCH) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Batches of windows over texts laid end to end: (first, places, scored).
 
     Each place is scored in one window: the first window of a text scores all of its
@@ -219,9 +219,9 @@ def windows(lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     text = np.repeat(np.arange(len(lengths)), later)
     number = np.arange(len(text)) - np.repeat(np.cumsum(later) - later, later) + 1
     for first, of, start in ((0, np.arange(len(lengths)), np.zeros(len(lengths), dtype=int)), (half, text, number * half)):
-        for at in range(0, len(of), BATCH):
-            some = of[at:at + BATCH]
-            within = start[at:at + BATCH, None] + np.arange(WINDOW)
+        for at in range(0, len(of), batch):
+            some = of[at:at + batch]
+            within = start[at:at + batch, None] + np.arange(WINDOW)
             inside = within < lengths[some][:, None]
             yield first, begin[some][:, None] + np.where(inside, within, 0), inside[:, first:]
 
@@ -352,24 +352,25 @@ class Trainer:
         w = self.model.weights
         x = w["class"][inputs] + w["place"]
         state, q, k, v, attention = self.model.context(inputs, first, self.model.projections())
-        order = np.argsort(targets)
-        group, member = np.divmod(targets[order], GROUP)
-        known, rows = state[scored][order], np.arange(len(targets))
-        error = self.model.logits(known, inputs[:, first:][scored][order], group)
+        known, rows = state[scored], np.arange(len(targets))
+        group, member = np.divmod(targets, GROUP)
+        order = np.argsort(group, kind="stable")
+        error = self.model.logits(known, inputs[:, first:][scored], group, order)
         np.exp(error, out=error)
-        error /= (error @ _ONES)[..., None]
+        error /= error.sum(axis=2, keepdims=True)
         error[0, rows, group] -= 1
-        error[1, rows, member] -= 1
+        error[1, rows, member[order]] -= 1
         error /= len(targets)
         slope = {"next": np.zeros_like(w["next"])}
         slope["next"][0] = known.T @ error[0]
         d_known = error[0] @ w["next"][0].T
-        for g, those in _runs(group):
+        known, d_within = known[order], np.empty_like(known)
+        for g, those in _runs(group[order]):
             slope["next"][g + 1] = known[those].T @ error[1, those]
-            d_known[those] += error[1, those] @ w["next"][g + 1].T
+            np.matmul(error[1, those], w["next"][g + 1].T, out=d_within[those])
+        d_known[order] += d_within
         d_state = np.zeros_like(state)
-        places = np.flatnonzero(scored)[order]
-        d_state.reshape(-1, WIDTH)[places] = d_known
+        d_state[scored] = d_known
         d_state *= 1 - state ** 2
         d_attention = d_state @ v.transpose(0, 2, 1)
         d_scores = attention * (d_attention - (d_attention * attention).sum(axis=2, keepdims=True)) / np.float32(math.sqrt(WIDTH))
@@ -381,7 +382,7 @@ class Trainer:
             d_x[:, start:] += (d @ w[name].T).reshape(len(x), -1, WIDTH)
         slope["place"] = d_x.sum(axis=0)
         cells = inputs.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
-        slope["class"] = np.bincount(cells.ravel(), weights=d_x.ravel(), minlength=CLASSES * WIDTH).reshape(CLASSES, WIDTH).astype(np.float32)
+        slope["class"] = np.bincount(cells.ravel(), weights=d_x.ravel(), minlength=CLASSES * WIDTH).reshape(CLASSES, WIDTH)
         self.steps += 1
         for name, d in slope.items():
             self.mean[name] += 0.1 * (d - self.mean[name])
@@ -397,7 +398,7 @@ def log10_probabilities(texts: list[bytes], model: Model) -> np.ndarray:
     classes_before, classes_after = model.of[before], model.of[after]
     total = np.bincount(text, weights=model.within[after], minlength=len(texts))
     projections = model.projections()
-    for first, places, scored in windows(lengths):
+    for first, places, scored in windows(lengths, SCORED):
         state = model.context(classes_before[places], first, projections)[0][scored]
         here = places[:, first:][scored]
         found = model.log_shares(state, classes_before[here], classes_after[here])
