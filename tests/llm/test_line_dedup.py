@@ -145,3 +145,12 @@ def test_comparing_many_lines_at_once_equals_comparing_pairs():
 def test_tables_used_on_the_way_are_removed(documents, new_tables):
     assert dedup_lines(documents([(1, "one line"), (2, "one line\nanother")])).count() == 2
     assert new_tables() == ["removed-lines"]
+
+
+def test_only_documents_that_may_lose_lines_are_shuffled(documents, tmp_path):
+    path = f"{tmp_path}/documents.parquet"
+    documents([(1, "one line"), (2, "one line\nanother"), (3, "seven copper kettles")]).write.parquet(path)
+    out = dedup_lines(documents([]).sparkSession.read.parquet(path))
+    assert {r.doc_id: r.lines_removed for r in out.where("lines_removed > 0").collect()} == {2: 1}
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan.split("Join")[0]

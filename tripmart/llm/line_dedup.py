@@ -48,10 +48,14 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # The document travels as one column, so its column names can't clash with these.
     whole = docs.select(F.struct(*(F.col(_quoted(c)) for c in docs.columns)).alias("d"), key.alias("doc"))
     old = F.col(f"d.{_quoted(text_col)}").cast("string")
+    # Only documents that may lose lines are shuffled; all others pass straight through.
+    marked = marked_likely(whole, removed.select("doc"), "doc")
+    changed = marked.where("_likely").join(spread_for_join(removed), "doc", "left")
     rest = _without_lines(F.when(F.col("gone").isNotNull(), old), F.col("gone"))
-    cleaned = whole.join(spread_for_join(removed), "doc", "left").select(
+    cleaned = changed.select(
         "d", F.when(F.col("gone").isNull(), old).otherwise(rest).alias("text"),
-        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("lines_removed"))
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("lines_removed")
+    ).unionByName(marked.where("not _likely").select("d", old.alias("text"), F.lit(0).alias("lines_removed")))
     return cleaned.select(*(F.col("text" if c == text_col else f"d.{_quoted(c)}").alias(c) for c in docs.columns),
                           "lines_removed")
 
