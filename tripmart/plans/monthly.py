@@ -9,6 +9,7 @@ version, whatever other files hold for the same days.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,17 +40,20 @@ def load_month(spark: SparkSession, wh: Warehouse, path: str, month: dt.date, pr
     that either version holds are aggregated again. Loading a file again changes
     nothing. The earlier version's other days are emptied last, so a load that
     stops anywhere can simply be repeated.
+
+    The monthly file is read once: the days it holds are those whose detail files
+    are new after the write.
     """
     month = month.replace(day=1)
-    of_file = F.col("file_month") == F.lit(month)
-    earlier = _days(spark.table(wh.detail).where(of_file))
+    of_file, day = F.col("file_month") == F.lit(month), F.col("pickup_date")
+    earlier = _stored_files(spark.table(wh.detail).where(of_file))
     detail = build_detail(conform(spark.read.parquet(path), RAW_SCHEMA), profile)
     overwrite_partitions(by_day(detail.withColumn("file_month", F.lit(month))), wh.detail)
-    fresh = _days(detail)
-    left = sorted(earlier - fresh)
+    stored = _stored_files(spark.table(wh.detail).where(of_file))
+    fresh = {stored[file] for file in stored.keys() - earlier.keys()}
+    left = sorted(_days(spark.table(wh.detail).where(of_file & ~day.isin(sorted(fresh)))))
 
-    day = F.col("pickup_date")
-    rows = spark.table(wh.detail).where(day.isin(sorted(earlier | fresh)) & ~(of_file & day.isin(left)))
+    rows = spark.table(wh.detail).where(day.isin(sorted(fresh.union(left))) & ~(of_file & day.isin(left)))
     load_zone_day(spark, wh, rows)
     if left:
         kept = _days(rows.where(day.isin(left)))
@@ -59,6 +63,11 @@ def load_month(spark: SparkSession, wh: Warehouse, path: str, month: dt.date, pr
     return summary
 
 
+def _stored_files(detail: DataFrame) -> dict[str, dt.date]:
+    """The files that a selection of partitions consists of, with their pickup day. No row is read."""
+    return {file: dt.date.fromisoformat(re.search("/pickup_date=([^/]+)/", file)[1]) for file in detail.inputFiles()}
+
+
 def _days(detail: DataFrame) -> set[dt.date]:
     return {r[0] for r in detail.select("pickup_date").distinct().collect()}
 
