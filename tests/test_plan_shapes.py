@@ -10,7 +10,9 @@ from tripmart.jobs import quality as quality_jobs
 from tripmart.jobs import reports as report_jobs
 from tripmart.operators.aggregation import zone_day_stats
 from tripmart.operators.cleaning import build_detail
+from tripmart.operators.reversals import net_reversals
 from tripmart.plans.warehouse import _day_filter
+from tripmart.workspace import setting
 
 
 def plan(df, mode="formatted") -> str:
@@ -80,3 +82,14 @@ def test_duplicate_profile_spreads_rows_before_it_groups_them(spark, small_dir):
 
 def test_anomaly_profile_spreads_rows_before_it_groups_them(spark, small_dir):
     assert "REBALANCE_PARTITIONS" in plan(quality_jobs.trip_anomaly_profile(spark, small_dir), "simple")
+
+
+def test_charges_unlike_any_reversal_are_not_shuffled(spark, trips):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        stood, _ = net_reversals(trips)
+        lines = plan(stood, "simple").splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line]
+    assert len(scans) == 1
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    above = [line for i, line in enumerate(lines[:scans[0]]) if depth[i] < min(depth[i + 1:scans[0] + 1])]
+    assert any("Union" in line for line in above) and not any("Exchange" in line for line in above)

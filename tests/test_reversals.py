@@ -35,3 +35,23 @@ def test_many_copies_of_one_charge_stay_whole(spark):
     copies = charge.selectExpr("*", "explode(sequence(1, 10000)) as n").drop("n")
     stood, _ = net_reversals(copies.unionByName(spark.createDataFrame([_trip(1, -5.0)], RAW_SCHEMA)))
     assert stood.count() == 9999
+
+
+def test_charges_match_whatever_is_missing_or_zero(spark):
+    blank = _trip(None, 5.0, None, None)
+    rows = ([blank] * 2 + [_trip(None, -5.0, None, None)]               # NULL matches NULL; one of two stays
+            + [_trip(1, 5.0, -0.0), _trip(1, -5.0, 0.0)]                # -0 matches 0
+            + [_trip(2, 5.0, 0.0), _trip(2, -5.0, -0.0)]
+            + [_trip(3, 5.0, None), _trip(3, -5.0, 0.0)]                # a missing tip is not 0
+            + [tuple([None] * len(TRIP_COLUMNS))] * 2)
+    stood, alone = net_reversals(spark.createDataFrame(rows, RAW_SCHEMA))
+    assert sorted(((r.pulocationid, r.total_amount) for r in stood.collect()), key=str) == sorted(
+        [(None, 5.0), (3, 5.0), (None, None), (None, None)], key=str)
+    assert _totals(alone) == [(3, -5.0)]
+
+
+def test_without_trips_or_reversals_nothing_is_cancelled(spark):
+    none = spark.createDataFrame([], RAW_SCHEMA)
+    assert [df.count() for df in net_reversals(none)] == [0, 0]
+    stood, alone = net_reversals(spark.createDataFrame([_trip(1, 5.0)] * 3, RAW_SCHEMA))
+    assert _totals(stood) == [(1, 5.0)] * 3 and alone.count() == 0

reversal_netting: shuffle only charges that may have been reversed

Symptom: Netting sent every charge through the network and sorted it twice, once to find the charges that a reversal cancels and once to pass on the others.
Evidence: On 4.0 million trips, 733 MB were shuffled; the two joins of all charges with the 78,384 different reversals were the slowest stages.
Fix: A Bloom filter over the reversals, of limited size, marks the charges that may equal one. Only those are kept apart, counted and compared exactly; the others go straight to the detail table.
Effect: at 1 GB of input CPU 1347 -> 854 s, shuffle 7.46 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 4.64 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6367 -> 3755 s, shuffle 44.69 -> 16.20 GB, spill 0.00 -> 0.00 GB, read 27.78 -> 27.79 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 371 -> 537 MB; with hot keys, at 1 GB of input CPU 1332 -> 1012 s, shuffle 7.43 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 4.62 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.tables import marked_likely
 from tripmart.schemas import TRIP_COLUMNS
 from tripmart.workspace import materialize
 
@@ -39,15 +40,17 @@ def net_reversals(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     equals it but for the opposite sign of every money column, and both leave. A
     charge that occurs twice and is reversed once stays once.
 
-    Charges that nothing reverses pass straight through: they are only compared
-    with the different reversals, which are few beside the trips.
+    Charges that nothing reverses pass straight through: a filter over the different
+    reversals, which are few beside the trips, tells the charges that may equal one,
+    and only those are shuffled and compared.
     """
     trips = trips.select(*TRIP_COLUMNS)
     is_reversal = F.coalesce(F.col("total_amount") < 0, F.lit(False))
     reversals = materialize(_counted(_negated(trips.where(is_reversal)), "reversed"))
-    whole = trips.where(~is_reversal).select(F.struct(*TRIP_COLUMNS).alias("trip"))
-    charged = _counted(whole.join(reversals, "trip", "left_semi").select("trip.*"), "charged")
-    both = materialize(reversals.join(charged, "trip", "left").withColumn("charged", F.coalesce("charged", F.lit(0).cast("long"))))
-    untouched = whole.join(reversals, "trip", "left_anti").select("trip.*")
-    stood = untouched.unionByName(_repeated(both, F.col("charged") - F.col("reversed")))
+    charges = marked_likely(trips.where(~is_reversal).select(F.struct(*TRIP_COLUMNS).alias("trip")), reversals, "trip")
+    likely = materialize(charges.where("_likely").select("trip"))
+    both = materialize(reversals.join(_counted(likely.select("trip.*"), "charged"), "trip", "left")
+                       .withColumn("charged", F.coalesce("charged", F.lit(0).cast("long"))))
+    untouched = charges.where(~F.col("_likely")).select("trip").unionByName(likely.join(reversals, "trip", "left_anti"))
+    stood = untouched.select("trip.*").unionByName(_repeated(both, F.col("charged") - F.col("reversed")))
     return stood, _negated(_repeated(both, F.col("reversed") - F.col("charged")))
